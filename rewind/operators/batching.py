@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rewind.session import checkpoint_root
+from rewind.session import checkpoint_root, ship_package
 
 DEFAULT_CHUNK_ROWS = 200_000
 # Chunk states are broadcast to the labelling pass only up to this many chunks; above
@@ -212,6 +212,7 @@ def next_fit(
     """
     spark = events.sparkSession
     checkpoint_root(spark)
+    ship_package(spark)
     gk, ok = list(group_cols), list(order_cols)
     carry = [c for c in carry_cols if c not in gk + ok]
     lim = F.col(limit).cast("long") if isinstance(limit, str) else F.lit(int(limit)).cast("long")
