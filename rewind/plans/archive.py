@@ -518,3 +518,99 @@ def tenant_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("body_bytes"),
         F.countDistinct(F.when(F.col("tenant").isNotNull(), F.col("device_id"))).alias("n_devices"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return
+# ---------------------------------------------------------------------------
+
+from rewind.plans.duck_sql import capture_ts as _cts  # noqa: E402
+
+_DISTINCT = (
+    "(SELECT DISTINCT ON (namespace, eventhub, partition_id, SequenceNumber) * FROM capture_records)"
+)
+
+DUPLICATE_CAPTURE_REPORT_SQL = """
+SELECT namespace, eventhub, partition_id, SequenceNumber, count(*) AS copies,
+       CAST(any_value(octet_length(Body)) AS BIGINT) AS body_bytes, any_value(capture_file) AS capture_file
+FROM capture_records GROUP BY ALL HAVING count(*) > 1
+"""
+
+LATE_RECORDS_SQL = f"""
+WITH r AS (
+  SELECT namespace, eventhub, partition_id, SequenceNumber, {_cts('EnqueuedTimeUtc')} AS ts,
+         make_timestamp(year, month, day, hour, minute, 0) AS dir_start
+  FROM {_DISTINCT})
+SELECT *, CAST(floor(epoch(dir_start - ts) / 60) AS BIGINT) AS lateness_minutes
+FROM r WHERE ts IS NOT NULL AND dir_start > ts
+"""
+
+SEQUENCE_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT namespace, eventhub, partition_id, SequenceNumber FROM capture_records),
+p AS (SELECT *, lead(SequenceNumber) OVER (PARTITION BY namespace, eventhub, partition_id
+                                          ORDER BY SequenceNumber) AS nxt FROM s)
+SELECT namespace, eventhub, partition_id, SequenceNumber AS gap_after, nxt AS gap_before,
+       nxt - SequenceNumber - 1 AS missing
+FROM p WHERE nxt - SequenceNumber > 1
+"""
+
+CAPTURE_INVENTORY_SQL = f"""
+SELECT capture_file, any_value(eventhub) AS eventhub, any_value(partition_id) AS partition_id,
+       any_value(year) AS year, any_value(month) AS month, any_value(day) AS day,
+       any_value(hour) AS hour, any_value(minute) AS minute, count(*) AS n_rows,
+       count(DISTINCT (namespace, eventhub, partition_id, SequenceNumber)) AS n_events,
+       CAST(coalesce(sum(octet_length(Body)), 0) AS BIGINT) AS body_bytes,
+       count(*) FILTER (WHERE {_cts('EnqueuedTimeUtc')} IS NULL) AS n_bad_time,
+       min({_cts('EnqueuedTimeUtc')}) AS min_ts, max({_cts('EnqueuedTimeUtc')}) AS max_ts
+FROM capture_records GROUP BY capture_file
+"""
+
+VALIDATE_CAPTURE_SQL = f"""
+SELECT namespace, eventhub, partition_id, SequenceNumber, capture_file,
+       CASE WHEN EnqueuedTimeUtc IS NULL THEN 'null_time'
+            WHEN {_cts('EnqueuedTimeUtc')} IS NULL THEN 'bad_time'
+            WHEN Body IS NULL THEN 'null_body'
+            WHEN octet_length(Body) > 262144 THEN 'oversized' END AS reason,
+       EnqueuedTimeUtc
+FROM capture_records
+WHERE EnqueuedTimeUtc IS NULL OR {_cts('EnqueuedTimeUtc')} IS NULL OR Body IS NULL OR octet_length(Body) > 262144
+"""
+
+OVERSIZED_EVENTS_SQL = f"""
+SELECT r.namespace, r.eventhub, r.partition_id, r.SequenceNumber, h.hub_id,
+       CAST(octet_length(r.Body) AS BIGINT) AS body_bytes, h.max_batch_bytes,
+       r.SystemProperties['x-opt-partition-key'] AS partition_key
+FROM {_DISTINCT} r JOIN target_hubs h ON octet_length(r.Body) > h.max_batch_bytes
+"""
+
+UNREGISTERED_DEVICES_SQL = f"""
+SELECT SystemProperties['x-opt-partition-key'] AS key, count(*) AS n_events,
+       min({_cts('EnqueuedTimeUtc')}) AS first_seen, max({_cts('EnqueuedTimeUtc')}) AS last_seen
+FROM {_DISTINCT}
+WHERE SystemProperties['x-opt-partition-key'] IS NOT NULL
+  AND SystemProperties['x-opt-partition-key'] NOT IN (SELECT device_id FROM devices)
+GROUP BY 1
+"""
+
+DEVICE_ACTIVITY_DAILY_SQL = f"""
+WITH r AS (SELECT SystemProperties['x-opt-partition-key'] AS key, {_cts('EnqueuedTimeUtc')} AS ts,
+                  octet_length(Body) AS b, eventhub, partition_id FROM {_DISTINCT})
+SELECT key, CAST(ts AS DATE) AS day, count(*) AS n_events, CAST(coalesce(sum(b), 0) AS BIGINT) AS body_bytes,
+       min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT eventhub) AS n_hubs,
+       count(DISTINCT (eventhub, partition_id)) AS n_source_partitions
+FROM r WHERE key IS NOT NULL AND ts IS NOT NULL GROUP BY key, CAST(ts AS DATE)
+"""
+
+INGEST_LAG_SQL = """
+WITH p AS (
+  SELECT namespace, eventhub, partition_id,
+         arg_max_null(last_sequence_number, (committed_at, coalesce(last_sequence_number, -4611686018427387904))) AS committed,
+         max(committed_at) AS last_commit
+  FROM ingest_progress GROUP BY ALL)
+SELECT c.namespace, c.eventhub, c.partition_id, any_value(p.committed) AS committed,
+       max(c.SequenceNumber) AS max_seq,
+       count(DISTINCT c.SequenceNumber) FILTER (WHERE p.committed IS NULL OR c.SequenceNumber > p.committed) AS pending,
+       any_value(p.last_commit) AT TIME ZONE 'UTC' AS last_commit
+FROM capture_records c LEFT JOIN p USING (namespace, eventhub, partition_id)
+GROUP BY c.namespace, c.eventhub, c.partition_id
+"""

@@ -228,3 +228,98 @@ def publish_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         r2 = float(1 - sse / sst) if sst > 0 else None
         rows = [(t, float(b)) for t, b in zip(TIME_MODEL_TERMS, beta)] + [("r2", r2)]
     return spark.createDataFrame(rows, "term string, coef double")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the reports above return
+# ---------------------------------------------------------------------------
+
+_LOG = "(SELECT DISTINCT ON (log_id) * FROM delivery_log)"
+
+DELIVERY_STATUS_SQL = f"""
+SELECT run_id, slice_start AT TIME ZONE 'UTC' AS slice_start, partition,
+       any_value(hub_id) AS hub_id,
+       count(DISTINCT attempt) AS attempts,
+       max(attempt) AS last_attempt,
+       bool_or(stats IS NOT NULL) AS delivered,
+       arg_max_null(CASE WHEN stats IS NULL THEN exceptionClass END, attempt) AS last_error_class,
+       arg_max(stats.numberOfEvents, CASE WHEN stats IS NOT NULL THEN attempt END) AS n_events
+FROM {_LOG} GROUP BY run_id, slice_start, partition
+"""
+
+RETRY_CANDIDATES_SQL = f"""
+SELECT run_id, slice_start AT TIME ZONE 'UTC' AS slice_start, partition, any_value(hub_id) AS hub_id,
+       max(slice_end) AT TIME ZONE 'UTC' AS slice_end, count(DISTINCT attempt) AS attempts,
+       arg_max_null(exceptionClass, attempt) AS last_error_class
+FROM {_LOG} GROUP BY run_id, slice_start, partition
+HAVING NOT bool_or(stats IS NOT NULL)
+"""
+
+MISSING_GROUPS_SQL = f"""
+WITH log AS {_LOG},
+runs AS (
+  SELECT l.run_id, any_value(l.hub_id) AS hub_id, min(l.slice_start) AS first, max(l.slice_start) AS last,
+         min(l.slice_end - l.slice_start) AS step
+  FROM log l GROUP BY l.run_id),
+grid AS (
+  SELECT r.run_id, r.hub_id, unnest(generate_series(r.first, r.last, r.step)) AS slice_start, h.partition_count
+  FROM runs r JOIN target_hubs h USING (hub_id)),
+cells AS (
+  SELECT run_id, hub_id, slice_start, unnest(range(partition_count)) AS partition FROM grid)
+SELECT c.run_id, c.hub_id, c.slice_start AT TIME ZONE 'UTC' AS slice_start, CAST(c.partition AS INTEGER) AS partition
+FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM log l WHERE l.run_id = c.run_id AND l.slice_start = c.slice_start
+                  AND l.partition = c.partition)
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH log AS {_LOG},
+g AS (SELECT run_id, slice_start, partition, bool_or(stats IS NOT NULL) AS delivered FROM log GROUP BY ALL)
+SELECT l.run_id, any_value(l.hub_id) AS hub_id, count(*) AS n_rows,
+       count(DISTINCT (l.slice_start, l.partition)) AS n_groups,
+       count(*) FILTER (WHERE l.stats IS NULL) AS n_failed_attempts,
+       (SELECT count(*) FROM g WHERE g.run_id = l.run_id AND NOT g.delivered) AS n_undelivered,
+       CAST(coalesce(sum(l.stats.numberOfEvents), 0) AS BIGINT) AS n_events,
+       CAST(coalesce(sum(l.stats.sizeInBytes), 0) AS BIGINT) AS size_bytes,
+       CAST(coalesce(sum(l.stats.numberOfBatches), 0) AS BIGINT) AS n_batches,
+       coalesce(sum(l.stats.processingTimeInNanos), 0) / 1e9 AS processing_s,
+       min(l.slice_start) AT TIME ZONE 'UTC' AS first_slice,
+       max(l.slice_end) AT TIME ZONE 'UTC' AS last_slice_end,
+       max(l.logged_at) AT TIME ZONE 'UTC' AS last_logged
+FROM log l GROUP BY l.run_id
+"""
+
+THROUGHPUT_BY_HUB_SQL = f"""
+SELECT l.hub_id, l.partition, count(*) AS n_groups,
+       CAST(sum(l.stats.sizeInBytes) AS BIGINT) AS size_bytes,
+       CAST(sum(l.stats.numberOfEvents) AS BIGINT) AS n_events,
+       sum(l.stats.sizeInBytes) / 1e6 / (sum(l.stats.processingTimeInNanos) / 1e9) AS mb_per_s,
+       any_value(h.throughput_units) / any_value(h.partition_count) AS quota_mb_per_s,
+       sum(l.stats.sizeInBytes) / 1e6 / (sum(l.stats.processingTimeInNanos) / 1e9)
+         > any_value(h.throughput_units) / any_value(h.partition_count) AS over_quota
+FROM {_LOG} l JOIN target_hubs h USING (hub_id)
+WHERE l.stats IS NOT NULL GROUP BY l.hub_id, l.partition
+"""
+
+DUPLICATE_DELIVERY_CHECK_SQL = f"""
+SELECT hub_id, slice_start AT TIME ZONE 'UTC' AS slice_start, slice_end AT TIME ZONE 'UTC' AS slice_end, partition,
+       count(*) AS n_deliveries, count(DISTINCT run_id) AS n_runs,
+       CAST(sum(stats.numberOfEvents) AS BIGINT) AS events_sent
+FROM {_LOG} WHERE stats IS NOT NULL
+GROUP BY hub_id, slice_start, slice_end, partition HAVING count(*) > 1
+"""
+
+ERROR_CLASS_COUNTS_SQL = f"""
+SELECT hub_id, exceptionClass AS error_class, count(*) AS n_failures,
+       count(DISTINCT (run_id, slice_start, partition)) AS n_groups, count(DISTINCT run_id) AS n_runs
+FROM {_LOG} WHERE stats IS NULL GROUP BY hub_id, exceptionClass
+"""
+
+FAILURE_REPORT_SQL = f"""
+WITH log AS {_LOG}
+SELECT l.log_id, l.run_id, l.hub_id, l.slice_start AT TIME ZONE 'UTC' AS slice_start, l.partition, l.attempt,
+       l.exceptionClass AS error_class, l.exceptionMessage AS error_message,
+       EXISTS (SELECT 1 FROM log o WHERE o.run_id = l.run_id AND o.slice_start = l.slice_start
+               AND o.partition = l.partition AND o.attempt > l.attempt) AS retried
+FROM log l WHERE l.stats IS NULL
+"""

@@ -197,3 +197,54 @@ def catalog_source(spark: SparkSession, tables_dir: str, table_name: str = "devi
         read_table(spark, tables_dir, "devices").createOrReplaceTempView(table_name)
     catalog_table(spark, table_name)
     return spark.sql(DEVICES_PER_TENANT.replace("FROM devices", f"FROM {table_name}"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return
+# ---------------------------------------------------------------------------
+
+from rewind.plans.duck_sql import capture_ts as _cts  # noqa: E402
+
+CAPTURE_TIMESTAMP_SQL = f"""
+SELECT text, {_cts('text')} AS ts
+FROM (SELECT DISTINCT EnqueuedTimeUtc AS text FROM capture_records WHERE EnqueuedTimeUtc IS NOT NULL)
+"""
+
+TIME_BOUNDS_SQL = f"""
+SELECT min(ts) AS ts_min, max(ts) AS ts_max, count(ts) AS n_events
+FROM (SELECT {_cts('EnqueuedTimeUtc')} AS ts FROM capture_records)
+"""
+
+TIME_SLICES_SQL = f"""
+WITH e AS (SELECT epoch_ms({_cts('EnqueuedTimeUtc')}) AS ms FROM capture_records),
+b AS (SELECT min(ms) AS lo, max(ms) AS hi FROM e),
+g AS (SELECT unnest(range((hi - lo) // 3600000 + 1)) AS slice_idx, lo FROM b),
+c AS (SELECT (ms - lo) // 3600000 AS slice_idx, count(*) AS n FROM e, b WHERE ms IS NOT NULL GROUP BY 1)
+SELECT g.slice_idx, make_timestamp((g.lo + g.slice_idx * 3600000) * 1000) AS slice_start,
+       make_timestamp((g.lo + (g.slice_idx + 1) * 3600000) * 1000) AS slice_end,
+       coalesce(c.n, 0) AS n_events
+FROM g LEFT JOIN c USING (slice_idx)
+"""
+
+ASSIGN_SLICES_SQL = f"""
+WITH e AS (SELECT namespace, eventhub, partition_id, SequenceNumber, {_cts('EnqueuedTimeUtc')} AS ts
+           FROM capture_records),
+t AS (SELECT epoch_ms(min(ts)) AS t0 FROM e)
+SELECT namespace, eventhub, partition_id, SequenceNumber, ts,
+       (epoch_ms(ts) - t0) // 86400000 AS slice_idx,
+       make_timestamp((t0 + ((epoch_ms(ts) - t0) // 86400000) * 86400000) * 1000) AS slice_start
+FROM e, t WHERE ts IS NOT NULL
+"""
+
+DATE_RANGE_EVENTS_SQL = f"""
+WITH e AS (SELECT namespace, eventhub, partition_id, SequenceNumber, {_cts('EnqueuedTimeUtc')} AS ts
+           FROM capture_records)
+SELECT *, (epoch_ms(ts) - epoch_ms(TIMESTAMP '2026-03-10')) // 172800000 AS slice_idx
+FROM e WHERE ts >= TIMESTAMP '2026-03-10' AND ts < TIMESTAMP '2026-03-14'
+"""
+
+CATALOG_SOURCE_SQL = """
+SELECT tenant, count(*) AS n_devices, count(*) FILTER (WHERE retired) AS n_retired,
+       min(registered_at) AT TIME ZONE 'UTC' AS first_registered
+FROM devices GROUP BY tenant
+"""

@@ -199,3 +199,57 @@ def pacing_time_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("nb").cast("long").alias("total_batches"),
         F.sum("pause").cast("long").alias("pause_ms"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the reports above return
+# ---------------------------------------------------------------------------
+
+from rewind.plans.duck_sql import capture_ts as _cts, java_hash as _jh, java_partition as _jp  # noqa: E402
+
+KEY_PARTITION_SQL = f"""
+WITH k AS (SELECT DISTINCT SystemProperties['x-opt-partition-key'] AS key FROM capture_records
+           WHERE SystemProperties['x-opt-partition-key'] IS NOT NULL UNION SELECT '')
+SELECT key, CAST({_jh('key')} AS INTEGER) AS h, {_jp('key', 12)} AS p12, {_jp('key', 32)} AS p32 FROM k
+"""
+
+_KEYED = f"""(SELECT coalesce(SystemProperties['x-opt-partition-key'], '') AS key, octet_length(Body) AS b
+            FROM capture_records WHERE {_cts('EnqueuedTimeUtc')} IS NOT NULL)"""
+
+PARTITION_SKEW_REPORT_SQL = f"""
+WITH kc AS (SELECT key, count(*) AS n, coalesce(sum(b), 0) AS b FROM {_KEYED} GROUP BY key),
+kp AS (SELECT *, {_jp('key', 12)} AS p FROM kc),
+per AS (SELECT p, sum(n) AS n, sum(b) AS b, arg_min(key, (-n, key)) AS top_key, max(n) AS top_n FROM kp GROUP BY p),
+d AS (SELECT CAST(range AS INTEGER) AS eh_partition FROM range(12)),
+tot AS (SELECT sum(n) AS t FROM kc)
+SELECT d.eh_partition, CAST(coalesce(per.n, 0) AS BIGINT) AS n_events, CAST(coalesce(per.b, 0) AS BIGINT) AS size_bytes,
+       coalesce(per.n, 0) / tot.t AS share, coalesce(per.n, 0) / (tot.t / 12) AS load_ratio,
+       per.top_key, CAST(coalesce(per.top_n, 0) AS BIGINT) AS top_key_events
+FROM d CROSS JOIN tot LEFT JOIN per ON per.p = d.eh_partition
+"""
+
+TOP_PARTITION_KEYS_SQL = """
+WITH c AS (SELECT SystemProperties['x-opt-partition-key'] AS key, count(*) AS n_events FROM capture_records GROUP BY 1),
+t AS (SELECT sum(n_events) AS total FROM c),
+r AS (SELECT key, n_events, rank() OVER (ORDER BY n_events DESC) AS rnk FROM c WHERE key IS NOT NULL)
+SELECT key, n_events, rnk, n_events / total AS share FROM r, t WHERE rnk <= 10
+"""
+
+ROUTING_BALANCE_BY_HUB_SQL = f"""
+WITH kc AS (SELECT key, count(*) AS n, {_jh('key')} AS h FROM {_KEYED} GROUP BY key),
+per AS (SELECT hub_id, abs(h % partition_count) AS p, sum(n) AS n FROM kc CROSS JOIN target_hubs GROUP BY ALL)
+SELECT t.hub_id, t.partition_count, CAST(sum(per.n) AS BIGINT) AS n_events, CAST(max(per.n) AS BIGINT) AS max_events,
+       t.partition_count - count(per.p) AS empty_partitions,
+       max(per.n) / (sum(per.n) / t.partition_count) AS imbalance
+FROM target_hubs t LEFT JOIN per USING (hub_id) GROUP BY t.hub_id, t.partition_count
+"""
+
+CALENDAR_ORDER_SQL = f"""
+WITH e AS (SELECT {_cts('EnqueuedTimeUtc')} AS ts,
+                  {_jp("coalesce(SystemProperties['x-opt-partition-key'], '')", 12)} AS eh_partition
+           FROM capture_records),
+c AS (SELECT CAST(year(ts) AS INTEGER) AS year, CAST(dayofyear(ts) AS INTEGER) AS day_of_year,
+             CAST(hour(ts) AS INTEGER) AS hour, eh_partition, count(*) AS n_events
+      FROM e WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT *, row_number() OVER (ORDER BY year, day_of_year, hour, eh_partition) AS ord FROM c
+"""
