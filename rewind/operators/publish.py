@@ -149,7 +149,9 @@ _OUTCOME_SCHEMA = T.StructType(
 )
 
 
-def _sender(publisher: Publisher, wait_ms: int, pace: bool, sleep=time.sleep):
+def _sender(publisher: Publisher, wait_ms: int, pace: bool, busy_wait_s: float = BUSY_RETRY_SECONDS):
+    sleep = time.sleep
+
     def send_partition(batches):
         publisher.open()
         try:
@@ -165,7 +167,7 @@ def _sender(publisher: Publisher, wait_ms: int, pace: bool, sleep=time.sleep):
                     try:
                         publisher.send_batch(st["dest"], key, msgs)
                     except ServerBusyError:
-                        sleep(BUSY_RETRY_SECONDS)
+                        sleep(busy_wait_s)
                         publisher.send_batch(st["dest"], key, msgs)
                     st["n_batches"] += 1
                     st["n_events"] += len(msgs)
@@ -229,6 +231,7 @@ def publish_with(
     publisher: Publisher,
     wait_ms: int = 260,
     pace: bool = True,
+    busy_wait_s: float = BUSY_RETRY_SECONDS,
 ) -> DataFrame:
     """Send the plan through ``publisher``, slice by slice; returns outcome rows.
 
@@ -243,7 +246,7 @@ def publish_with(
         sent = (
             part.repartitionById(n, F.col("eh_partition"))
             .sortWithinPartitions("eh_partition", "seq")
-            .mapInPandas(_sender(publisher, wait_ms, pace), _OUTCOME_SCHEMA)
+            .mapInPandas(_sender(publisher, wait_ms, pace, busy_wait_s), _OUTCOME_SCHEMA)
         )
         results.extend(sent.collect())  # one row per destination of the slice: the barrier
     sent_df = spark.createDataFrame(results, _OUTCOME_SCHEMA)
