@@ -77,9 +77,16 @@ def sendable_messages(plan: ReplayPlan) -> DataFrame:
     )
 
 
-def _stage(spark: SparkSession, messages: DataFrame) -> str:
+def _stage(spark: SparkSession, messages: DataFrame, extra_keys=()) -> str:
+    """Write the messages once, partitioned by slice, each file holding whole destinations."""
     path = staging_path(spark, "replay-stage")
-    messages.write.mode("errorifexists").partitionBy("slice_idx").parquet(path)
+    (
+        messages.repartition("slice_idx", *extra_keys, "eh_partition")
+        .sortWithinPartitions("slice_idx", *extra_keys, "eh_partition", "seq")
+        .write.mode("errorifexists")
+        .partitionBy("slice_idx")
+        .parquet(path)
+    )
     return path
 
 
@@ -92,30 +99,33 @@ def publish_to_table(
     job that wrote each group; failed groups write nothing and keep their error.
     """
     messages = sendable_messages(plan)
+    extra = [k for k in plan.group_keys if k not in ("slice_idx", "eh_partition")]
     times = []
     if slice_barrier:
-        staged = _stage(spark, messages)
+        staged = _stage(spark, messages, extra)
         for k in plan.slices():
             started = dt.datetime.now(dt.timezone.utc)
             part = spark.read.parquet(staged).where(F.col("slice_idx") == F.lit(k))
-            _write_sink(part, sink_path)
+            _write_sink(part, sink_path, extra)
             times.append((k, started, dt.datetime.now(dt.timezone.utc)))
     else:
         started = dt.datetime.now(dt.timezone.utc)
-        _write_sink(messages, sink_path)
+        _write_sink(messages, sink_path, extra)
         finished = dt.datetime.now(dt.timezone.utc)
         times = [(k, started, finished) for k in plan.slices()]
     return _with_times(spark, plan, times)
 
 
-def _write_sink(messages: DataFrame, sink_path: str) -> None:
-    cols = [c for c in SINK_COLUMNS if c in messages.columns]
+def _write_sink(messages: DataFrame, sink_path: str, extra_keys=()) -> None:
+    """Append messages partitioned by destination; with extra keys (such as a hub id)
+    every key value gets its own table folder under the sink."""
+    keys = [k for k in extra_keys if k in messages.columns]
+    cols = keys + [c for c in SINK_COLUMNS if c in messages.columns]
     (
         messages.select(*cols)
-        .repartition("eh_partition")
-        .sortWithinPartitions("eh_partition", "seq")
+        .sortWithinPartitions(*keys, "eh_partition", "seq")
         .write.mode("append")
-        .partitionBy("eh_partition")
+        .partitionBy(*keys, "eh_partition")
         .parquet(sink_path)
     )
 
@@ -123,6 +133,7 @@ def _write_sink(messages: DataFrame, sink_path: str) -> None:
 def _with_times(spark: SparkSession, plan: ReplayPlan, times) -> DataFrame:
     schema = "slice_idx bigint, started_at timestamp, finished_at timestamp"
     tdf = spark.createDataFrame(times, schema)
+    # One row per non-empty slice: a small table.
     out = outcomes(plan).join(F.broadcast(tdf), on="slice_idx", how="left")
     # Materialize now: the outcome rows must not trigger sends again.
     rows = out.collect()

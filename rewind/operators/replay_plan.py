@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,6 +127,8 @@ def plan_replay(
         )
         .drop("_n_null", "_max_size")
     )
+    # One row per group (slices x destinations): kept for the several passes over it.
+    groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
     ev = None
     if per_event:
         ev = nf.events.withColumnRenamed("_limit", "max_batch_bytes")
