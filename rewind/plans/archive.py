@@ -27,6 +27,15 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(list(CAPTURE_ID))
 
 
+def distinct_events(records: DataFrame, *cols) -> DataFrame:
+    """Derived columns of every source event, copies counted once.
+
+    The columns are computed before the deduplication, so only the identity and the
+    (small) derived values are shuffled, never the raw bodies.
+    """
+    return records.select(*CAPTURE_ID, *cols).dropDuplicates(list(CAPTURE_ID))
+
+
 def dedup_capture_records(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the archive with re-captured copies removed; returns the written table."""
     out_path = out_path or staging_path(spark, "capture-dedup")
@@ -55,11 +64,11 @@ def duplicate_capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records filed under a capture directory that opens after their enqueue time."""
-    rec = distinct_records(capture_records(spark, tables_dir))
     ts = capture_time("EnqueuedTimeUtc")
     dir_start = utc_timestamp("year", "month", "day", "hour", "minute")
+    rec = distinct_events(capture_records(spark, tables_dir), ts.alias("ts"), dir_start.alias("dir_start"))
     return (
-        rec.select(*CAPTURE_ID, ts.alias("ts"), dir_start.alias("dir_start"))
+        rec
         .where(F.col("ts").isNotNull() & (F.col("dir_start") > F.col("ts")))
         .withColumn(
             "lateness_minutes",
@@ -216,11 +225,12 @@ def oversized_events(spark: SparkSession, tables_dir: str) -> DataFrame:
             for h in hubs
         ]
     )
-    rec = distinct_records(capture_records(spark, tables_dir)).select(
-        *CAPTURE_ID,
+    smallest = min(int(h["max_batch_bytes"]) for h in hubs)
+    rec = distinct_events(
+        capture_records(spark, tables_dir).where(F.octet_length("Body") > F.lit(smallest)),
         F.octet_length("Body").cast("long").alias("body_bytes"),
         partition_key().alias("partition_key"),
-    ).where(F.col("body_bytes") > F.lit(min(int(h["max_batch_bytes"]) for h in hubs)))
+    )
     too_small = F.filter(hub_array, lambda h: F.col("body_bytes") > h["max_batch_bytes"])
     return rec.withColumn("_hub", F.explode(too_small)).select(
         *CAPTURE_ID,
@@ -250,9 +260,8 @@ def _typed(doc, path: str, kinds: tuple[str, ...], to: str):
 
 def json_field_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten JSON object bodies into typed columns; other records are not listed."""
-    rec = distinct_records(capture_records(spark, tables_dir))
     valid, doc, is_object = _json_body()
-    parsed = rec.select(*CAPTURE_ID, F.when(valid, doc).alias("doc")).where(
+    parsed = capture_records(spark, tables_dir).select(*CAPTURE_ID, F.when(valid, doc).alias("doc")).where(
         F.schema_of_variant("doc").startswith("OBJECT")
     )
     d = F.col("doc")
@@ -270,7 +279,7 @@ def json_field_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.schema_of_variant(F.variant_get(d, "$.tags", "variant")).startswith("ARRAY"),
             F.size(F.variant_get(d, "$.tags", "array<variant>")),
         ).cast("int").alias("n_tags"),
-    )
+    ).dropDuplicates(list(CAPTURE_ID))
 
 
 def body_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -472,9 +481,11 @@ def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unregistered_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partition keys of archived events that match no registered device id."""
-    rec = distinct_records(capture_records(spark, tables_dir)).select(
-        partition_key().alias("key"), capture_time("EnqueuedTimeUtc").alias("ts")
-    ).where(F.col("key").isNotNull())
+    rec = distinct_events(
+        capture_records(spark, tables_dir).where(partition_key().isNotNull()),
+        partition_key().alias("key"),
+        capture_time("EnqueuedTimeUtc").alias("ts"),
+    )
     devices = read_table(spark, tables_dir, "devices").select(F.col("device_id").alias("key"))
     return (
         rec.join(devices, on="key", how="left_anti")
@@ -485,12 +496,11 @@ def unregistered_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sending device and UTC day: events, bytes, first/last event, partitions used."""
-    rec = distinct_records(capture_records(spark, tables_dir)).select(
+    rec = distinct_events(
+        capture_records(spark, tables_dir),
         partition_key().alias("key"),
         capture_time("EnqueuedTimeUtc").alias("ts"),
         F.octet_length("Body").cast("long").alias("_bytes"),
-        "eventhub",
-        "partition_id",
     ).where(F.col("key").isNotNull() & F.col("ts").isNotNull())
     return rec.groupBy("key", utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_events"),
@@ -506,7 +516,8 @@ def tenant_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and bytes per device tenant and UTC day; JSON body ids matched loosely."""
     valid, doc, is_object = _json_body()
     device = F.when(valid & is_object, F.variant_get(doc, "$.id", "string"))
-    rec = distinct_records(capture_records(spark, tables_dir)).select(
+    rec = distinct_events(
+        capture_records(spark, tables_dir),
         F.lower(F.trim(device)).alias("device_id"),
         capture_time("EnqueuedTimeUtc").alias("ts"),
         F.octet_length("Body").cast("long").alias("_bytes"),
