@@ -36,3 +36,75 @@ def java_partition(s: str, n: int) -> str:
 def utc(ts: str) -> str:
     """A TIMESTAMPTZ column as a plain UTC TIMESTAMP."""
     return f"({ts} AT TIME ZONE 'UTC')"
+
+
+def keyed_walk(hubs: str, where: str = "TRUE", anchor: str | None = None, step_ms: int = 86_400_000,
+               stop: str | None = None) -> str:
+    """CTEs ending in ``packed``: every keyed capture event with its group and next-fit batch.
+
+    ``hubs`` is SQL yielding (hub_id, n, lim); ``where`` filters capture_records;
+    ``anchor`` is SQL for the grid start in ms (default: earliest event); ``stop``
+    (ms SQL) drops events at or after it. Columns of ``packed``: hub_id, namespace,
+    eventhub, partition_id, SequenceNumber, ts, body, props, slice_idx, eh_partition,
+    rn (1-based send position), sz, failed, b (batch index; null when failed).
+    """
+    ts = capture_ts("EnqueuedTimeUtc")
+    key = "coalesce(SystemProperties['x-opt-partition-key'], '')"
+    anchor_sql = anchor or "(SELECT min(epoch_ms(ts)) FROM ev)"
+    stop_cond = f"AND epoch_ms(ts) < {stop}" if stop else ""
+    return f"""
+ev AS (SELECT namespace, eventhub, partition_id, SequenceNumber, {ts} AS ts, Body AS body,
+              Properties AS props, {java_hash(key)} AS h
+       FROM capture_records WHERE ({where}) AND {ts} IS NOT NULL),
+lo AS (SELECT {anchor_sql} AS t0),
+hv AS (SELECT * FROM ({hubs})),
+sl AS (SELECT hv.hub_id, hv.lim, ev.*, (epoch_ms(ts) - lo.t0) // {step_ms} AS slice_idx,
+              CAST(abs(h % hv.n) AS INTEGER) AS eh_partition, octet_length(body) AS sz
+       FROM ev, lo, hv WHERE epoch_ms(ts) >= lo.t0 {stop_cond}),
+od AS (SELECT *, row_number() OVER (PARTITION BY hub_id, slice_idx, eh_partition
+                                   ORDER BY ts, namespace, eventhub, partition_id, SequenceNumber) AS rn,
+              bool_or(body IS NULL OR sz > lim) OVER (PARTITION BY hub_id, slice_idx, eh_partition) AS failed
+       FROM sl),
+walk AS (
+  SELECT hub_id, slice_idx, eh_partition, rn, coalesce(sz, 0) AS used, 0 AS b FROM od WHERE rn = 1
+  UNION ALL
+  SELECT o.hub_id, o.slice_idx, o.eh_partition, o.rn,
+         CASE WHEN w.used + coalesce(o.sz, 0) <= o.lim THEN w.used + coalesce(o.sz, 0) ELSE coalesce(o.sz, 0) END,
+         CASE WHEN w.used + coalesce(o.sz, 0) <= o.lim THEN w.b ELSE w.b + 1 END
+  FROM walk w JOIN od o ON o.hub_id = w.hub_id AND o.slice_idx = w.slice_idx
+       AND o.eh_partition = w.eh_partition AND o.rn = w.rn + 1),
+packed AS (SELECT od.*, CASE WHEN od.failed THEN NULL ELSE walk.b END AS b
+           FROM od JOIN walk USING (hub_id, slice_idx, eh_partition, rn)),
+grp AS (SELECT hub_id, slice_idx, eh_partition, count(*) AS n_events,
+               CAST(coalesce(sum(sz), 0) AS BIGINT) AS size_bytes, max(b) + 1 AS n_batches,
+               min(ts) AS start_ts, max(ts) AS end_ts, bool_or(failed) AS failed,
+               count(*) FILTER (WHERE body IS NULL) AS n_null, max(sz) AS max_sz, any_value(lim) AS lim,
+               make_timestamp((any_value(lo.t0) + slice_idx * {step_ms}) * 1000) AS slice_start
+        FROM packed, lo GROUP BY hub_id, slice_idx, eh_partition)"""
+
+
+def single_hub(n: int, limit: int = 262_144) -> str:
+    return f"SELECT 0 AS hub_id, {n} AS n, {limit} AS lim"
+
+
+def hub_by_id(hub_id: int) -> str:
+    return f"SELECT hub_id, partition_count AS n, max_batch_bytes AS lim FROM target_hubs WHERE hub_id = {hub_id}"
+
+
+ALL_HUBS = "SELECT hub_id, partition_count AS n, max_batch_bytes AS lim FROM target_hubs"
+
+OUTCOME_SELECT = """
+SELECT slice_idx, slice_start, eh_partition,
+       CASE WHEN failed THEN NULL ELSE n_events END AS n_events,
+       CASE WHEN failed THEN NULL ELSE size_bytes END AS size_bytes,
+       CASE WHEN failed THEN NULL ELSE n_batches END AS n_batches,
+       CASE WHEN failed THEN NULL ELSE start_ts END AS start_ts,
+       CASE WHEN failed THEN NULL ELSE end_ts END AS end_ts,
+       ERROR_COLUMNS
+FROM grp"""
+
+ERROR_COLUMNS = """CASE WHEN n_null > 0 THEN 'NullBodyError' WHEN max_sz > lim THEN 'MessageSizeExceededError' END AS error_class,
+       CASE WHEN n_null > 0 THEN printf('%d event(s) of the group have no body', n_null)
+            WHEN max_sz > lim THEN printf('an event of %d bytes exceeds the batch limit of %d bytes', max_sz, lim)
+       END AS error_message"""
+OUTCOME_SELECT = OUTCOME_SELECT.replace("ERROR_COLUMNS", ERROR_COLUMNS)

@@ -143,3 +143,53 @@ def colocate_partitions(spark: SparkSession, tables_dir: str, n: int = DEFAULT_P
         F.count(F.lit(1)).alias("n_events"),
         F.countDistinct("task").alias("n_tasks_with_rows"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the plans above return
+# ---------------------------------------------------------------------------
+
+from rewind.plans.duck_sql import hub_by_id as _hub, keyed_walk as _walk, single_hub as _one  # noqa: E402
+
+SLICE_STATS_SQL = f"""
+WITH RECURSIVE {_walk(_one(12))}
+SELECT slice_idx, eh_partition, n_events, size_bytes, CASE WHEN failed THEN NULL ELSE n_batches END AS n_batches,
+       start_ts, end_ts FROM grp
+"""
+
+PARTITION_SUMMARY_SQL = f"""
+WITH RECURSIVE {_walk(_one(12))},
+per AS (SELECT eh_partition,
+               CAST(coalesce(sum(n_events) FILTER (WHERE NOT failed), 0) AS BIGINT) AS n_events,
+               CAST(coalesce(sum(n_batches) FILTER (WHERE NOT failed), 0) AS BIGINT) AS n_batches,
+               CAST(coalesce(sum(size_bytes) FILTER (WHERE NOT failed), 0) AS BIGINT) AS size_bytes,
+               count(*) FILTER (WHERE failed) AS n_failed_groups
+        FROM grp GROUP BY eh_partition)
+SELECT *, row_number() OVER (ORDER BY eh_partition) AS ord FROM per
+"""
+
+ORDERED_EVENTS_SQL = f"""
+WITH RECURSIVE {_walk(_one(12))}
+SELECT namespace, eventhub, partition_id, SequenceNumber, ts, slice_idx, eh_partition, rn - 1 AS pos FROM packed
+"""
+
+PACK_BATCHES_SQL = f"""
+WITH RECURSIVE {_walk(_one(12))}
+SELECT namespace, eventhub, partition_id, SequenceNumber, slice_idx, eh_partition, rn - 1 AS pos,
+       CAST(sz AS BIGINT) AS size, b AS batch_idx, failed AS group_failed FROM packed
+"""
+
+DRY_RUN_PLAN_SQL = f"""
+WITH RECURSIVE {_walk(_hub(6))}
+SELECT namespace, eventhub, partition_id, SequenceNumber, slice_idx, eh_partition, rn - 1 AS pos,
+       b AS batch_idx, b * (SELECT wait_ms FROM target_hubs WHERE hub_id = 6) AS planned_offset_ms FROM packed
+"""
+
+PACED_PUBLISH_SQL = f"""
+WITH RECURSIVE {_walk(_hub(1))}
+SELECT p.slice_idx, p.eh_partition, p.b AS batch_idx, count(*) AS n_events, CAST(sum(p.sz) AS BIGINT) AS size_bytes,
+       p.b * any_value(t.wait_ms) AS planned_offset_ms, (any_value(g.n_batches) - 1) * any_value(t.wait_ms) AS group_wait_ms
+FROM packed p JOIN grp g USING (hub_id, slice_idx, eh_partition), target_hubs t
+WHERE t.hub_id = 1 AND NOT p.failed
+GROUP BY p.slice_idx, p.eh_partition, p.b
+"""

@@ -394,3 +394,66 @@ def append_to_log(outcomes: DataFrame, run_id: int, hub_id: int, step_ms: int, l
         F.current_timestamp().alias("logged_at"),
     )
     rows.write.mode("append").parquet(log_path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the outcome rows of the replays above
+# ---------------------------------------------------------------------------
+
+from rewind.plans.duck_sql import (  # noqa: E402
+    ALL_HUBS as _ALL,
+    ERROR_COLUMNS as _ERR,
+    OUTCOME_SELECT as _OUT,
+    keyed_walk as _walk,
+    single_hub as _one,
+)
+
+KEYED_CAPTURE_REPLAY_SQL = f"WITH RECURSIVE {_walk(_one(12))} {_OUT}"
+
+CAPTURE_DAY_REPLAY_SQL = f"WITH RECURSIVE {_walk(_one(12), where='year = 2026 AND month = 3 AND day = 4')} {_OUT}"
+
+DATE_RANGE_REPLAY_SQL = (
+    "WITH RECURSIVE "
+    + _walk(
+        _one(12),
+        anchor="epoch_ms(TIMESTAMP '2026-03-03')",
+        step_ms=6 * 3_600_000,
+        stop="epoch_ms(TIMESTAMP '2026-03-05 06:00:00')",
+    )
+    + " "
+    + _OUT
+)
+
+MULTI_HUB_REPLAY_SQL = f"""
+WITH RECURSIVE {_walk(_ALL)}
+SELECT hub_id, slice_idx, eh_partition,
+       CASE WHEN failed THEN NULL ELSE n_events END AS n_events,
+       CASE WHEN failed THEN NULL ELSE size_bytes END AS size_bytes,
+       CASE WHEN failed THEN NULL ELSE n_batches END AS n_batches,
+       CASE WHEN failed THEN NULL ELSE start_ts END AS start_ts,
+       CASE WHEN failed THEN NULL ELSE end_ts END AS end_ts,
+       {_ERR}
+FROM grp
+"""
+
+PUBLISH_ROUNDTRIP_SQL = f"""
+WITH RECURSIVE {_walk(_one(12))},
+off AS (SELECT slice_idx, eh_partition,
+               coalesce(sum(n_events) OVER (PARTITION BY eh_partition ORDER BY slice_idx
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS seq_offset
+        FROM grp WHERE NOT failed)
+SELECT p.eh_partition, CAST(off.seq_offset + p.rn - 1 AS BIGINT) AS seq, p.slice_idx, p.b AS batch_idx,
+       p.body, epoch_ms(p.ts) AS original_ts
+FROM packed p JOIN off USING (slice_idx, eh_partition)
+"""
+
+PACING_TIME_ESTIMATE_SQL = f"""
+WITH RECURSIVE {_walk(_ALL)},
+gp AS (SELECT g.hub_id, g.slice_idx,
+              CASE WHEN g.failed THEN 0 ELSE g.n_batches END AS nb,
+              CASE WHEN g.failed THEN 0 ELSE (g.n_batches - 1) * t.wait_ms END AS pause
+       FROM grp g JOIN target_hubs t USING (hub_id)),
+ps AS (SELECT hub_id, slice_idx, sum(nb) AS nb, max(pause) AS pause FROM gp GROUP BY ALL)
+SELECT hub_id, count(*) AS n_slices, CAST(sum(nb) AS BIGINT) AS total_batches, CAST(sum(pause) AS BIGINT) AS pause_ms
+FROM ps GROUP BY hub_id
+"""

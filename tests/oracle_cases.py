@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rewind.plans import archive, delivery, event_jobs, keyed, routing_reports
+from rewind.plans import archive, delivery, event_jobs, keyed, replay, routing_reports
 
 CASES = {
     "delivery_status": (delivery.delivery_status, delivery.DELIVERY_STATUS_SQL),
@@ -33,4 +33,16 @@ CASES = {
     "assign_slices": (event_jobs.assign_slices, event_jobs.ASSIGN_SLICES_SQL),
     "date_range_events": (event_jobs.date_range_events, event_jobs.DATE_RANGE_EVENTS_SQL),
     "catalog_source": (event_jobs.catalog_source, event_jobs.CATALOG_SOURCE_SQL),
+    "slice_stats": (keyed.slice_stats, keyed.SLICE_STATS_SQL),
+    "partition_summary": (keyed.partition_summary, keyed.PARTITION_SUMMARY_SQL),
+    "ordered_events": (keyed.ordered_events, keyed.ORDERED_EVENTS_SQL),
+    "pack_batches": (keyed.pack_batches, keyed.PACK_BATCHES_SQL),
+    "dry_run_plan": (keyed.dry_run_plan, keyed.DRY_RUN_PLAN_SQL),
+    "paced_publish": (keyed.paced_publish, keyed.PACED_PUBLISH_SQL),
+    "keyed_capture_replay": (replay.keyed_capture_replay, replay.KEYED_CAPTURE_REPLAY_SQL),
+    "capture_day_replay": (replay.capture_day_replay, replay.CAPTURE_DAY_REPLAY_SQL),
+    "date_range_replay": (replay.date_range_replay, replay.DATE_RANGE_REPLAY_SQL),
+    "multi_hub_replay": (replay.multi_hub_replay, replay.MULTI_HUB_REPLAY_SQL),
+    "publish_roundtrip": (replay.publish_roundtrip, replay.PUBLISH_ROUNDTRIP_SQL),
+    "pacing_time_estimate": (routing_reports.pacing_time_estimate, replay.PACING_TIME_ESTIMATE_SQL),
 }
