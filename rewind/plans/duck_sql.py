@@ -38,31 +38,35 @@ def utc(ts: str) -> str:
     return f"({ts} AT TIME ZONE 'UTC')"
 
 
-def keyed_walk(hubs: str, where: str = "TRUE", anchor: str | None = None, step_ms: int = 86_400_000,
-               stop: str | None = None) -> str:
-    """CTEs ending in ``packed``: every keyed capture event with its group and next-fit batch.
+def iso_ts(text: str) -> str:
+    """ISO 8601 UTC text (T or space, optional fraction, Z or +00:00) as a DuckDB TIMESTAMP."""
+    core = f"replace(regexp_replace({text}, '(Z|\\+00:00)$', ''), ' ', 'T')"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+        f"(\\.[0-9]{{1,9}})?(Z|\\+00:00)?') THEN try_cast({core} AS TIMESTAMP) END"
+    )
+
 
-    ``hubs`` is SQL yielding (hub_id, n, lim); ``where`` filters capture_records;
-    ``anchor`` is SQL for the grid start in ms (default: earliest event); ``stop``
-    (ms SQL) drops events at or after it. Columns of ``packed``: hub_id, namespace,
-    eventhub, partition_id, SequenceNumber, ts, body, props, slice_idx, eh_partition,
-    rn (1-based send position), sz, failed, b (batch index; null when failed).
+def walk(hubs: str, events: str, order: str, anchor: str | None = None, step_ms: int = 86_400_000,
+         stop: str | None = None) -> str:
+    """CTEs ending in ``packed`` and ``grp``: events with their group and next-fit batch.
+
+    ``hubs`` is SQL yielding (hub_id, n, lim); ``events`` yields at least ts, body and
+    h (the key hash); ``order`` lists the columns ordering a group. ``anchor`` is SQL
+    for the grid start in ms (default: earliest event); ``stop`` (ms SQL) drops events
+    at or after it. ``packed`` adds slice_idx, eh_partition, rn (1-based send
+    position), sz, failed and b (batch index; null when failed).
     """
-    ts = capture_ts("EnqueuedTimeUtc")
-    key = "coalesce(SystemProperties['x-opt-partition-key'], '')"
     anchor_sql = anchor or "(SELECT min(epoch_ms(ts)) FROM ev)"
     stop_cond = f"AND epoch_ms(ts) < {stop}" if stop else ""
     return f"""
-ev AS (SELECT namespace, eventhub, partition_id, SequenceNumber, {ts} AS ts, Body AS body,
-              Properties AS props, {java_hash(key)} AS h
-       FROM capture_records WHERE ({where}) AND {ts} IS NOT NULL),
+ev AS ({events}),
 lo AS (SELECT {anchor_sql} AS t0),
 hv AS (SELECT * FROM ({hubs})),
 sl AS (SELECT hv.hub_id, hv.lim, ev.*, (epoch_ms(ts) - lo.t0) // {step_ms} AS slice_idx,
               CAST(abs(h % hv.n) AS INTEGER) AS eh_partition, octet_length(body) AS sz
        FROM ev, lo, hv WHERE epoch_ms(ts) >= lo.t0 {stop_cond}),
-od AS (SELECT *, row_number() OVER (PARTITION BY hub_id, slice_idx, eh_partition
-                                   ORDER BY ts, namespace, eventhub, partition_id, SequenceNumber) AS rn,
+od AS (SELECT *, row_number() OVER (PARTITION BY hub_id, slice_idx, eh_partition ORDER BY {order}) AS rn,
               bool_or(body IS NULL OR sz > lim) OVER (PARTITION BY hub_id, slice_idx, eh_partition) AS failed
        FROM sl),
 walk AS (
@@ -83,6 +87,21 @@ grp AS (SELECT hub_id, slice_idx, eh_partition, count(*) AS n_events,
         FROM packed, lo GROUP BY hub_id, slice_idx, eh_partition)"""
 
 
+CAPTURE_ORDER = "ts, namespace, eventhub, partition_id, SequenceNumber"
+
+
+def keyed_walk(hubs: str, where: str = "TRUE", anchor: str | None = None, step_ms: int = 86_400_000,
+               stop: str | None = None) -> str:
+    """:func:`walk` over capture records with a parsed time, keyed by the partition key."""
+    ts = capture_ts("EnqueuedTimeUtc")
+    key = "coalesce(SystemProperties['x-opt-partition-key'], '')"
+    events = (
+        f"SELECT namespace, eventhub, partition_id, SequenceNumber, {ts} AS ts, Body AS body, "
+        f"Properties AS props, {java_hash(key)} AS h FROM capture_records WHERE ({where}) AND {ts} IS NOT NULL"
+    )
+    return walk(hubs, events, CAPTURE_ORDER, anchor, step_ms, stop)
+
+
 def single_hub(n: int, limit: int = 262_144) -> str:
     return f"SELECT 0 AS hub_id, {n} AS n, {limit} AS lim"
 

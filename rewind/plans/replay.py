@@ -404,8 +404,11 @@ from rewind.plans.duck_sql import (  # noqa: E402
     ALL_HUBS as _ALL,
     ERROR_COLUMNS as _ERR,
     OUTCOME_SELECT as _OUT,
+    iso_ts as _iso,
+    java_hash as _jh,
     keyed_walk as _walk,
     single_hub as _one,
+    walk as _walk_events,
 )
 
 KEYED_CAPTURE_REPLAY_SQL = f"WITH RECURSIVE {_walk(_one(12))} {_OUT}"
@@ -457,3 +460,30 @@ ps AS (SELECT hub_id, slice_idx, sum(nb) AS nb, max(pause) AS pause FROM gp GROU
 SELECT hub_id, count(*) AS n_slices, CAST(sum(nb) AS BIGINT) AS total_batches, CAST(sum(pause) AS BIGINT) AS pause_ms
 FROM ps GROUP BY hub_id
 """
+
+_MSG_ID = "CASE WHEN json_valid(data) THEN json_extract_string(data, '$.id') END"
+
+QUERY_REPLAY_SQL = (
+    "WITH RECURSIVE "
+    + _walk_events(
+        _one(4),
+        f"SELECT msg_id, {_iso('ts')} AS ts, encode(data) AS body, {_jh(f'coalesce({_MSG_ID}, {chr(39)}{chr(39)})')} AS h "
+        f"FROM app_messages WHERE {_iso('ts')} IS NOT NULL",
+        "ts, msg_id",
+    )
+    + " "
+    + _OUT
+)
+
+JOINED_QUERY_REPLAY_SQL = (
+    "WITH RECURSIVE "
+    + _walk_events(
+        _one(12),
+        f"SELECT m.msg_id, {_iso('m.ts')} AS ts, encode(m.data) AS body, {_jh('d.tenant')} AS h "
+        f"FROM app_messages m JOIN devices d ON {_MSG_ID.replace('data', 'm.data')} = d.device_id "
+        f"WHERE {_iso('m.ts')} IS NOT NULL",
+        "ts, msg_id",
+    )
+    + " "
+    + _OUT
+)

@@ -45,4 +45,6 @@ CASES = {
     "multi_hub_replay": (replay.multi_hub_replay, replay.MULTI_HUB_REPLAY_SQL),
     "publish_roundtrip": (replay.publish_roundtrip, replay.PUBLISH_ROUNDTRIP_SQL),
     "pacing_time_estimate": (routing_reports.pacing_time_estimate, replay.PACING_TIME_ESTIMATE_SQL),
+    "query_replay": (replay.query_replay, replay.QUERY_REPLAY_SQL),
+    "joined_query_replay": (replay.joined_query_replay, replay.JOINED_QUERY_REPLAY_SQL),
 }
