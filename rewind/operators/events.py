@@ -110,13 +110,12 @@ def query_to_events(spark: SparkSession, query: str, keep: tuple[str, ...] = ())
 def materialize(events: DataFrame, enabled: bool = True) -> DataFrame:
     """Store the event set so every later pass sees the same rows and random draws.
 
-    Stored on executors' memory and disk; off when ``enabled`` is false.
+    Stored on executors' memory and disk, filled by the first pass that reads it (the
+    time bounds), so storing costs no extra pass; off when ``enabled`` is false.
     """
     if not enabled:
         return events
-    stored = events.persist(StorageLevel.MEMORY_AND_DISK)
-    stored.count()
-    return stored
+    return events.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 @contextlib.contextmanager

@@ -78,15 +78,13 @@ def sendable_messages(plan: ReplayPlan) -> DataFrame:
 
 
 def _stage(spark: SparkSession, messages: DataFrame, extra_keys=()) -> str:
-    """Write the messages once, partitioned by slice, each file holding whole destinations."""
+    """Write the messages once, partitioned by slice.
+
+    The plan's events are already range-partitioned and sorted by (slice, group,
+    send order), so a hot group is written by many tasks and no shuffle is needed.
+    """
     path = staging_path(spark, "replay-stage")
-    (
-        messages.repartition("slice_idx", *extra_keys, "eh_partition")
-        .sortWithinPartitions("slice_idx", *extra_keys, "eh_partition", "seq")
-        .write.mode("errorifexists")
-        .partitionBy("slice_idx")
-        .parquet(path)
-    )
+    messages.write.mode("errorifexists").partitionBy("slice_idx").parquet(path)
     return path
 
 
@@ -140,6 +138,11 @@ def _with_times(spark: SparkSession, plan: ReplayPlan, times) -> DataFrame:
     return spark.createDataFrame(rows, out.schema)
 
 
+def any_failed(outcome: DataFrame) -> bool:
+    """Whether an outcome table (already computed) reports a failed group."""
+    return outcome.where(F.col("error_class").isNotNull()).limit(1).count() > 0
+
+
 # ---------------------------------------------------------------------------
 # Pluggable sender
 # ---------------------------------------------------------------------------

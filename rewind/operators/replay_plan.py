@@ -66,7 +66,8 @@ def plan_replay(
         t0_ms = lo
     elif t0_ms is None:
         t0_ms = slicing.anchor_millis(events)
-    keys = [*extra_keys, "slice_idx", "eh_partition"]
+    # Slice first: the sorted plan then lists whole slices in order, ready to publish.
+    keys = ["slice_idx", *extra_keys, "eh_partition"]
     if t0_ms is None:
         empty = events.sparkSession.createDataFrame([], _GROUP_SCHEMA_DDL(extra_keys, events))
         return ReplayPlan(None, step_ms, keys, empty, None)

@@ -222,14 +222,16 @@ def multi_hub_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     hubs = hub_settings(spark, tables_dir)
     records = capture_records(spark, tables_dir)
     base = keyed_capture_events(records, 1).drop("eh_partition")
-    events = fan_out_to_hubs(base, hubs)
-    res = replay(
-        spark,
-        events,
-        order=CAPTURE_ORDER,
-        max_batch_bytes="max_batch_bytes",
-        extra_keys=["hub_id"],
-    )
+    # The event set is read and stored once; every hub's copy is derived from it.
+    with stored_events(base) as stored:
+        res = replay(
+            spark,
+            fan_out_to_hubs(stored, hubs),
+            order=CAPTURE_ORDER,
+            max_batch_bytes="max_batch_bytes",
+            extra_keys=["hub_id"],
+            cache=False,
+        )
     return res.outcomes.select("hub_id", *[c for c in OUTCOME_COLUMNS if c != "slice_start"])
 
 
