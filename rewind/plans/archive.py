@@ -480,18 +480,21 @@ def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unregistered_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partition keys of archived events that match no registered device id."""
+    """Partition keys of archived events that match no registered device id.
+
+    Events are reduced to one row per key before the registry is consulted, so a
+    hot key never reaches the join as a skewed key.
+    """
     rec = distinct_events(
         capture_records(spark, tables_dir).where(partition_key().isNotNull()),
         partition_key().alias("key"),
         capture_time("EnqueuedTimeUtc").alias("ts"),
     )
-    devices = read_table(spark, tables_dir, "devices").select(F.col("device_id").alias("key"))
-    return (
-        rec.join(devices, on="key", how="left_anti")
-        .groupBy("key")
-        .agg(F.count(F.lit(1)).alias("n_events"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+    per_key = rec.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n_events"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")
     )
+    devices = read_table(spark, tables_dir, "devices").select(F.col("device_id").alias("key"))
+    return per_key.join(devices, on="key", how="left_anti")
 
 
 def device_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -513,7 +516,11 @@ def device_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tenant_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events and bytes per device tenant and UTC day; JSON body ids matched loosely."""
+    """Events and bytes per device tenant and UTC day; JSON body ids matched loosely.
+
+    Events are first reduced to one row per (device, day), so the join with the
+    registry sees each device once per day however many events it sent.
+    """
     valid, doc, is_object = _json_body()
     device = F.when(valid & is_object, F.variant_get(doc, "$.id", "string"))
     rec = distinct_events(
@@ -522,11 +529,14 @@ def tenant_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         capture_time("EnqueuedTimeUtc").alias("ts"),
         F.octet_length("Body").cast("long").alias("_bytes"),
     ).where(F.col("ts").isNotNull())
+    per_device = rec.groupBy("device_id", utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("_n"), F.coalesce(F.sum("_bytes"), F.lit(0)).alias("_b")
+    )
     devices = read_table(spark, tables_dir, "devices").select("device_id", "tenant")
-    joined = rec.join(devices, on="device_id", how="left")
-    return joined.groupBy("tenant", utc_date("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("body_bytes"),
+    joined = per_device.join(devices, on="device_id", how="left")
+    return joined.groupBy("tenant", "day").agg(
+        F.sum("_n").cast("long").alias("n_events"),
+        F.sum("_b").cast("long").alias("body_bytes"),
         F.countDistinct(F.when(F.col("tenant").isNotNull(), F.col("device_id"))).alias("n_devices"),
     )
 
@@ -625,3 +635,15 @@ SELECT c.namespace, c.eventhub, c.partition_id, any_value(p.committed) AS commit
 FROM capture_records c LEFT JOIN p USING (namespace, eventhub, partition_id)
 GROUP BY c.namespace, c.eventhub, c.partition_id
 """
+
+TENANT_EVENT_COUNTS_SQL = f"""
+WITH r AS (
+  SELECT lower(trim(CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT'
+                         THEN json_extract_string(txt, '$.id') END)) AS device_id, ts, b
+  FROM (SELECT try(decode(Body)) AS txt, {_cts('EnqueuedTimeUtc')} AS ts, octet_length(Body) AS b
+        FROM {_DISTINCT}))
+SELECT d.tenant, CAST(r.ts AS DATE) AS day, count(*) AS n_events, CAST(coalesce(sum(r.b), 0) AS BIGINT) AS body_bytes,
+       count(DISTINCT CASE WHEN d.tenant IS NOT NULL THEN r.device_id END) AS n_devices
+FROM r LEFT JOIN devices d USING (device_id)
+WHERE r.ts IS NOT NULL GROUP BY d.tenant, CAST(r.ts AS DATE)
+"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rewind.plans.replay import OUTCOME_COLUMNS, capture_replay_of
 from rewind.sources.inputs import Input, capture_day, capture_scan

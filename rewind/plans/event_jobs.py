@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewind.functions.routing import key_partition, random_partition as random_route
+from rewind.functions.routing import random_partition as random_route
 from rewind.functions.sql import register_functions
 from rewind.functions.timeparse import capture_time
 from rewind.operators import slicing

@@ -16,9 +16,10 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster, registering it if needed.
 
-    The folder comes from the SparkContext or from ``spark.checkpoint.dir``; the
-    library never invents one, because a machine-local folder is not visible to
-    other executors.
+    The folder comes from the SparkContext or from ``spark.checkpoint.dir``. On a
+    cluster the library never invents one, because a machine-local folder is not
+    visible to other executors; only a local-mode session (all executors on this
+    machine) gets a fresh temporary folder when none is configured.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -26,9 +27,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
+            )
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="rewind-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

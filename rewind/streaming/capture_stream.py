@@ -8,7 +8,6 @@ again after a failure does not add rows twice.
 
 from __future__ import annotations
 
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

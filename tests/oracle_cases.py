@@ -22,6 +22,7 @@ CASES = {
     "unregistered_devices": (archive.unregistered_devices, archive.UNREGISTERED_DEVICES_SQL),
     "device_activity_daily": (archive.device_activity_daily, archive.DEVICE_ACTIVITY_DAILY_SQL),
     "ingest_lag": (archive.ingest_lag, archive.INGEST_LAG_SQL),
+    "tenant_event_counts": (archive.tenant_event_counts, archive.TENANT_EVENT_COUNTS_SQL),
     "key_partition": (routing_reports.key_partition_table, routing_reports.KEY_PARTITION_SQL),
     "partition_skew_report": (routing_reports.partition_skew_report, routing_reports.PARTITION_SKEW_REPORT_SQL),
     "top_partition_keys": (routing_reports.top_partition_keys, routing_reports.TOP_PARTITION_KEYS_SQL),
