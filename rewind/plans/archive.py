@@ -18,6 +18,7 @@ from rewind.operators.events import CAPTURE_ID, partition_key
 from rewind.operators.replay_plan import DEFAULT_MAX_BATCH_BYTES
 from rewind.plans.tables import capture_records, hub_settings, read_table
 from rewind.session import ship_package, staging_path
+from rewind.plans.duck_sql import body_text as _txt, capture_ts as _cts, json_id_text as _jid, json_object_text as _jobj
 
 SOURCE_PARTITION = ("namespace", "eventhub", "partition_id")
 
@@ -545,7 +546,6 @@ def tenant_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) stating what the jobs above return
 # ---------------------------------------------------------------------------
 
-from rewind.plans.duck_sql import capture_ts as _cts  # noqa: E402
 
 _DISTINCT = (
     "(SELECT DISTINCT ON (namespace, eventhub, partition_id, SequenceNumber) * FROM capture_records)"
@@ -647,3 +647,66 @@ SELECT d.tenant, CAST(r.ts AS DATE) AS day, count(*) AS n_events, CAST(coalesce(
 FROM r LEFT JOIN devices d USING (device_id)
 WHERE r.ts IS NOT NULL GROUP BY d.tenant, CAST(r.ts AS DATE)
 """
+
+
+DEDUP_CAPTURE_RECORDS_SQL = f"""
+SELECT namespace, eventhub, partition_id, SequenceNumber, "Offset", EnqueuedTimeUtc, SystemProperties, Properties,
+       Body, year, month, day, hour, minute, capture_file
+FROM {_DISTINCT}
+"""
+
+ARCHIVE_COMPACTION_SQL = f"""
+SELECT namespace, eventhub, partition_id, SequenceNumber, {_cts('EnqueuedTimeUtc')} AS ts,
+       CAST({_cts('EnqueuedTimeUtc')} AS DATE) AS event_date, Body AS body, Properties AS properties,
+       SystemProperties['x-opt-partition-key'] AS partition_key
+FROM {_DISTINCT}
+"""
+
+MERGE_INTO_EVENT_STORE_SQL = f"""
+SELECT namespace, eventhub, partition_id, SequenceNumber, {_cts('EnqueuedTimeUtc')} AS ts, Body AS body,
+       Properties AS properties, SystemProperties['x-opt-partition-key'] AS partition_key,
+       year, month, day, hour, minute
+FROM {_DISTINCT}
+"""
+
+INCREMENTAL_CAPTURE_INGEST_SQL = f"""
+WITH p AS (
+  SELECT namespace, eventhub, partition_id,
+         arg_max_null(last_sequence_number, (committed_at, coalesce(last_sequence_number, -4611686018427387904))) AS committed
+  FROM ingest_progress GROUP BY ALL)
+SELECT r.namespace, r.eventhub, r.partition_id, r.SequenceNumber, {_cts('r.EnqueuedTimeUtc')} AS ts, r.Body AS body,
+       r.capture_file
+FROM {_DISTINCT} r LEFT JOIN p USING (namespace, eventhub, partition_id)
+WHERE p.committed IS NULL OR r.SequenceNumber > p.committed
+"""
+
+JSON_FIELD_EXTRACT_SQL = f"""
+WITH d AS (SELECT namespace, eventhub, partition_id, SequenceNumber, {_jobj(_txt())} AS js FROM {_DISTINCT}),
+j AS (SELECT * FROM d WHERE js IS NOT NULL)
+SELECT namespace, eventhub, partition_id, SequenceNumber,
+       {_jid('js')} AS id,
+       CASE WHEN json_type(js, '$.k') = 'VARCHAR' THEN json_extract_string(js, '$.k') END AS k,
+       CASE WHEN json_type(js, '$.v') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(json_extract(js, '$.v') AS DOUBLE) END AS v,
+       CASE WHEN json_type(js, '$.seq') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(js, '$.seq') AS BIGINT) END AS seq,
+       CASE WHEN json_type(js, '$.at') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(js, '$.at'),
+                       '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{3}}Z')
+            THEN try_cast(replace(json_extract_string(js, '$.at'), 'Z', '') AS TIMESTAMP) END AS at,
+       CASE WHEN json_type(js, '$.note') = 'VARCHAR' THEN json_extract_string(js, '$.note') END AS note,
+       CASE WHEN json_type(js, '$.tags') = 'ARRAY' THEN CAST(json_array_length(js, '$.tags') AS INTEGER) END AS n_tags
+FROM j
+"""
+
+BODY_FORMAT_PROFILE_SQL = f"""
+WITH c AS (SELECT eventhub, Body, octet_length(Body) AS sz, {_txt()} AS txt FROM capture_records),
+k AS (SELECT eventhub, sz, txt,
+             CASE WHEN Body IS NULL THEN 'null' WHEN sz = 0 THEN 'empty'
+                  WHEN txt IS NOT NULL AND ltrim(txt) LIKE '{{%' AND {_jobj('txt')} IS NOT NULL THEN 'json'
+                  WHEN txt IS NOT NULL AND position(chr(0) IN txt) = 0 THEN 'text'
+                  ELSE 'binary' END AS kind
+      FROM c)
+SELECT eventhub, kind, count(*) AS n_rows, CAST(coalesce(sum(sz), 0) AS BIGINT) AS total_bytes,
+       CAST(coalesce(max(sz), 0) AS BIGINT) AS max_bytes,
+       count(*) FILTER (WHERE kind = 'json' AND json_extract({_jobj('txt')}, '$.id') IS NOT NULL) AS with_id
+FROM k GROUP BY eventhub, kind
+"""

@@ -127,3 +127,21 @@ ERROR_COLUMNS = """CASE WHEN n_null > 0 THEN 'NullBodyError' WHEN max_sz > lim T
             WHEN max_sz > lim THEN printf('an event of %d bytes exceeds the batch limit of %d bytes', max_sz, lim)
        END AS error_message"""
 OUTCOME_SELECT = OUTCOME_SELECT.replace("ERROR_COLUMNS", ERROR_COLUMNS)
+
+
+def body_text(body: str = "Body") -> str:
+    """A binary body as UTF-8 text, null when it is not valid UTF-8."""
+    return f"try(decode({body}))"
+
+
+def json_object_text(text: str) -> str:
+    """The text when it parses as a JSON object, else null."""
+    return f"CASE WHEN try(json_type({text})) = 'OBJECT' THEN {text} END"
+
+
+def json_id_text(js: str) -> str:
+    """``$.id`` of a JSON document as text: strings as they are, numbers as their JSON text."""
+    return (
+        f"CASE WHEN json_type({js}, '$.id') = 'VARCHAR' THEN json_extract_string({js}, '$.id') "
+        f"WHEN json_extract({js}, '$.id') IS NOT NULL THEN CAST(json_extract({js}, '$.id') AS VARCHAR) END"
+    )

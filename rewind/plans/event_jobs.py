@@ -21,6 +21,7 @@ from rewind.operators.events import (
 from rewind.plans.keyed import DEFAULT_PARTITIONS
 from rewind.plans.tables import capture_records, read_table, table_path
 from rewind.sources.inputs import Input, catalog_table, register_inputs
+from rewind.plans.duck_sql import capture_ts as _cts, iso_ts as _iso, java_partition as _jp
 
 
 def capture_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +204,6 @@ def catalog_source(spark: SparkSession, tables_dir: str, table_name: str = "devi
 # Reference SQL (DuckDB) stating what the jobs above return
 # ---------------------------------------------------------------------------
 
-from rewind.plans.duck_sql import capture_ts as _cts  # noqa: E402
 
 CAPTURE_TIMESTAMP_SQL = f"""
 SELECT text, {_cts('text')} AS ts
@@ -248,3 +248,33 @@ SELECT tenant, count(*) AS n_devices, count(*) FILTER (WHERE retired) AS n_retir
        min(registered_at) AT TIME ZONE 'UTC' AS first_registered
 FROM devices GROUP BY tenant
 """
+
+
+_MSG_ID = "CASE WHEN json_valid(m.data) THEN json_extract_string(m.data, '$.id') END"
+
+NAMED_INPUTS_SQL = f"""
+SELECT m.msg_id, m.channel, {_MSG_ID} AS device_key, d.tenant
+FROM app_messages m LEFT JOIN devices d ON d.device_id = {_MSG_ID}
+"""
+
+QUERY_TO_EVENTS_SQL = f"""
+SELECT m.msg_id, {_iso('m.ts')} AS ts, encode(m.data) AS body, {_jp('d.tenant', 12)} AS eh_partition
+FROM app_messages m JOIN devices d ON d.device_id = {_MSG_ID}
+"""
+
+CONFORM_EVENTS_SQL = f"""
+SELECT m.msg_id, {_iso('m.ts')} AS ts, encode(m.data) AS body,
+       {_jp(f"coalesce({_MSG_ID}, '')", 4)} AS eh_partition
+FROM app_messages m
+"""
+
+MESSAGE_ENVELOPE_SQL = f"""
+SELECT namespace, eventhub, partition_id, SequenceNumber,
+       CAST({_jp("coalesce(SystemProperties['x-opt-partition-key'], '')", 12)} AS VARCHAR) AS partition_key,
+       Body AS body,
+       map_concat(
+         map_from_entries(list_filter(map_entries(coalesce(Properties, MAP {{}}::MAP(VARCHAR, VARCHAR))),
+                                      lambda e: e.key <> 'original_ts')),
+         MAP {{'original_ts': CAST(epoch_ms({_cts('EnqueuedTimeUtc')}) AS VARCHAR)}}) AS properties
+FROM capture_records WHERE {_cts('EnqueuedTimeUtc')} IS NOT NULL
+"""

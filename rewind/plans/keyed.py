@@ -16,6 +16,7 @@ from rewind.operators.events import CAPTURE_ID, keyed_capture_events
 from rewind.operators.replay_plan import DEFAULT_MAX_BATCH_BYTES, ReplayPlan, plan_replay
 from rewind.operators.slicing import DAY_MS
 from rewind.plans.tables import capture_records, hub_settings
+from rewind.plans.duck_sql import hub_by_id as _hub, keyed_walk as _walk, single_hub as _one
 
 CAPTURE_ORDER = ("ts", "namespace", "eventhub", "partition_id", "SequenceNumber")
 DEFAULT_PARTITIONS = 12
@@ -149,7 +150,6 @@ def colocate_partitions(spark: SparkSession, tables_dir: str, n: int = DEFAULT_P
 # Reference SQL (DuckDB) stating what the plans above return
 # ---------------------------------------------------------------------------
 
-from rewind.plans.duck_sql import hub_by_id as _hub, keyed_walk as _walk, single_hub as _one  # noqa: E402
 
 SLICE_STATS_SQL = f"""
 WITH RECURSIVE {_walk(_one(12))}
@@ -193,3 +193,8 @@ FROM packed p JOIN grp g USING (hub_id, slice_idx, eh_partition), target_hubs t
 WHERE t.hub_id = 1 AND NOT p.failed
 GROUP BY p.slice_idx, p.eh_partition, p.b
 """
+
+COLOCATE_PARTITIONS_SQL = f"""
+WITH RECURSIVE {_walk(_one(12))}
+SELECT eh_partition, eh_partition AS task, count(*) AS n_events, 1 AS n_tasks_with_rows FROM packed GROUP BY eh_partition
+"""

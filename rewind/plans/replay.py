@@ -31,6 +31,16 @@ from rewind.plans.keyed import CAPTURE_ORDER, DEFAULT_PARTITIONS
 from rewind.plans.tables import capture_records, hub_settings, read_table
 from rewind.session import staging_path
 from rewind.sources.inputs import Input, capture_day, register_inputs
+from rewind.plans.duck_sql import (
+    ALL_HUBS as _ALL,
+    ERROR_COLUMNS as _ERR,
+    OUTCOME_SELECT as _OUT,
+    iso_ts as _iso,
+    java_hash as _jh,
+    keyed_walk as _walk,
+    single_hub as _one,
+    walk as _walk_events,
+)
 
 OUTCOME_COLUMNS = (
     "slice_idx", "slice_start", "eh_partition", "n_events", "size_bytes", "n_batches",
@@ -401,16 +411,6 @@ def append_to_log(outcomes: DataFrame, run_id: int, hub_id: int, step_ms: int, l
 # Reference SQL (DuckDB) stating the outcome rows of the replays above
 # ---------------------------------------------------------------------------
 
-from rewind.plans.duck_sql import (  # noqa: E402
-    ALL_HUBS as _ALL,
-    ERROR_COLUMNS as _ERR,
-    OUTCOME_SELECT as _OUT,
-    iso_ts as _iso,
-    java_hash as _jh,
-    keyed_walk as _walk,
-    single_hub as _one,
-    walk as _walk_events,
-)
 
 KEYED_CAPTURE_REPLAY_SQL = f"WITH RECURSIVE {_walk(_one(12))} {_OUT}"
 
@@ -488,3 +488,13 @@ JOINED_QUERY_REPLAY_SQL = (
     + " "
     + _OUT
 )
+
+DELIVERY_RECONCILIATION_SQL = f"""
+WITH RECURSIVE {_walk(_one(12))}
+SELECT eh_partition, CAST(sum(n_events) AS BIGINT) AS planned,
+       CAST(coalesce(sum(n_events) FILTER (WHERE NOT failed), 0) AS BIGINT) AS sent,
+       count(*) FILTER (WHERE failed) AS failed_groups,
+       CAST(coalesce(sum(n_events) FILTER (WHERE failed), 0) AS BIGINT) AS missing,
+       0 AS extra
+FROM grp GROUP BY eh_partition
+"""

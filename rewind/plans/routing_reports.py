@@ -22,6 +22,7 @@ from rewind.plans.keyed import CAPTURE_ORDER, DEFAULT_PARTITIONS
 from rewind.plans.replay import fan_out_to_hubs
 from rewind.plans.tables import capture_records, hub_settings
 from rewind.session import ship_package
+from rewind.plans.duck_sql import body_text as _txt, capture_ts as _cts, java_hash as _jh, java_partition as _jp, json_id_text as _jid, json_object_text as _jobj
 
 
 def key_partition_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +206,6 @@ def pacing_time_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) stating what the reports above return
 # ---------------------------------------------------------------------------
 
-from rewind.plans.duck_sql import capture_ts as _cts, java_hash as _jh, java_partition as _jp  # noqa: E402
 
 KEY_PARTITION_SQL = f"""
 WITH k AS (SELECT DISTINCT SystemProperties['x-opt-partition-key'] AS key FROM capture_records
@@ -253,3 +253,10 @@ c AS (SELECT CAST(year(ts) AS INTEGER) AS year, CAST(dayofyear(ts) AS INTEGER) A
       FROM e WHERE ts IS NOT NULL GROUP BY ALL)
 SELECT *, row_number() OVER (ORDER BY year, day_of_year, hour, eh_partition) AS ord FROM c
 """
+
+
+JSON_KEY_PARTITION_SQL = f"""
+WITH r AS (SELECT namespace, eventhub, partition_id, SequenceNumber, {_jobj(_txt())} AS js FROM capture_records),
+i AS (SELECT namespace, eventhub, partition_id, SequenceNumber, {_jid('js')} AS id_text FROM r)
+SELECT *, CASE WHEN id_text IS NOT NULL THEN {_jp('id_text', 12)} END AS eh_partition FROM i
+"""

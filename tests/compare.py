@@ -26,6 +26,10 @@ def duck_rows(tables_dir: str, sql: str):
 def _norm(v):
     if isinstance(v, bool) or v is None:
         return v
+    if isinstance(v, dict):
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime):
@@ -43,7 +47,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), repr(x) if isinstance(x, tuple) else (x if x is not None else 0)) for x in row)
 
 
 def normalized(rows):

@@ -48,4 +48,17 @@ CASES = {
     "pacing_time_estimate": (routing_reports.pacing_time_estimate, replay.PACING_TIME_ESTIMATE_SQL),
     "query_replay": (replay.query_replay, replay.QUERY_REPLAY_SQL),
     "joined_query_replay": (replay.joined_query_replay, replay.JOINED_QUERY_REPLAY_SQL),
+    "delivery_reconciliation": (replay.delivery_reconciliation, replay.DELIVERY_RECONCILIATION_SQL),
+    "colocate_partitions": (keyed.colocate_partitions, keyed.COLOCATE_PARTITIONS_SQL),
+    "dedup_capture_records": (archive.dedup_capture_records, archive.DEDUP_CAPTURE_RECORDS_SQL),
+    "archive_compaction": (archive.archive_compaction, archive.ARCHIVE_COMPACTION_SQL),
+    "merge_into_event_store": (archive.merge_into_event_store, archive.MERGE_INTO_EVENT_STORE_SQL),
+    "incremental_capture_ingest": (archive.incremental_capture_ingest, archive.INCREMENTAL_CAPTURE_INGEST_SQL),
+    "json_field_extract": (archive.json_field_extract, archive.JSON_FIELD_EXTRACT_SQL),
+    "body_format_profile": (archive.body_format_profile, archive.BODY_FORMAT_PROFILE_SQL),
+    "json_key_partition": (routing_reports.json_key_partition, routing_reports.JSON_KEY_PARTITION_SQL),
+    "named_inputs": (event_jobs.named_inputs, event_jobs.NAMED_INPUTS_SQL),
+    "query_to_events": (event_jobs.query_to_events, event_jobs.QUERY_TO_EVENTS_SQL),
+    "conform_events": (event_jobs.conform_events, event_jobs.CONFORM_EVENTS_SQL),
+    "message_envelope": (event_jobs.message_envelope, event_jobs.MESSAGE_ENVELOPE_SQL),
 }
