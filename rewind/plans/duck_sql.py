@@ -47,15 +47,16 @@ def iso_ts(text: str) -> str:
     )
 
 
-def walk(hubs: str, events: str, order: str, anchor: str | None = None, step_ms: int = 86_400_000,
-         stop: str | None = None) -> str:
+def walk(hubs: str, events: str, order: str, anchor: str | None = None, step_ms=86_400_000,
+         stop: str | None = None, keep_group: str = "TRUE") -> str:
     """CTEs ending in ``packed`` and ``grp``: events with their group and next-fit batch.
 
     ``hubs`` is SQL yielding (hub_id, n, lim); ``events`` yields at least ts, body and
     h (the key hash); ``order`` lists the columns ordering a group. ``anchor`` is SQL
     for the grid start in ms (default: earliest event); ``stop`` (ms SQL) drops events
     at or after it. ``packed`` adds slice_idx, eh_partition, rn (1-based send
-    position), sz, failed and b (batch index; null when failed).
+    position), sz, failed and b (batch index; null when failed). ``step_ms`` may be
+    SQL; ``keep_group`` is a condition on (slice_idx, eh_partition) of kept groups.
     """
     anchor_sql = anchor or "(SELECT min(epoch_ms(ts)) FROM ev)"
     stop_cond = f"AND epoch_ms(ts) < {stop}" if stop else ""
@@ -66,9 +67,10 @@ hv AS (SELECT * FROM ({hubs})),
 sl AS (SELECT hv.hub_id, hv.lim, ev.*, (epoch_ms(ts) - lo.t0) // {step_ms} AS slice_idx,
               CAST(abs(h % hv.n) AS INTEGER) AS eh_partition, octet_length(body) AS sz
        FROM ev, lo, hv WHERE epoch_ms(ts) >= lo.t0 {stop_cond}),
+sk AS (SELECT * FROM sl WHERE {keep_group}),
 od AS (SELECT *, row_number() OVER (PARTITION BY hub_id, slice_idx, eh_partition ORDER BY {order}) AS rn,
               bool_or(body IS NULL OR sz > lim) OVER (PARTITION BY hub_id, slice_idx, eh_partition) AS failed
-       FROM sl),
+       FROM sk),
 walk AS (
   SELECT hub_id, slice_idx, eh_partition, rn, coalesce(sz, 0) AS used, 0 AS b FROM od WHERE rn = 1
   UNION ALL
@@ -90,8 +92,8 @@ grp AS (SELECT hub_id, slice_idx, eh_partition, count(*) AS n_events,
 CAPTURE_ORDER = "ts, namespace, eventhub, partition_id, SequenceNumber"
 
 
-def keyed_walk(hubs: str, where: str = "TRUE", anchor: str | None = None, step_ms: int = 86_400_000,
-               stop: str | None = None) -> str:
+def keyed_walk(hubs: str, where: str = "TRUE", anchor: str | None = None, step_ms=86_400_000,
+               stop: str | None = None, keep_group: str = "TRUE") -> str:
     """:func:`walk` over capture records with a parsed time, keyed by the partition key."""
     ts = capture_ts("EnqueuedTimeUtc")
     key = "coalesce(SystemProperties['x-opt-partition-key'], '')"
@@ -99,7 +101,7 @@ def keyed_walk(hubs: str, where: str = "TRUE", anchor: str | None = None, step_m
         f"SELECT namespace, eventhub, partition_id, SequenceNumber, {ts} AS ts, Body AS body, "
         f"Properties AS props, {java_hash(key)} AS h FROM capture_records WHERE ({where}) AND {ts} IS NOT NULL"
     )
-    return walk(hubs, events, CAPTURE_ORDER, anchor, step_ms, stop)
+    return walk(hubs, events, CAPTURE_ORDER, anchor, step_ms, stop, keep_group)
 
 
 def single_hub(n: int, limit: int = 262_144) -> str:

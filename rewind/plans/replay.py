@@ -498,3 +498,25 @@ SELECT eh_partition, CAST(sum(n_events) AS BIGINT) AS planned,
        0 AS extra
 FROM grp GROUP BY eh_partition
 """
+
+_RUN = """(SELECT coalesce(min(run_id) FILTER (WHERE stats IS NULL), min(run_id))
+          FROM (SELECT DISTINCT ON (log_id) * FROM delivery_log))"""
+_RUN_ROWS = f"(SELECT * FROM (SELECT DISTINCT ON (log_id) * FROM delivery_log) WHERE run_id = {_RUN})"
+_RUN_STEP = f"(SELECT min(epoch_ms(slice_end) - epoch_ms(slice_start)) FROM {_RUN_ROWS})"
+
+RESUME_REPLAY_SQL = (
+    "WITH RECURSIVE "
+    + _walk(
+        f"SELECT hub_id, partition_count AS n, max_batch_bytes AS lim FROM target_hubs "
+        f"WHERE hub_id = (SELECT any_value(hub_id) FROM {_RUN_ROWS})",
+        anchor=f"(SELECT min(epoch_ms(slice_start)) FROM {_RUN_ROWS})",
+        step_ms=_RUN_STEP,
+        stop=f"(SELECT max(epoch_ms(slice_end)) FROM {_RUN_ROWS})",
+        keep_group=(
+            f"NOT EXISTS (SELECT 1 FROM {_RUN_ROWS} r WHERE r.stats IS NOT NULL AND r.partition = sl.eh_partition "
+            f"AND epoch_ms(r.slice_start) = (SELECT t0 FROM lo) + sl.slice_idx * {_RUN_STEP})"
+        ),
+    )
+    + " "
+    + _OUT
+)
