@@ -8,16 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rewind.functions.timeparse import capture_time, utc_date, utc_timestamp
 from rewind.operators.events import CAPTURE_ID, partition_key
 from rewind.operators.replay_plan import DEFAULT_MAX_BATCH_BYTES
 from rewind.plans.tables import capture_records, hub_settings, read_table
-from rewind.session import ship_package, staging_path
+from rewind.session import staging_path
 from rewind.plans.duck_sql import body_text as _txt, capture_ts as _cts, json_id_text as _jid, json_object_text as _jobj
 
 SOURCE_PARTITION = ("namespace", "eventhub", "partition_id")
@@ -81,72 +79,30 @@ def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holes in the archived sequence numbers of every source partition.
 
-    The distinct numbers are range-partitioned and sorted, so a large source
-    partition is split over many tasks. Each task reports the gaps inside its rows
-    and its first and last number per source partition; the gaps that straddle two
-    tasks come from that small boundary table.
+    A hole starts after a present number whose successor is absent and ends before
+    the next present number whose predecessor is absent. Both boundary sets come
+    from anti-joins of the distinct numbers with themselves shifted by one, which
+    Spark hash-partitions on (source partition, number), so a large source partition
+    is spread over many tasks. Only the boundaries -- two rows per hole -- are ranked
+    per source partition to pair them up.
     """
-    ship_package(spark)
-    seqs = capture_records(spark, tables_dir).select(*SOURCE_PARTITION, "SequenceNumber").distinct()
-    ordered = seqs.repartitionByRange(*SOURCE_PARTITION, "SequenceNumber").sortWithinPartitions(
-        *SOURCE_PARTITION, "SequenceNumber"
+    src = list(SOURCE_PARTITION)
+    seqs = capture_records(spark, tables_dir).select(*src, F.col("SequenceNumber").alias("s")).distinct()
+    bounds = seqs.groupBy(*src).agg(F.min("s").alias("lo"), F.max("s").alias("hi"))
+    nxt = seqs.select(*src, (F.col("s") - 1).alias("s"))
+    prv = seqs.select(*src, (F.col("s") + 1).alias("s"))
+    # One row per source partition: a small table.
+    starts = seqs.join(nxt, on=[*src, "s"], how="left_anti").join(F.broadcast(bounds), on=src).where(
+        F.col("s") < F.col("hi")
     )
-    tagged = ordered.withColumn("_pid", F.spark_partition_id())
-    schema = T.StructType(
-        [
-            T.StructField("namespace", T.StringType()),
-            T.StructField("eventhub", T.StringType()),
-            T.StructField("partition_id", T.IntegerType()),
-            T.StructField("_pid", T.IntegerType()),
-            T.StructField("kind", T.StringType()),
-            T.StructField("a", T.LongType()),
-            T.StructField("b", T.LongType()),
-        ]
+    ends = seqs.join(prv, on=[*src, "s"], how="left_anti").join(F.broadcast(bounds), on=src).where(
+        F.col("s") > F.col("lo")
     )
-
-    def inner_gaps(batches):
-        prev = None  # (key, last value) carried across Arrow batches of one task
-        firsts = {}
-        pid = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = int(pdf["_pid"].iloc[0])
-            rows = []
-            key = list(zip(pdf["namespace"], pdf["eventhub"], pdf["partition_id"]))
-            seq = pdf["SequenceNumber"].tolist()
-            for k, s in zip(key, seq):
-                if prev is not None and prev[0] == k:
-                    if s - prev[1] > 1:
-                        rows.append((*k, pid, "gap", prev[1], s))
-                else:
-                    if prev is not None:
-                        rows.append((*prev[0], pid, "last", prev[1], prev[1]))
-                    firsts.setdefault(k, s)
-                    rows.append((*k, pid, "first", s, s))
-                prev = (k, s)
-            if rows:
-                yield pd.DataFrame(rows, columns=schema.fieldNames())
-        if prev is not None:
-            yield pd.DataFrame([(*prev[0], pid, "last", prev[1], prev[1])], columns=schema.fieldNames())
-
-    parts = tagged.mapInPandas(inner_gaps, schema).checkpoint(eager=True)
-    inside = parts.where(F.col("kind") == "gap").select(*SOURCE_PARTITION, "a", "b")
-    edges = parts.where(F.col("kind") != "gap")
-    # Boundary rows: two per (task, source partition) -- a small table.
-    w = Window.partitionBy(*SOURCE_PARTITION).orderBy("_pid")
-    firsts = edges.where(F.col("kind") == "first").select(*SOURCE_PARTITION, "_pid", F.col("a").alias("first"))
-    lasts = edges.where(F.col("kind") == "last").select(*SOURCE_PARTITION, "_pid", F.col("a").alias("last"))
-    spans = firsts.join(lasts, on=[*SOURCE_PARTITION, "_pid"])
-    across = spans.withColumn("_prev_last", F.lag("last").over(w)).where(
-        F.col("_prev_last").isNotNull()
-    ).select(*SOURCE_PARTITION, F.col("_prev_last").alias("a"), F.col("first").alias("b"))
-    gaps = inside.unionByName(across).where(F.col("b") - F.col("a") > 1)
-    return gaps.select(
-        *SOURCE_PARTITION,
-        F.col("a").alias("gap_after"),
-        F.col("b").alias("gap_before"),
-        (F.col("b") - F.col("a") - 1).alias("missing"),
+    w = Window.partitionBy(*src).orderBy("s")
+    a = starts.select(*src, F.col("s").alias("gap_after"), F.row_number().over(w).alias("k"))
+    b = ends.select(*src, F.col("s").alias("gap_before"), F.row_number().over(w).alias("k"))
+    return a.join(b, on=[*src, "k"]).select(
+        *src, "gap_after", "gap_before", (F.col("gap_before") - F.col("gap_after") - 1).alias("missing")
     )
 
 
