@@ -7,21 +7,18 @@ much smaller table.
 
 from __future__ import annotations
 
-import heapq
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rewind.functions.routing import java_string_hash, json_text, key_partition
 from rewind.functions.timeparse import capture_time
+from rewind.operators.assignment import greedy_assign
 from rewind.operators.events import CAPTURE_ID, keyed_capture_events, partition_key
 from rewind.operators.replay_plan import plan_replay
 from rewind.plans.keyed import CAPTURE_ORDER, DEFAULT_PARTITIONS
 from rewind.plans.replay import fan_out_to_hubs
 from rewind.plans.tables import capture_records, hub_settings
-from rewind.session import ship_package
 from rewind.plans.duck_sql import body_text as _txt, capture_ts as _cts, java_hash as _jh, java_partition as _jp, json_id_text as _jid, json_object_text as _jobj
 
 
@@ -145,35 +142,11 @@ def routing_balance_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
 def balanced_key_assignment(spark: SparkSession, tables_dir: str, n: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Largest key first to the least loaded of n destinations (ties: lowest number).
 
-    Keys are weighed in parallel and sorted by a range-partitioned sort; the greedy
-    walk itself is sequential by definition and runs over the per-key table (one row
-    per distinct key, not per event) in a single ordered stream.
+    Keys are weighed by a partial aggregate and assigned by the parallel form of the
+    greedy walk in :mod:`rewind.operators.assignment`.
     """
-    ship_package(spark)
     weights = _key_counts(capture_records(spark, tables_dir)).select("key", F.col("n_events").alias("weight"))
-    ordered = weights.where(F.col("weight") > 0).orderBy(F.desc("weight"), F.asc("key")).coalesce(1)
-    schema = T.StructType(
-        [
-            T.StructField("key", T.StringType()),
-            T.StructField("weight", T.LongType()),
-            T.StructField("eh_partition", T.IntegerType()),
-            T.StructField("load_after", T.LongType()),
-        ]
-    )
-
-    def assign(batches):
-        heap = [(0, d) for d in range(n)]
-        for pdf in batches:
-            dest, after = [], []
-            for w in pdf["weight"].tolist():
-                load, d = heapq.heappop(heap)
-                load += int(w)
-                heapq.heappush(heap, (load, d))
-                dest.append(d)
-                after.append(load)
-            yield pd.DataFrame({"key": pdf["key"], "weight": pdf["weight"], "eh_partition": dest, "load_after": after})
-
-    return ordered.mapInPandas(assign, schema)
+    return greedy_assign(weights, n)
 
 
 def pacing_time_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
