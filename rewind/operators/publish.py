@@ -103,7 +103,7 @@ def publish_to_table(
         staged = _stage(spark, messages, extra)
         for k in plan.slices():
             started = dt.datetime.now(dt.timezone.utc)
-            part = spark.read.parquet(staged).where(F.col("slice_idx") == F.lit(k))
+            part = _staged_slice(spark, staged, k)
             _write_sink(part, sink_path, extra)
             times.append((k, started, dt.datetime.now(dt.timezone.utc)))
     else:
@@ -114,6 +114,12 @@ def publish_to_table(
     return _with_times(spark, plan, times)
 
 
+def _staged_slice(spark: SparkSession, staged: str, k: int) -> DataFrame:
+    """One slice of the staged messages (only its folder is read)."""
+    part = spark.read.parquet(staged).where(F.col("slice_idx") == F.lit(k))
+    return part.withColumn("slice_idx", F.col("slice_idx").cast("long"))
+
+
 def _write_sink(messages: DataFrame, sink_path: str, extra_keys=()) -> None:
     """Append messages partitioned by destination; with extra keys (such as a hub id)
     every key value gets its own table folder under the sink."""
@@ -256,7 +262,7 @@ def publish_with(
     staged = _stage(spark, sendable_messages(plan))
     results = []
     for k in plan.slices():
-        part = spark.read.parquet(staged).where(F.col("slice_idx") == F.lit(k))
+        part = _staged_slice(spark, staged, k)
         sent = (
             part.repartitionById(n, F.col("eh_partition"))
             .sortWithinPartitions("eh_partition", "seq")

@@ -89,7 +89,7 @@ def missing_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("partition_count") - 1)).alias("partition"),
     )
     seen = log.select(*GROUP).distinct()
-    return grid.join(seen, on=list(GROUP), how="left_anti")
+    return grid.join(seen, on=list(GROUP), how="left_anti").select("run_id", "hub_id", "slice_start", "partition")
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

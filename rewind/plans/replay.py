@@ -171,7 +171,15 @@ def date_range_replay(
 def publish_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish keyed events to a table sink and read the sink back."""
     res = keyed_replay_of(spark, capture_records(spark, tables_dir))
-    return spark.read.parquet(res.sink_path).select(*SINK_COLUMNS)
+    return read_sink(spark, res.sink_path)
+
+
+def read_sink(spark: SparkSession, sink_path: str) -> DataFrame:
+    """A table sink read back, with the destination directory value as INT."""
+    sink = spark.read.parquet(sink_path)
+    return sink.select(
+        F.col("eh_partition").cast("int"), "seq", F.col("slice_idx").cast("long"), "batch_idx", "body", "original_ts"
+    )
 
 
 def slice_ordered_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
