@@ -149,26 +149,37 @@ def next_fit_reference(sizes: Sequence[int], limit: int) -> list[int]:
 
 
 def _iter_chunks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Yield runs of equal ``keys`` from a sorted stream of pandas batches."""
-    carry = None
+    """Yield runs of equal ``keys`` from a sorted stream of pandas batches.
+
+    Pieces of a run that spans several batches are kept in a list and joined once,
+    so a long run costs one copy, not one per batch.
+    """
+    pending: list[pd.DataFrame] = []
+    last_key = None
     for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
         if pdf.empty:
-            carry = pdf
             continue
         pdf = pdf.reset_index(drop=True)
         change = np.zeros(len(pdf), dtype=bool)
-        change[0] = True
         for k in keys:
             v = pdf[k].to_numpy()
             change[1:] |= v[1:] != v[:-1]
+        first = tuple(pdf[k].iloc[0] for k in keys)
+        change[0] = last_key is None or first != last_key
         starts = np.nonzero(change)[0]
+        last_key = tuple(pdf[k].iloc[-1] for k in keys)
+        if len(starts) == 0:
+            pending.append(pdf)
+            continue
+        if starts[0] > 0:
+            pending.append(pdf.iloc[: starts[0]])
+        if pending:
+            yield pd.concat(pending, ignore_index=True) if len(pending) > 1 else pending[0]
         for a, b in zip(starts[:-1], starts[1:]):
             yield pdf.iloc[a:b]
-        carry = pdf.iloc[starts[-1]:]
-    if carry is not None and len(carry):
-        yield carry
+        pending = [pdf.iloc[starts[-1]:]]
+    if pending:
+        yield pd.concat(pending, ignore_index=True) if len(pending) > 1 else pending[0]
 
 
 def _sizes(pdf: pd.DataFrame) -> tuple[np.ndarray, bool, int]:

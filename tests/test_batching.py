@@ -93,3 +93,22 @@ def test_spark_next_fit_matches_reference(spark):
             assert [r.batch_idx for r in out] == expected
             assert groups[key].n_batches == expected[-1] + 1
             assert not groups[key].failed
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.integers(min_value=0, max_value=3), min_size=1, max_size=40),
+    st.lists(st.integers(min_value=1, max_value=39), max_size=6),
+)
+def test_runs_are_rebuilt_across_batch_edges(keys, cuts):
+    import pandas as pd
+
+    from rewind.operators.batching import _iter_chunks
+
+    keys = sorted(keys)
+    frame = pd.DataFrame({"k": keys, "i": range(len(keys))})
+    bounds = [0] + sorted({c for c in cuts if c < len(keys)}) + [len(keys)]
+    batches = [frame.iloc[a:b] for a, b in zip(bounds, bounds[1:])]
+    runs = list(_iter_chunks(iter(batches), ["k"]))
+    assert [r["k"].iloc[0] for r in runs] == sorted(set(keys))
+    assert [list(r["i"]) for r in runs] == [list(frame.index[frame.k == k]) for k in sorted(set(keys))]
