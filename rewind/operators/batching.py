@@ -31,6 +31,7 @@ from typing import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -202,6 +203,12 @@ class NextFit:
     groups: DataFrame
     events: DataFrame | None
     sorted_events: DataFrame
+    stored: tuple = ()
+
+    def release(self) -> None:
+        """Drop the stored helper tables; anything still needed is recomputed."""
+        for df in self.stored:
+            df.unpersist()
 
 
 def next_fit(
@@ -319,7 +326,8 @@ def next_fit(
         out["group_rows"] = rows
         return out
 
-    states = summ.groupBy(*gk).applyInPandas(fold, state_schema).checkpoint(eager=True)
+    # Derived deterministically from the checkpointed input: storing it is enough.
+    states = summ.groupBy(*gk).applyInPandas(fold, state_schema).persist(StorageLevel.MEMORY_AND_DISK)
 
     groups = states.groupBy(*gk).agg(
         F.first("group_rows").alias("n_rows"),
@@ -327,7 +335,7 @@ def next_fit(
         F.first("group_failed").alias("failed"),
     )
     if not per_event:
-        return NextFit(groups, None, ck)
+        return NextFit(groups, None, ck, (states,))
 
     n_chunks = states.count()
     st = states.select(*gk, _PID, _SUB, "used_in", "batches_before", "rows_before", "group_failed")
@@ -373,4 +381,4 @@ def next_fit(
         *names, _PID, _SUB, _ROW, _SIZE, _LIMIT, "used_in", "batches_before", "rows_before",
         "group_failed",
     ).mapInPandas(label, label_schema)
-    return NextFit(groups, labelled, ck)
+    return NextFit(groups, labelled, ck, (states,))

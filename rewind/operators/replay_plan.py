@@ -32,6 +32,15 @@ class ReplayPlan:
     group_keys: list[str]
     groups: DataFrame
     events: DataFrame | None
+    stored: tuple = ()
+
+    def release(self) -> None:
+        """Drop the stored helper tables of the plan; they are recomputed if used again."""
+        for item in self.stored:
+            if hasattr(item, "release"):
+                item.release()
+            else:
+                item.unpersist()
 
     def slices(self) -> list[int]:
         """Indexes of the non-empty slices, in order (one small value per slice)."""
@@ -133,7 +142,7 @@ def plan_replay(
     ev = None
     if per_event:
         ev = nf.events.withColumnRenamed("_limit", "max_batch_bytes")
-    return ReplayPlan(t0_ms, step_ms, keys, groups, ev)
+    return ReplayPlan(t0_ms, step_ms, keys, groups, ev, (nf, groups))
 
 
 def _GROUP_SCHEMA_DDL(extra_keys, events: DataFrame) -> str:

@@ -107,6 +107,7 @@ def replay(
             empty = spark.createDataFrame([], _outcome_schema(extra_keys, events))
             return ReplayResult(empty, plan, sink_path, False)
         out = publish_to_table(spark, plan, sink_path, slice_barrier=slice_barrier)
+        plan.release()
     failed = out.where(F.col("error_class").isNotNull()).limit(1).count() > 0
     return ReplayResult(out, plan, sink_path, failed)
 
