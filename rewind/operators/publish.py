@@ -101,10 +101,11 @@ def publish_to_table(
     times = []
     if slice_barrier:
         staged = _stage(spark, messages, extra)
+        with_messages = set(plan.slices(successful_only=True))
         for k in plan.slices():
             started = dt.datetime.now(dt.timezone.utc)
-            part = _staged_slice(spark, staged, k)
-            _write_sink(part, sink_path, extra)
+            if k in with_messages:
+                _write_sink(_staged_slice(spark, staged, k), sink_path, extra)
             times.append((k, started, dt.datetime.now(dt.timezone.utc)))
     else:
         started = dt.datetime.now(dt.timezone.utc)
@@ -115,9 +116,9 @@ def publish_to_table(
 
 
 def _staged_slice(spark: SparkSession, staged: str, k: int) -> DataFrame:
-    """One slice of the staged messages (only its folder is read)."""
-    part = spark.read.parquet(staged).where(F.col("slice_idx") == F.lit(k))
-    return part.withColumn("slice_idx", F.col("slice_idx").cast("long"))
+    """One slice of the staged messages: only that slice's folder is listed and read."""
+    part = spark.read.parquet(f"{staged}/slice_idx={int(k)}")
+    return part.withColumn("slice_idx", F.lit(int(k)).cast("long"))
 
 
 def _write_sink(messages: DataFrame, sink_path: str, extra_keys=()) -> None:
@@ -261,7 +262,7 @@ def publish_with(
     n = publisher.partition_count()
     staged = _stage(spark, sendable_messages(plan))
     results = []
-    for k in plan.slices():
+    for k in plan.slices(successful_only=True):
         part = _staged_slice(spark, staged, k)
         sent = (
             part.repartitionById(n, F.col("eh_partition"))

@@ -42,9 +42,13 @@ class ReplayPlan:
             else:
                 item.unpersist()
 
-    def slices(self) -> list[int]:
-        """Indexes of the non-empty slices, in order (one small value per slice)."""
-        return [r["slice_idx"] for r in self.groups.select("slice_idx").distinct().orderBy("slice_idx").collect()]
+    def slices(self, successful_only: bool = False) -> list[int]:
+        """Indexes of the non-empty slices, in order (one small value per slice).
+
+        With ``successful_only``, only slices that hold a group that can be sent.
+        """
+        groups = self.groups.where(F.col("error_class").isNull()) if successful_only else self.groups
+        return [r["slice_idx"] for r in groups.select("slice_idx").distinct().orderBy("slice_idx").collect()]
 
 
 def plan_replay(
