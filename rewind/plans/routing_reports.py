@@ -233,3 +233,20 @@ WITH r AS (SELECT namespace, eventhub, partition_id, SequenceNumber, {_jobj(_txt
 i AS (SELECT namespace, eventhub, partition_id, SequenceNumber, {_jid('js')} AS id_text FROM r)
 SELECT *, CASE WHEN id_text IS NOT NULL THEN {_jp('id_text', 12)} END AS eh_partition FROM i
 """
+
+BALANCED_KEY_ASSIGNMENT_SQL = f"""
+WITH RECURSIVE w AS (
+  SELECT coalesce(SystemProperties['x-opt-partition-key'], '') AS key, count(*) AS weight
+  FROM capture_records WHERE {_cts('EnqueuedTimeUtc')} IS NOT NULL GROUP BY 1),
+o AS (SELECT key, weight, row_number() OVER (ORDER BY weight DESC, key ASC) AS rn FROM w),
+walk(rn, key, weight, dest, load_after, loads) AS (
+  SELECT 0::BIGINT, NULL::VARCHAR, NULL::BIGINT, NULL::INTEGER, NULL::BIGINT, list_transform(range(12), lambda i: 0::BIGINT)
+  UNION ALL
+  SELECT o.rn, o.key, o.weight,
+         CAST(list_position(w.loads, list_min(w.loads)) - 1 AS INTEGER),
+         list_min(w.loads) + o.weight,
+         list_transform(range(12), lambda i: CASE WHEN i = list_position(w.loads, list_min(w.loads)) - 1
+                                                  THEN w.loads[i + 1] + o.weight ELSE w.loads[i + 1] END)
+  FROM walk w JOIN o ON o.rn = w.rn + 1)
+SELECT key, weight, dest AS eh_partition, load_after FROM walk WHERE rn > 0
+"""
