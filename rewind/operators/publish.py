@@ -170,8 +170,15 @@ _OUTCOME_SCHEMA = T.StructType(
 )
 
 
-def _sender(publisher: Publisher, wait_ms: int, pace: bool, busy_wait_s: float = BUSY_RETRY_SECONDS):
+def _sender(
+    publisher: Publisher,
+    wait_ms: int,
+    pace: bool,
+    busy_wait_s: float = BUSY_RETRY_SECONDS,
+    properties: dict | None = None,
+):
     sleep = time.sleep
+    extra_properties = dict(properties or {})
 
     def send_partition(batches):
         publisher.open()
@@ -233,9 +240,8 @@ def _sender(publisher: Publisher, wait_ms: int, pace: bool, busy_wait_s: float =
                     if state["bid"] is not None and row.batch_idx != state["bid"]:
                         flush_batch(state, last=False)
                     state["bid"] = row.batch_idx
-                    state["batch"].append(
-                        {"body": bytes(row.body), "properties": {"original_ts": str(row.original_ts)}}
-                    )
+                    props = {**extra_properties, "original_ts": str(row.original_ts)}
+                    state["batch"].append({"body": bytes(row.body), "properties": props})
                 if out:
                     yield pd.DataFrame(out, columns=_OUTCOME_SCHEMA.fieldNames())
             if state is not None:
@@ -253,9 +259,12 @@ def publish_with(
     wait_ms: int = 260,
     pace: bool = True,
     busy_wait_s: float = BUSY_RETRY_SECONDS,
+    properties: dict | None = None,
 ) -> DataFrame:
     """Send the plan through ``publisher``, slice by slice; returns outcome rows.
 
+    Every message carries ``properties`` plus ``original_ts`` (which wins a clash).
+
     Groups the plan already marks as failed are reported without sending.
     """
     ship_package(spark)
@@ -267,7 +276,7 @@ def publish_with(
         sent = (
             part.repartitionById(n, F.col("eh_partition"))
             .sortWithinPartitions("eh_partition", "seq")
-            .mapInPandas(_sender(publisher, wait_ms, pace, busy_wait_s), _OUTCOME_SCHEMA)
+            .mapInPandas(_sender(publisher, wait_ms, pace, busy_wait_s, properties), _OUTCOME_SCHEMA)
         )
         results.extend(sent.collect())  # one row per destination of the slice: the barrier
     sent_df = spark.createDataFrame(results, _OUTCOME_SCHEMA)

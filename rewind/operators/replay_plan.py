@@ -63,6 +63,7 @@ def plan_replay(
     carry: Sequence[str] = (),
     per_event: bool = False,
     chunk_rows: int | None = None,
+    partitions: int | None = None,
 ) -> ReplayPlan:
     """Plan a replay of ``events`` (``ts`` non-null, ``body``, ``eh_partition``).
 
@@ -70,6 +71,9 @@ def plan_replay(
     earliest event. With ``start`` and ``end`` (UTC dates) events outside
     ``[start, start + n*step)`` are dropped. ``order`` lists the columns that order a
     group after ``ts``; ``limit`` is an int or a column name (per-group limit).
+    With ``partitions`` (N), an event whose destination is null or outside 0..N-1 is
+    an error raised before anything is planned or sent; the check shares the pass
+    that finds the earliest event.
     """
     step_ms = slicing.step_millis(step)
     events = events.where(F.col("ts").isNotNull())
@@ -77,8 +81,13 @@ def plan_replay(
         lo, hi, _n = slicing.date_range(start, end, step_ms)
         events = slicing.within(events, lo, hi)
         t0_ms = lo
-    elif t0_ms is None:
-        t0_ms = slicing.anchor_millis(events)
+    facts = _scan_facts(events, t0_ms is None, partitions)
+    if t0_ms is None:
+        t0_ms = facts.get("t0")
+    if facts.get("bad"):
+        raise ValueError(
+            f"{facts['bad']} event(s) have a destination that is null or outside 0..{partitions - 1}"
+        )
     # Slice first: the sorted plan then lists whole slices in order, ready to publish.
     keys = ["slice_idx", *extra_keys, "eh_partition"]
     if t0_ms is None:
@@ -149,6 +158,24 @@ def plan_replay(
     return ReplayPlan(t0_ms, step_ms, keys, groups, ev, (nf, groups))
 
 
+def _scan_facts(events: DataFrame, need_t0: bool, partitions: int | None) -> dict:
+    """Earliest event (ms) and count of events without a valid destination, in one pass."""
+    aggs = []
+    if need_t0:
+        aggs.append(F.min(F.unix_millis("ts")).alias("t0"))
+    if partitions is not None:
+        p = F.col("eh_partition")
+        invalid = p.isNull() | (p < 0) | (p >= F.lit(int(partitions)))
+        aggs.append(F.sum(F.when(invalid, 1).otherwise(0)).alias("bad"))
+    if not aggs:
+        return {}
+    row = events.agg(*aggs).first()
+    facts = row.asDict() if row is not None else {}
+    if facts.get("t0") is not None:
+        facts["t0"] = int(facts["t0"])
+    return facts
+
+
 def _GROUP_SCHEMA_DDL(extra_keys, events: DataFrame) -> str:
     extra = ", ".join(f"`{k}` {events.schema[k].dataType.simpleString()}" for k in extra_keys)
     base = (

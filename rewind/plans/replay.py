@@ -83,11 +83,13 @@ def replay(
     cache: bool = True,
     slice_barrier: bool = True,
     extra_keys: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> ReplayResult:
     """Replay ``events`` (``ts``, ``body``, ``eh_partition`` + order columns) to a table sink.
 
     The event set is stored for the passes (bounds, planning, publishing) unless
-    ``cache`` is false, and released when the replay ends.
+    ``cache`` is false, and released when the replay ends. With ``partitions`` (N),
+    destinations outside 0..N-1 stop the replay before anything is sent.
     """
     sink_path = sink_path or staging_path(spark, "replay-sink")
     with stored_events(events, cache) as ev:
@@ -102,6 +104,7 @@ def replay(
             extra_keys=extra_keys,
             carry=[c for c in order if c != "ts"] + ["body"],
             per_event=True,
+            partitions=partitions,
         )
         if plan.events is None:
             empty = spark.createDataFrame([], _outcome_schema(extra_keys, events))
@@ -299,7 +302,7 @@ def query_replay_of(
     register_inputs(spark, inputs)
     register_functions(spark, n)
     events = conform_events(spark.sql(query), tuple(keep))
-    return replay(spark, events, order=order, **kw)
+    return replay(spark, events, order=order, partitions=n, **kw)
 
 
 MESSAGES_BY_ID_QUERY = """

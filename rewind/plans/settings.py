@@ -133,7 +133,7 @@ def run_from_settings(spark: SparkSession) -> ReplayResult:
     register_inputs(spark, s.inputs)
     order = s.order or ("body",)
     events = conform_events(spark.sql(s.query), keep=tuple(c for c in order if c != "body"))
-    return replay(spark, events, order=("ts", *order), **kw)
+    return replay(spark, events, order=("ts", *order), partitions=n, **kw)
 
 
 def replay_from_settings(spark: SparkSession) -> DataFrame:

@@ -62,7 +62,8 @@ class RecordingPublisher:
             self._busy_done = True
             raise ServerBusyError("server busy")
         with open(os.path.join(self.folder, f"p{partition}.jsonl"), "a") as fh:
-            fh.write(json.dumps({"t": time.time(), "n": len(messages), "key": key}) + "\n")
+            fh.write(json.dumps({"t": time.time(), "n": len(messages), "key": key,
+                                 "props": messages[0]["properties"]}) + "\n")
 
     def close(self):
         pass
@@ -72,7 +73,8 @@ def test_publisher_paces_and_retries(spark, scratch_dir):
     ev = _events(spark).where(F.col("body").isNotNull() & (F.octet_length("body") <= 64))
     plan = plan_replay(ev, limit=16, order=("ts", "seq"), carry=["seq", "body"], per_event=True)
     pub = RecordingPublisher(scratch_dir, 3, busy_partition=1)
-    out = publish_with(spark, plan, pub, wait_ms=50, busy_wait_s=0.2).collect()
+    out = publish_with(spark, plan, pub, wait_ms=50, busy_wait_s=0.2,
+                       properties={"source": "replay", "original_ts": "x"}).collect()
     assert all(r.error_class is None for r in out)
     expected = {(r.slice_idx, r.eh_partition): r.n_batches for r in plan.groups.collect()}
     assert {(r.slice_idx, r.eh_partition): r.n_batches for r in out} == expected
@@ -80,3 +82,14 @@ def test_publisher_paces_and_retries(spark, scratch_dir):
         lines = [json.loads(x) for x in open(os.path.join(scratch_dir, f"p{p}.jsonl"))]
         assert sum(x["n"] for x in lines) == ev.where(F.col("eh_partition") == p).count()
         assert all(x["key"] == str(p) for x in lines)
+        assert all(x["props"]["source"] == "replay" and x["props"]["original_ts"] != "x" for x in lines)
+
+
+def test_destination_out_of_range_stops_before_sending(spark, scratch_dir):
+    import pytest
+
+    sink = os.path.join(scratch_dir, "sink")
+    bad = _events(spark).withColumn("eh_partition", F.when(F.col("seq") == 5, 7).otherwise(F.col("eh_partition")))
+    with pytest.raises(ValueError, match="outside 0..2"):
+        replay(spark, bad, sink_path=sink, max_batch_bytes=64, order=("ts", "seq"), partitions=3)
+    assert not os.path.exists(sink)
