@@ -27,6 +27,7 @@ from rewind.operators.events import (
 from rewind.operators.publish import SINK_COLUMNS, publish_to_table, sendable_messages
 from rewind.operators.replay_plan import DEFAULT_MAX_BATCH_BYTES, ReplayPlan, plan_replay
 from rewind.operators.slicing import DAY_MS, HOUR_MS
+from rewind.plans.archive import require_sendable, validation_reason
 from rewind.plans.keyed import CAPTURE_ORDER, DEFAULT_PARTITIONS
 from rewind.plans.tables import capture_records, hub_settings, read_table
 from rewind.session import staging_path
@@ -144,6 +145,32 @@ def keyed_capture_replay(spark: SparkSession, tables_dir: str, sink_path: str |
     return _report(keyed_replay_of(spark, capture_records(spark, tables_dir), sink_path=sink_path))
 
 
+def validated_replay_of(
+    spark: SparkSession,
+    records: DataFrame,
+    quarantine_path: str | None = None,
+    n: int = DEFAULT_PARTITIONS,
+    **kw,
+) -> ReplayResult:
+    """Keyed replay of records that pass validation.
+
+    With ``quarantine_path``, records that cannot be sent (no or bad time, no body,
+    a body over the batch limit) are written there with their reason and the rest is
+    replayed. Without it, any such record stops the run before anything is sent.
+    """
+    limit = int(kw.get("max_batch_bytes", DEFAULT_MAX_BATCH_BYTES))
+    checked = records.withColumn("_reason", validation_reason(limit))
+    if quarantine_path is None:
+        require_sendable(records, quarantine=False, limit=limit)
+    else:
+        checked = checked.checkpoint(eager=True)
+        checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").select(
+            *CAPTURE_ID, "capture_file", "reason", "EnqueuedTimeUtc"
+        ).write.mode("append").parquet(quarantine_path)
+    good = checked.where(F.col("_reason").isNull()).drop("_reason")
+    return keyed_replay_of(spark, good, n=n, **kw)
+
+
 def capture_replay_of(
     spark: SparkSession, records: DataFrame, n: int = DEFAULT_PARTITIONS, seed: int | None = None, **kw
 ) -> ReplayResult:

@@ -93,3 +93,21 @@ def test_destination_out_of_range_stops_before_sending(spark, scratch_dir):
     with pytest.raises(ValueError, match="outside 0..2"):
         replay(spark, bad, sink_path=sink, max_batch_bytes=64, order=("ts", "seq"), partitions=3)
     assert not os.path.exists(sink)
+
+
+def test_validation_gates_the_replay(spark, scratch_dir):
+    import pytest
+
+    from rewind.plans.archive import UnsendableRecords
+    from rewind.plans.replay import validated_replay_of
+    from tests.conftest import data_dir
+
+    records = spark.read.parquet(f"{data_dir('sf0.01')}/capture_records.parquet")
+    with pytest.raises(UnsendableRecords):
+        validated_replay_of(spark, records, sink_path=os.path.join(scratch_dir, "refused"))
+    assert not os.path.exists(os.path.join(scratch_dir, "refused"))
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    res = validated_replay_of(spark, records, quarantine_path=quarantine, sink_path=os.path.join(scratch_dir, "sink"))
+    bad = spark.read.parquet(quarantine)
+    assert bad.count() > 0 and not res.failed
+    assert res.outcomes.agg(F.sum("n_events")).first()[0] == records.count() - bad.count()
