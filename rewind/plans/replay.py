@@ -24,7 +24,7 @@ from rewind.operators.events import (
     keyed_capture_events,
     stored_events,
 )
-from rewind.operators.publish import SINK_COLUMNS, publish_to_table, sendable_messages
+from rewind.operators.publish import publish_to_table, sendable_messages
 from rewind.operators.replay_plan import DEFAULT_MAX_BATCH_BYTES, ReplayPlan, plan_replay
 from rewind.operators.slicing import DAY_MS, HOUR_MS
 from rewind.plans.archive import require_sendable, validation_reason
