@@ -9,7 +9,7 @@ from __future__ import annotations
 import contextlib
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ class EventSchemaError(ValueError):
     """A query result cannot be bound to the event schema."""
 
 
-def partition_key(records: DataFrame | None = None):
+def partition_key() -> Column:
     """The sender's partition key of a capture record (null when absent)."""
     return F.col("SystemProperties").getItem(PARTITION_KEY)
 

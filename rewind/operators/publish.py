@@ -145,11 +145,6 @@ def _with_times(spark: SparkSession, plan: ReplayPlan, times) -> DataFrame:
     return spark.createDataFrame(rows, out.schema)
 
 
-def any_failed(outcome: DataFrame) -> bool:
-    """Whether an outcome table (already computed) reports a failed group."""
-    return outcome.where(F.col("error_class").isNotNull()).limit(1).count() > 0
-
-
 # ---------------------------------------------------------------------------
 # Pluggable sender
 # ---------------------------------------------------------------------------
@@ -183,7 +178,7 @@ def _sender(
     def send_partition(batches):
         publisher.open()
         try:
-            state = None  # (slice, dest, stats dict, current batch list, batch id)
+            state = None  # the open group: its counters, the batch being filled, any error
 
             def flush_batch(st, last: bool):
                 if not st["batch"] or st["error"]:
