@@ -111,3 +111,15 @@ def test_validation_gates_the_replay(spark, scratch_dir):
     bad = spark.read.parquet(quarantine)
     assert bad.count() > 0 and not res.failed
     assert res.outcomes.agg(F.sum("n_events")).first()[0] == records.count() - bad.count()
+
+
+def test_empty_event_set_gives_an_empty_report(spark, scratch_dir):
+    from rewind.operators import slicing
+
+    none = _events(spark).where(F.lit(False))
+    res = replay(spark, none, sink_path=os.path.join(scratch_dir, "sink"), order=("ts", "seq"))
+    assert res.outcomes.count() == 0 and not res.failed
+    # Made-up rows whose times are all missing.
+    untimed = spark.createDataFrame([(None,), (None,)], "ts timestamp")
+    row = slicing.time_bounds(untimed).first()
+    assert row.ts_min is None and row.ts_max is None and row.n_events == 0
