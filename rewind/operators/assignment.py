@@ -70,7 +70,7 @@ def block_outcome(loads: np.ndarray, w: int, m: int) -> np.ndarray:
     return loads + (below + extra) * w
 
 
-def greedy_reference(weights: list[tuple[str, int]], n: int) -> dict[str, tuple[int, int]]:
+def greedy_sequential(weights: list[tuple[str, int]], n: int) -> dict[str, tuple[int, int]]:
     """The plain sequential walk (key -> (destination, load after))."""
     import heapq
 

@@ -131,7 +131,7 @@ def label_chunk(sizes: np.ndarray, limit: int, used_in: int, batches_before: int
     return out
 
 
-def next_fit_reference(sizes: Sequence[int], limit: int) -> list[int]:
+def next_fit_sequential(sizes: Sequence[int], limit: int) -> list[int]:
     """Plain sequential next-fit, the definition the parallel plan must reproduce."""
     out, used, b = [], None, -1
     for s in sizes:

@@ -499,7 +499,7 @@ def tenant_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return
+# DuckDB SQL stating what the jobs above return
 # ---------------------------------------------------------------------------
 
 

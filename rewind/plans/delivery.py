@@ -231,7 +231,7 @@ def publish_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the reports above return
+# DuckDB SQL stating what the reports above return
 # ---------------------------------------------------------------------------
 
 _LOG = "(SELECT DISTINCT ON (log_id) * FROM delivery_log)"

@@ -1,6 +1,6 @@
-"""DuckDB expressions shared by the reference SQL that states what the jobs return.
+"""DuckDB expressions shared by the DuckDB SQL that states what the jobs return.
 
-The reference SQL runs in DuckDB over the same tables (views named after them) and
+That SQL runs in DuckDB over the same tables (views named after them) and
 is used by the tests to check the Spark jobs; it is never on the jobs' own path.
 """
 

@@ -201,7 +201,7 @@ def catalog_source(spark: SparkSession, tables_dir: str, table_name: str = "devi
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return
+# DuckDB SQL stating what the jobs above return
 # ---------------------------------------------------------------------------
 
 

@@ -147,7 +147,7 @@ def colocate_partitions(spark: SparkSession, tables_dir: str, n: int = DEFAULT_P
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the plans above return
+# DuckDB SQL stating what the plans above return
 # ---------------------------------------------------------------------------
 
 

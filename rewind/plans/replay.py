@@ -447,7 +447,7 @@ def append_to_log(outcomes: DataFrame, run_id: int, hub_id: int, step_ms: int, l
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the outcome rows of the replays above
+# DuckDB SQL stating the outcome rows of the replays above
 # ---------------------------------------------------------------------------
 
 

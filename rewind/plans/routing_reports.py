@@ -176,7 +176,7 @@ def pacing_time_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the reports above return
+# DuckDB SQL stating what the reports above return
 # ---------------------------------------------------------------------------
 
 

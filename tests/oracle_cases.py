@@ -1,4 +1,4 @@
-"""Pairs of (job, reference SQL) compared by the oracle tests."""
+"""Pairs of (job, expected-result SQL) compared by the oracle tests."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rewind.operators.assignment import block_outcome, greedy_assign, greedy_reference, pair_at
+from rewind.operators.assignment import block_outcome, greedy_assign, greedy_sequential, pair_at
 
 
 @settings(max_examples=200, deadline=None)
@@ -37,4 +37,4 @@ def test_spark_assignment_matches_walk(spark):
         got = {r.key: (r.eh_partition, r.load_after) for r in greedy_assign(df, 12).collect()}
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert got == greedy_reference(weights, 12)
+    assert got == greedy_sequential(weights, 12)

@@ -13,7 +13,7 @@ from rewind.operators.batching import (
     first_break,
     label_chunk,
     next_fit,
-    next_fit_reference,
+    next_fit_sequential,
     summarize_chunk,
 )
 
@@ -22,8 +22,8 @@ from rewind.operators.batching import (
     "sizes, expected",
     [([5, 5, 1], [0, 0, 1]), ([6, 6, 6], [0, 1, 2]), ([6, 6, 4], [0, 1, 1]), ([0, 0, 10, 0], [0, 0, 0, 0])],
 )
-def test_reference_cases(sizes, expected):
-    assert next_fit_reference(sizes, 10) == expected
+def test_sequential_cases(sizes, expected):
+    assert next_fit_sequential(sizes, 10) == expected
 
 
 def _chunked(sizes, limit, cuts):
@@ -50,13 +50,13 @@ def _chunked(sizes, limit, cuts):
     st.lists(st.integers(min_value=1, max_value=59), max_size=8),
 )
 def test_chunked_equals_sequential(sizes, cuts):
-    expected = next_fit_reference(sizes, 10)
+    expected = next_fit_sequential(sizes, 10)
     got, nb = _chunked(sizes, 10, [c for c in cuts if c < len(sizes)])
     assert got == expected
     assert nb == expected[-1] + 1
 
 
-def test_spark_next_fit_matches_reference(spark):
+def test_spark_next_fit_matches_sequential_walk(spark):
     rng = random.Random(7)
     rows = []
     for g in range(5):
@@ -89,7 +89,7 @@ def test_spark_next_fit_matches_reference(spark):
             assert groups[key].failed and groups[key].n_batches is None
             assert all(r.batch_idx is None and r.group_failed for r in out)
         else:
-            expected = next_fit_reference(sizes, 64)
+            expected = next_fit_sequential(sizes, 64)
             assert [r.batch_idx for r in out] == expected
             assert groups[key].n_batches == expected[-1] + 1
             assert not groups[key].failed

@@ -11,7 +11,7 @@ from rewind.operators.events import EventSchemaError, conform_events
 
 
 def test_conform_binds_by_name_and_casts(spark):
-    # Made-up rows in the shape of the reference's query test: text times, text bodies.
+    # Made-up rows: text times out of order and text bodies.
     df = spark.createDataFrame(
         [(1, "blablabla", "2018-01-26T01:04:03.000Z"), (2, "blablabla", "2018-01-26T01:01:03.000Z")],
         "eh_partition int, body string, ts string",

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL states, at sf0.01."""
+"""Every job with expected-result SQL returns exactly what the SQL states, at sf0.01."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from tests.oracle_cases import CASES
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name):
+def test_matches_expected_sql(spark, name):
     job, sql = CASES[name]
     tables = data_dir("sf0.01")
     df = job(spark, tables)
