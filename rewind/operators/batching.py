@@ -18,8 +18,10 @@ exact result in three passes:
    chunk. For every candidate ``j1`` the chunk computes the number of batches it
    opens and the fill it leaves; the result is a small step function of ``u``.
 3. Per group, a fold over its chunk summaries (tiny, one row per chunk) gives each
-   chunk's true incoming fill and batch offset. A last pass re-walks each chunk with
-   its known state to label every event, when per-event batches are wanted.
+   chunk's true incoming fill and batch offset. A last pass re-walks each chunk from
+   its known state to label every event, when per-event batches are wanted; it
+   streams through Arrow batches, so carried columns such as bodies are never held
+   beyond one batch.
 
 A group with a null size or a size above the limit fails: it gets no batches.
 """
@@ -183,6 +185,21 @@ def _iter_chunks(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[p
         yield pd.concat(pending, ignore_index=True) if len(pending) > 1 else pending[0]
 
 
+def _runs(pdf: pd.DataFrame, keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Runs of equal ``keys`` inside one sorted pandas batch."""
+    if pdf.empty:
+        return
+    pdf = pdf.reset_index(drop=True)
+    change = np.zeros(len(pdf), dtype=bool)
+    change[0] = True
+    for k in keys:
+        v = pdf[k].to_numpy()
+        change[1:] |= v[1:] != v[:-1]
+    starts = list(np.nonzero(change)[0]) + [len(pdf)]
+    for a, b in zip(starts[:-1], starts[1:]):
+        yield pdf.iloc[a:b]
+
+
 def _sizes(pdf: pd.DataFrame) -> tuple[np.ndarray, bool, int]:
     limit = int(pdf[_LIMIT].iloc[0])
     sz = pdf[_SIZE]
@@ -361,21 +378,34 @@ def next_fit(
     names = [f.name for f in out_fields]
 
     def label(batches):
-        for ch in _iter_chunks(batches, chunk_keys):
-            sizes, _bad, limit_v = _sizes(ch)
-            head = ch.iloc[0]
-            failed = bool(head["group_failed"])
-            out = ch[names].copy()
-            out["size"] = ch[_SIZE]
-            out["pos"] = int(head["rows_before"]) + np.arange(len(ch), dtype=np.int64)
-            if failed:
-                out["batch_idx"] = None
-            else:
-                out["batch_idx"] = label_chunk(
-                    sizes, limit_v, int(head["used_in"]), int(head["batches_before"])
-                )
-            out["group_failed"] = failed
-            yield out
+        # Streams piece by piece (a run of one chunk inside one Arrow batch), carrying the
+        # open batch across pieces, so bodies are never gathered beyond one Arrow batch.
+        current, used, nb, pos, failed = None, None, 0, 0, False
+        for pdf in batches:
+            for piece in _runs(pdf, chunk_keys):
+                head = piece.iloc[0]
+                key = tuple(head[k] for k in chunk_keys)
+                if key != current:
+                    current = key
+                    failed = bool(head["group_failed"])
+                    used = None if int(head["used_in"]) < 0 else int(head["used_in"])
+                    nb, pos = int(head["batches_before"]), int(head["rows_before"])
+                sizes, _bad, limit_v = _sizes(piece)
+                out = piece[names].copy()
+                out["size"] = piece[_SIZE]
+                out["pos"] = pos + np.arange(len(piece), dtype=np.int64)
+                pos += len(piece)
+                if failed:
+                    out["batch_idx"] = None
+                else:
+                    labels = label_chunk(sizes, limit_v, -1 if used is None else used, nb)
+                    last = int(labels[-1])
+                    in_last = int(sizes[labels == last].sum())
+                    used = used + in_last if (used is not None and last == nb - 1) else in_last
+                    nb = last + 1
+                    out["batch_idx"] = labels
+                out["group_failed"] = failed
+                yield out
 
     labelled = joined.select(
         *names, _PID, _SUB, _ROW, _SIZE, _LIMIT, "used_in", "batches_before", "rows_before",
