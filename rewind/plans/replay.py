@@ -31,7 +31,7 @@ from rewind.plans.archive import require_sendable, validation_reason
 from rewind.plans.keyed import CAPTURE_ORDER, DEFAULT_PARTITIONS
 from rewind.plans.tables import capture_records, hub_settings, read_table
 from rewind.session import staging_path
-from rewind.sources.inputs import Input, capture_day, register_inputs
+from rewind.sources.inputs import Input, capture_day, filed_between, register_inputs
 from rewind.plans.duck_sql import (
     ALL_HUBS as _ALL,
     ERROR_COLUMNS as _ERR,
@@ -189,6 +189,28 @@ def capture_day_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(capture_day_replay_of(spark, capture_records(spark, tables_dir)))
 
 
+def date_range_replay_of(
+    spark: SparkSession,
+    records: DataFrame,
+    start,
+    end,
+    step,
+    filed_late_by_ms: int | None = None,
+    **kw,
+) -> ReplayResult:
+    """Keyed replay of events in a date range, anchored on the start date.
+
+    With ``filed_late_by_ms`` (how late a record can be filed in the archive), only
+    the capture directories that can hold the range are read.
+    """
+    if filed_late_by_ms is not None:
+        from rewind.operators.slicing import date_range
+
+        lo, hi, _n = date_range(start, end, step)
+        records = filed_between(records, lo, hi, filed_late_by_ms)
+    return keyed_replay_of(spark, records, start=start, end=end, step=step, **kw)
+
+
 def date_range_replay(
     spark: SparkSession, tables_dir: str, start="2026-03-03", end="2026-03-05", step_hours: int = 6
 ) -> DataFrame:

@@ -105,3 +105,19 @@ def capture_day(records: DataFrame, year, month, day) -> DataFrame:
     return records.where(
         (F.col("year") == int(year)) & (F.col("month") == int(month)) & (F.col("day") == int(day))
     )
+
+
+def filed_between(records: DataFrame, lo_ms: int, hi_ms: int, filed_late_by_ms: int, filed_early_by_ms: int = 0) -> DataFrame:
+    """Records whose capture directory can hold events enqueued in ``[lo, hi)``.
+
+    A record is filed in the 5-minute directory of its enqueue time or, when late, in
+    a later one at most ``filed_late_by_ms`` after it. The test is on directory
+    values only, so Spark prunes every other directory of the archive unread. Use it
+    only with a lateness bound the archive guarantees; rows are not re-checked here.
+    """
+    from rewind.functions.timeparse import utc_timestamp
+
+    dir_ms = F.unix_millis(utc_timestamp("year", "month", "day", "hour", "minute"))
+    first = lo_ms - 300_000 - int(filed_early_by_ms)
+    last = hi_ms + int(filed_late_by_ms)
+    return records.where((dir_ms > F.lit(first)) & (dir_ms < F.lit(last)))
