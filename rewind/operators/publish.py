@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from dataclasses import dataclass
 from typing import Protocol
 
 import pandas as pd
@@ -77,7 +78,15 @@ def sendable_messages(plan: ReplayPlan) -> DataFrame:
     )
 
 
-def _stage(spark: SparkSession, messages: DataFrame, extra_keys=()) -> str:
+@dataclass(frozen=True)
+class Staged:
+    """Messages written once, partitioned by slice, and the schema of one slice."""
+
+    path: str
+    schema: T.StructType
+
+
+def _stage(spark: SparkSession, messages: DataFrame, extra_keys=()) -> Staged:
     """Write the messages once, partitioned by slice.
 
     The plan's events are already range-partitioned and sorted by (slice, group,
@@ -85,7 +94,8 @@ def _stage(spark: SparkSession, messages: DataFrame, extra_keys=()) -> str:
     """
     path = staging_path(spark, "replay-stage")
     messages.write.mode("errorifexists").partitionBy("slice_idx").parquet(path)
-    return path
+    schema = T.StructType([f for f in messages.schema.fields if f.name != "slice_idx"])
+    return Staged(path, schema)
 
 
 def publish_to_table(
@@ -115,9 +125,10 @@ def publish_to_table(
     return _with_times(spark, plan, times)
 
 
-def _staged_slice(spark: SparkSession, staged: str, k: int) -> DataFrame:
-    """One slice of the staged messages: only that slice's folder is listed and read."""
-    part = spark.read.parquet(f"{staged}/slice_idx={int(k)}")
+def _staged_slice(spark: SparkSession, staged: Staged, k: int) -> DataFrame:
+    """One slice of the staged messages: only that slice's folder is listed and read,
+    with the known schema (no footers are read to infer it)."""
+    part = spark.read.schema(staged.schema).parquet(f"{staged.path}/slice_idx={int(k)}")
     return part.withColumn("slice_idx", F.lit(int(k)).cast("long"))
 
 
