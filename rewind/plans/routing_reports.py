@@ -19,6 +19,7 @@ from rewind.operators.replay_plan import plan_replay
 from rewind.plans.keyed import CAPTURE_ORDER, DEFAULT_PARTITIONS
 from rewind.plans.replay import fan_out_to_hubs
 from rewind.plans.tables import capture_records, hub_settings
+from rewind.plans.duck_sql import ALL_HUBS as _ALL, keyed_walk as _walk
 from rewind.plans.duck_sql import body_text as _txt, capture_ts as _cts, java_hash as _jh, java_partition as _jp, json_id_text as _jid, json_object_text as _jobj
 
 
@@ -149,23 +150,33 @@ def balanced_key_assignment(spark: SparkSession, tables_dir: str, n: int = DEFAU
     return greedy_assign(weights, n)
 
 
-def pacing_time_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hub, a lower bound of replay time from pauses: slowest destination per slice."""
+def _hub_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed replay groups planned once for every target hub, with the hub's settings."""
     hubs = hub_settings(spark, tables_dir)
     base = keyed_capture_events(capture_records(spark, tables_dir), 1).drop("eh_partition")
-    events = fan_out_to_hubs(base, hubs)
     plan = plan_replay(
-        events, limit="max_batch_bytes", order=CAPTURE_ORDER, extra_keys=["hub_id"], carry=list(CAPTURE_ID)
+        fan_out_to_hubs(base, hubs), limit="max_batch_bytes", order=CAPTURE_ORDER, extra_keys=["hub_id"],
+        carry=list(CAPTURE_ID),
+    )
+    settings = spark.createDataFrame(
+        [(int(h["hub_id"]), int(h["wait_ms"]), int(h["throughput_units"])) for h in hubs],
+        "hub_id bigint, wait_ms int, throughput_units int",
     )
-    waits = spark.createDataFrame([(int(h["hub_id"]), int(h["wait_ms"])) for h in hubs], "hub_id bigint, wait_ms int")
     ok = F.col("error_class").isNull()
-    groups = plan.groups.join(F.broadcast(waits), on="hub_id").select(
+    # The hub registry is a handful of rows.
+    return plan.groups.join(F.broadcast(settings), on="hub_id").select(
         "hub_id",
         "slice_idx",
+        "throughput_units",
         F.when(ok, F.col("n_batches")).otherwise(0).alias("nb"),
+        F.when(ok, F.col("size_bytes")).otherwise(0).alias("bytes"),
         F.when(ok, (F.col("n_batches") - 1) * F.col("wait_ms")).otherwise(0).alias("pause"),
     )
-    per_slice = groups.groupBy("hub_id", "slice_idx").agg(
+
+
+def pacing_time_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hub, a lower bound of replay time from pauses: slowest destination per slice."""
+    per_slice = _hub_groups(spark, tables_dir).groupBy("hub_id", "slice_idx").agg(
         F.sum("nb").alias("nb"), F.max("pause").alias("pause")
     )
     return per_slice.groupBy("hub_id").agg(
@@ -175,6 +186,33 @@ def pacing_time_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def replay_time_floor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hub, a lower bound of a keyed replay's wall time from pauses and the ingress quota.
+
+    Slices run one after another. A slice lasts at least its slowest destination's
+    pauses, and at least its sent bytes at the hub's quota (1 MB/s per throughput
+    unit, shared by all its partitions); the floor is the larger of the two, summed
+    over slices. Failed groups send nothing.
+    """
+    per_slice = _hub_groups(spark, tables_dir).groupBy("hub_id", "slice_idx").agg(
+        F.sum("bytes").alias("bytes"),
+        F.max("pause").alias("pause"),
+        F.first("throughput_units").alias("tu"),
+    )
+    quota_ms = F.col("bytes") / (F.col("tu") * F.lit(1e6)) * F.lit(1000.0)
+    floors = per_slice.select(
+        "hub_id", "bytes", "pause", quota_ms.alias("quota_ms"),
+        F.greatest(quota_ms, F.col("pause").cast("double")).alias("floor_ms"),
+    )
+    return floors.groupBy("hub_id").agg(
+        F.count(F.lit(1)).alias("n_slices"),
+        F.sum("bytes").cast("long").alias("size_bytes"),
+        F.sum("quota_ms").alias("quota_ms"),
+        F.sum("pause").cast("long").alias("pause_ms"),
+        F.sum("floor_ms").alias("floor_ms"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what the reports above return
 # ---------------------------------------------------------------------------
@@ -250,3 +288,16 @@ walk(rn, key, weight, dest, load_after, loads) AS (
   FROM walk w JOIN o ON o.rn = w.rn + 1)
 SELECT key, weight, dest AS eh_partition, load_after FROM walk WHERE rn > 0
 """
+
+REPLAY_TIME_FLOOR_SQL = f"""
+WITH RECURSIVE {_walk(_ALL)},
+gs AS (SELECT g.hub_id, g.slice_idx, t.throughput_units AS tu,
+              CASE WHEN g.failed THEN 0 ELSE g.size_bytes END AS bytes,
+              CASE WHEN g.failed THEN 0 ELSE (g.n_batches - 1) * t.wait_ms END AS pause
+       FROM grp g JOIN target_hubs t USING (hub_id)),
+ps AS (SELECT hub_id, slice_idx, sum(bytes) AS bytes, max(pause) AS pause,
+              sum(bytes) / (any_value(tu) * 1e6) * 1000.0 AS quota_ms FROM gs GROUP BY ALL)
+SELECT hub_id, count(*) AS n_slices, CAST(sum(bytes) AS BIGINT) AS size_bytes, sum(quota_ms) AS quota_ms,
+       CAST(sum(pause) AS BIGINT) AS pause_ms, sum(greatest(quota_ms, pause)) AS floor_ms
+FROM ps GROUP BY hub_id
+"""

@@ -49,6 +49,7 @@ CASES = {
     "query_replay": (replay.query_replay, replay.QUERY_REPLAY_SQL),
     "joined_query_replay": (replay.joined_query_replay, replay.JOINED_QUERY_REPLAY_SQL),
     "balanced_key_assignment": (routing_reports.balanced_key_assignment, routing_reports.BALANCED_KEY_ASSIGNMENT_SQL),
+    "replay_time_floor": (routing_reports.replay_time_floor, routing_reports.REPLAY_TIME_FLOOR_SQL),
     "resume_replay": (replay.resume_replay, replay.RESUME_REPLAY_SQL),
     "delivery_reconciliation": (replay.delivery_reconciliation, replay.DELIVERY_RECONCILIATION_SQL),
     "colocate_partitions": (keyed.colocate_partitions, keyed.COLOCATE_PARTITIONS_SQL),
