@@ -6,10 +6,14 @@ Nothing here creates a session: every job receives the caller's SparkSession.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
+import rewind
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -31,8 +35,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
             )
-        import tempfile
-
         configured = tempfile.mkdtemp(prefix="rewind-checkpoints-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
@@ -41,36 +43,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def staging_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder for staged tables."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``rewind`` importable by Python workers (needed by the pandas operators).
+    """Make ``rewind`` importable by Python workers (needed by the pandas and Arrow operators).
 
-    The package is zipped once per application into the shared checkpoint folder and
-    added with ``addPyFile``, so executors receive it whatever their working folder.
+    The package is zipped once per application into a temporary folder of the driver;
+    ``addPyFile`` takes that local file and Spark sends it to every executor, so the
+    checkpoint folder may be in any store.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
-    import zipfile
-
-    import rewind
-
     pkg_dir = os.path.dirname(os.path.abspath(rewind.__file__))
-    target = staging_path(spark, "rewind-package") + ".zip"
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="rewind-package-"), "rewind-package.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(pkg_dir):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith((".py", ".sql")):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
