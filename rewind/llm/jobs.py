@@ -11,6 +11,7 @@ from rewind.llm.language import identify, learn
 from rewind.llm.near_duplicates import near_duplicates
 from rewind.llm.near_vectors import near_vectors
 from rewind.llm.quality import THRESHOLD, measure, score_measured, train
+from rewind.llm.repeats import repeats
 from rewind.llm.tokenization import decode, encode
 from rewind.llm.url_rules import judge_urls
 
@@ -74,3 +75,10 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every page."""
     return extract_text(_table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur elsewhere too."""
+    found = repeats(_table(spark, folder, "documents"))
+    removed = F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
