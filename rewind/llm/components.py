@@ -17,23 +17,17 @@ def components(links: DataFrame) -> DataFrame:
     a join with one row per node, so a node with very many links is no hot spot. An empty
     link table gives an empty result.
     """
-    left = stored(links.select("a", "b").where("a != b").union(links.selectExpr("b", "a").where("a != b")).distinct(), "links")
-    labels = None
-    while True:
-        parent = stored(left.groupBy("a").agg(F.min("b").alias("b")).selectExpr("a node", "least(a, b) parent"), "parents")
-        if labels is None:
-            labels = parent.selectExpr("node", "parent root")
-        else:
-            step = parent.selectExpr("node root", "parent")
-            labels = labels.join(step, "root", "left").selectExpr("node", "coalesce(parent, root) root")
-        labels = stored(labels, "labels")
-        if left.isEmpty():
-            return labels
-        left = (
-            left.join(parent.selectExpr("node a", "parent pa"), "a")
-            .join(parent.selectExpr("node b", "parent pb"), "b")
-            .where("pa != pb")
-            .selectExpr("pa a", "pb b")
-            .distinct()
-        )
-        left = stored(left, "links")
+    left = stored(links.selectExpr("least(a, b) a", "greatest(a, b) b").where("a != b").distinct(), "links")
+    steps: list[DataFrame] = []
+    while not left.isEmpty():
+        both = left.union(left.selectExpr("b", "a"))
+        parent = stored(both.groupBy("a").agg(F.min("b").alias("b")).selectExpr("a node", "least(a, b) parent"), "parents")
+        steps.append(parent)
+        moved = left.join(parent.selectExpr("node a", "parent pa"), "a").join(parent.selectExpr("node b", "parent pb"), "b")
+        left = stored(moved.where("pa != pb").selectExpr("least(pa, pb) a", "greatest(pa, pb) b").distinct(), "links")
+    if not steps:
+        return left.selectExpr("a node", "b root")
+    labels = steps[0].selectExpr("node", "parent root")
+    for step in steps[1:]:
+        labels = labels.join(step.selectExpr("node root", "parent"), "root", "left").selectExpr("node", "coalesce(parent, root) root")
+    return stored(labels, "labels")

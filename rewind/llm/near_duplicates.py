@@ -122,34 +122,38 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 75, id_col: str = "do
         return stored(full.mapInArrow(_confirmed(similarity_pct), "a long, b long"), "confirmed")
 
     links = confirm(members.where("set_id != center").selectExpr("center a", "set_id b").distinct())
-    tried = 0
+    roots = components(links)
+    degree = links.selectExpr("explode(array(a, b)) set_id").groupBy("set_id").count()
+    inside = members.join(degree, "set_id", "left").selectExpr("band", "set_id", "coalesce(count, 0) degree")
+    tried, more = 2, 16
     while True:
-        roots = components(links)
-        labelled = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        degree = links.selectExpr("explode(array(a, b)) set_id").groupBy("set_id").count()
-        labelled = stored(labelled.join(degree, "set_id", "left").selectExpr("band", "set_id", "center", "root", "coalesce(count, 0) degree"), "labelled")
-        open_bands = stored(
+        labelled = inside.select("band", "set_id", "degree").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        still_open = (
             labelled.groupBy("band")
             .agg(F.count("*").alias("size"), F.max(F.struct("degree", "set_id")).alias("hub"), F.min("root").alias("r0"), F.max("root").alias("r1"))
-            .where(f"r0 != r1 and size > greatest(2, {tried})")
-            .selectExpr("band", "size", "hub.set_id hub"),
-            "open-bands",
+            .where(f"r0 != r1 and size > {tried}")
+            .selectExpr("band", "size", "hub.set_id hub")
         )
-        if open_bands.isEmpty():
+        inside = stored(labelled.join(still_open, "band"), "open-members")
+        if inside.isEmpty():
             break
-        inside = stored(labelled.join(open_bands, "band"), "open-members")
         place = "pmod(xxhash64(set_id, band), 1000003) / 1000003D * size"
-        more = max(4, tried * 4)
-        chosen = inside.where(f"({place} >= {tried} and {place} < {more}) or set_id = hub")
+        chosen = inside.where(f"({place} >= {tried if tried > 2 else 0} and {place} < {more}) or set_id = hub")
         pairs = (
             chosen.selectExpr("band", "set_id x", "root rx")
             .join(inside.selectExpr("band", "set_id y", "root ry"), "band")
             .where("rx != ry")
-            .selectExpr("least(x, y) a", "greatest(x, y) b")
+            .selectExpr("least(x, y) a", "greatest(x, y) b", "rx", "ry")
             .distinct()
         )
-        links = stored(links.union(confirm(pairs)).distinct(), "links")
-        tried = more
+        joined = confirm(pairs.select("a", "b"))
+        if not joined.isEmpty():
+            named = roots.selectExpr("node", "root")
+            ends = joined.join(named.selectExpr("node a", "root ra"), "a", "left").join(named.selectExpr("node b", "root rb"), "b", "left")
+            merged = components(ends.selectExpr("coalesce(ra, a) a", "coalesce(rb, b) b"))
+            everyone = named.union(joined.selectExpr("explode(array(a, b)) node").selectExpr("node", "node root")).groupBy("node").agg(F.min("root").alias("root"))
+            roots = stored(everyone.join(merged.selectExpr("node root", "root top"), "root", "left").selectExpr("node", "coalesce(top, root) root"), "roots")
+        tried, more = more, more * 16
 
     grouped = signed.select("doc_id", "n_shingles", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     first = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("first_id"))
