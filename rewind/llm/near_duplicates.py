@@ -22,6 +22,9 @@ BINS = 256
 #: Rows of a band and number of bands: two sets of similarity 0.75 share no band with
 #: probability (1 - 0.75**6)**42 = 0.0003, sets of similarity 0.8 with 0.000003.
 ROWS, BANDS = 6, 42
+#: Standard deviations of the estimate by which a pair may fall short of the wanted similarity
+#: and still be compared on its full sets; chance exceeds them once in millions of pairs.
+SLACK = 5
 _ORDER = np.argsort(mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
 
@@ -51,6 +54,15 @@ def bands(hashes: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each bin of the signature, packed into 64-bit values.
+
+    Sets of similarity s agree in (1 + s) / 2 of the bits on average.
+    """
+    bits = mix(signature(hashes) ^ _EDGES) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def set_id(hashes: np.ndarray) -> int:
     """A 64-bit id that equal sets share."""
     return int(mix(np.array([mix(hashes).sum(dtype=np.uint64) + np.uint64(len(hashes))])).view(np.int64)[0])
@@ -65,8 +77,9 @@ def _signed(batches):
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
                 pa.array([bands(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                pa.array([sketch(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_shingles", "set_id", "bands"],
+            ["doc_id", "n_shingles", "set_id", "bands", "sketch"],
         )
 
 
@@ -96,21 +109,23 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 75, id_col: str = "do
     Buckets are searched in rounds. First each member is compared with the bucket's smallest
     node; then buckets that still hold several components are searched with the member that
     has most links and with a growing share of the others as centres, until every pair
-    of unconnected members has been compared. Large groups of real copies connect in the
-    first rounds, so their pairs are never listed.
+    of unconnected members has been compared. Such a pair reaches the comparison of full sets
+    if set sizes and a bit sketch allow the wanted similarity. Large groups of real copies
+    connect in the first rounds, so their pairs are never listed.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    signed = stored(docs.mapInArrow(_signed, f"doc_id {id_type}, n_shingles long, set_id long, bands array<long>"), "signed")
+    signed = stored(docs.mapInArrow(_signed, f"doc_id {id_type}, n_shingles long, set_id long, bands array<long>, sketch array<long>"), "signed")
     in_band = signed.where("n_shingles > 0").select("set_id", F.explode("bands").alias("band"))
     shared_bands = in_band.groupBy("band").agg(F.min("set_id").alias("center"), F.max("set_id").alias("other")).where("center != other")
     members = stored(in_band.join(shared_bands.select("band", "center"), "band").distinct(), "members")
 
     nodes = members.select("set_id").distinct()
-    owners = signed.join(nodes, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("owner"))
-    texts = docs.join(owners, F.col("doc_id").eqNullSafe(F.col("owner"))).select("set_id", "text")
+    owners = signed.join(nodes, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("owner"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    owners = stored(owners, "owners")
+    texts = docs.join(owners.select("set_id", "owner"), F.col("doc_id").eqNullSafe(F.col("owner"))).select("set_id", "text")
     texts = stored(texts.mapInArrow(_own_text, "set_id long, text string").dropDuplicates(["set_id"]), "texts")
 
     def confirm(pairs: DataFrame) -> DataFrame:
@@ -124,10 +139,14 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 75, id_col: str = "do
     links = confirm(members.where("set_id != center").selectExpr("center a", "set_id b").distinct())
     roots = components(links)
     degree = links.selectExpr("explode(array(a, b)) set_id").groupBy("set_id").count()
-    inside = members.join(degree, "set_id", "left").selectExpr("band", "set_id", "coalesce(count, 0) degree")
+    measured = owners.join(degree, "set_id", "left").selectExpr("set_id", "n", "sketch", "coalesce(count, 0) degree")
+    inside = members.select("band", "set_id").join(measured, "set_id")
+    agreeing = (1 + similarity_pct / 100) / 2
+    least_bits = BINS * agreeing - SLACK * (BINS * agreeing * (1 - agreeing)) ** 0.5 - BINS / 64
+    alike = f"nx * 100 >= ny * {similarity_pct} and ny * 100 >= nx * {similarity_pct} and {BINS} - {' - '.join(f'bit_count(sx[{k}] ^ sy[{k}])' for k in range(BINS // 64))} >= {least_bits}"
     tried, more = 2, 16
     while True:
-        labelled = inside.select("band", "set_id", "degree").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        labelled = inside.select("band", *measured.columns).join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         still_open = (
             labelled.groupBy("band")
             .agg(F.count("*").alias("size"), F.max(F.struct("degree", "set_id")).alias("hub"), F.min("root").alias("r0"), F.max("root").alias("r1"))
@@ -140,10 +159,10 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 75, id_col: str = "do
         place = "pmod(xxhash64(set_id, band), 1000003) / 1000003D * size"
         chosen = inside.where(f"({place} >= {tried if tried > 2 else 0} and {place} < {more}) or set_id = hub")
         pairs = (
-            chosen.selectExpr("band", "set_id x", "root rx")
-            .join(inside.selectExpr("band", "set_id y", "root ry"), "band")
-            .where("rx != ry")
-            .selectExpr("least(x, y) a", "greatest(x, y) b", "rx", "ry")
+            chosen.selectExpr("band", "set_id x", "root rx", "n nx", "sketch sx")
+            .join(inside.selectExpr("band", "set_id y", "root ry", "n ny", "sketch sy"), "band")
+            .where(f"rx != ry and {alike}")
+            .selectExpr("least(x, y) a", "greatest(x, y) b")
             .distinct()
         )
         joined = confirm(pairs.select("a", "b"))
