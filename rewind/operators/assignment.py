@@ -27,9 +27,6 @@ from pyspark.sql import types as T
 
 from rewind.session import checkpoint_root, ship_package
 
-# Blocks (distinct weights) broadcast to the labelling pass up to this many rows.
-MAX_BROADCAST_BLOCKS = 1_000_000
-
 
 def _count_le(loads: np.ndarray, w: int, v: np.ndarray) -> np.ndarray:
     """Pairs (L_i + j*w, i) with value <= v, for each v."""
@@ -109,7 +106,7 @@ def greedy_assign(weights: DataFrame, n: int, key: str = "key", weight: str = "w
 
     # One row per distinct weight: at most sqrt(2 * total weight) rows, walked in order.
     block_loads = (
-        blocks.orderBy(F.desc("weight")).coalesce(1).mapInPandas(fold, load_schema).checkpoint(eager=True)
+        blocks.repartition(1).sortWithinPartitions(F.desc("weight")).mapInPandas(fold, load_schema).checkpoint(eager=True)
     )
 
     # 2. Rank of every key inside its block.
@@ -129,12 +126,10 @@ def greedy_assign(weights: DataFrame, n: int, key: str = "key", weight: str = "w
     )
     # (task, weight) pairs: at most tasks + distinct weights rows.
     spans = spans.select("_pid", "weight", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
-    ranked = ordered.join(F.broadcast(spans), on=["_pid", "weight"]).select(
+    ranked = ordered.join(spans, on=["_pid", "weight"]).select(
         "key", "weight", (F.col("_offset") + F.col("_row") - F.col("_first")).alias("_t")
     )
-    n_blocks = block_loads.count()
-    side = F.broadcast(block_loads) if n_blocks <= MAX_BROADCAST_BLOCKS else block_loads
-    with_loads = ranked.join(side, on="weight")
+    with_loads = ranked.join(block_loads, on="weight")
 
     # 3. Destination and load after, per block, vectorized.
     out_schema = T.StructType(

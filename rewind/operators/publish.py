@@ -61,12 +61,8 @@ def sendable_messages(plan: ReplayPlan) -> DataFrame:
     if plan.events is None:
         raise ValueError("the plan was made without per-event batches")
     offsets = group_offsets(plan)
-    n_groups = offsets.count()
-    # The offsets table has one row per group (slices x destinations), far smaller than
-    # the events; it is broadcast when that count is modest and joined otherwise.
-    side = F.broadcast(offsets) if n_groups <= 1_000_000 else offsets
     ev = plan.events.where(~F.col("group_failed"))
-    return ev.join(side, on=plan.group_keys, how="inner").select(
+    return ev.join(offsets, on=plan.group_keys, how="inner").select(
         *[k for k in plan.group_keys if k not in ("slice_idx", "eh_partition")],
         "eh_partition",
         (F.col("seq_offset") + F.col("pos")).alias("seq"),
@@ -150,7 +146,7 @@ def _with_times(spark: SparkSession, plan: ReplayPlan, times) -> DataFrame:
     schema = "slice_idx bigint, started_at timestamp, finished_at timestamp"
     tdf = spark.createDataFrame(times, schema)
     # One row per non-empty slice: a small table.
-    out = outcomes(plan).join(F.broadcast(tdf), on="slice_idx", how="left")
+    out = outcomes(plan).join(tdf, on="slice_idx", how="left")
     # Materialize now: the outcome rows must not trigger sends again.
     rows = out.collect()
     return spark.createDataFrame(rows, out.schema)

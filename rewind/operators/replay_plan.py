@@ -71,8 +71,8 @@ def plan_replay(
     earliest event. With ``start`` and ``end`` (UTC dates) events outside
     ``[start, start + n*step)`` are dropped. ``order`` lists the columns that order a
     group after ``ts``; ``limit`` is an int or a column name (per-group limit).
-    With ``partitions`` (N), an event whose destination is null or outside 0..N-1 is
-    an error raised before anything is planned or sent; the check shares the pass
+    An event whose destination is null, negative or, with ``partitions`` (N), not below N
+    is an error raised before anything is planned or sent; the check shares the pass
     that finds the earliest event.
     """
     step_ms = slicing.step_millis(step)
@@ -85,9 +85,8 @@ def plan_replay(
     if t0_ms is None:
         t0_ms = facts.get("t0")
     if facts.get("bad"):
-        raise ValueError(
-            f"{facts['bad']} event(s) have a destination that is null or outside 0..{partitions - 1}"
-        )
+        top = "" if partitions is None else partitions - 1
+        raise ValueError(f"{facts['bad']} event(s) have a destination that is null or outside 0..{top}")
     # Slice first: the sorted plan then lists whole slices in order, ready to publish.
     keys = ["slice_idx", *extra_keys, "eh_partition"]
     if t0_ms is None:
@@ -163,12 +162,11 @@ def _scan_facts(events: DataFrame, need_t0: bool, partitions: int | None) -> dic
     aggs = []
     if need_t0:
         aggs.append(F.min(F.unix_millis("ts")).alias("t0"))
+    p = F.col("eh_partition")
+    invalid = p.isNull() | (p < 0)
     if partitions is not None:
-        p = F.col("eh_partition")
-        invalid = p.isNull() | (p < 0) | (p >= F.lit(int(partitions)))
-        aggs.append(F.sum(F.when(invalid, 1).otherwise(0)).alias("bad"))
-    if not aggs:
-        return {}
+        invalid = invalid | (p >= F.lit(int(partitions)))
+    aggs.append(F.sum(F.when(invalid, 1).otherwise(0)).alias("bad"))
     row = events.agg(*aggs).first()
     facts = row.asDict() if row is not None else {}
     if facts.get("t0") is not None:

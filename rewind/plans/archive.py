@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rewind.functions.timeparse import capture_time, utc_date, utc_timestamp
 from rewind.operators.events import CAPTURE_ID, partition_key
 from rewind.operators.replay_plan import DEFAULT_MAX_BATCH_BYTES
-from rewind.plans.tables import capture_records, hub_settings, read_table
+from rewind.plans.tables import capture_records, hub_settings, read_table, table_if_written
 from rewind.session import staging_path
 from rewind.plans.duck_sql import body_text as _txt, capture_ts as _cts, json_id_text as _jid, json_object_text as _jobj
 
@@ -92,10 +92,10 @@ def sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     nxt = seqs.select(*src, (F.col("s") - 1).alias("s"))
     prv = seqs.select(*src, (F.col("s") + 1).alias("s"))
     # One row per source partition: a small table.
-    starts = seqs.join(nxt, on=[*src, "s"], how="left_anti").join(F.broadcast(bounds), on=src).where(
+    starts = seqs.join(nxt, on=[*src, "s"], how="left_anti").join(bounds, on=src).where(
         F.col("s") < F.col("hi")
     )
-    ends = seqs.join(prv, on=[*src, "s"], how="left_anti").join(F.broadcast(bounds), on=src).where(
+    ends = seqs.join(prv, on=[*src, "s"], how="left_anti").join(bounds, on=src).where(
         F.col("s") > F.col("lo")
     )
     w = Window.partitionBy(*src).orderBy("s")
@@ -287,7 +287,8 @@ def archive_compaction(spark: SparkSession, tables_dir: str, out_path: str | Non
     out_path = out_path or staging_path(spark, "capture-compacted")
     events = compacted_events(capture_records(spark, tables_dir))
     (
-        events.repartition("eventhub", "event_date")
+        # Rebalancing splits a large hub-day over several tasks and files.
+        events.hint("rebalance", "eventhub", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("eventhub", "event_date")
@@ -324,14 +325,10 @@ def merge_into(spark: SparkSession, incoming: DataFrame, store_path: str) -> Non
     first, so the table is never read and overwritten in the same job.
     """
     incoming = incoming.dropDuplicates(list(CAPTURE_ID))
-    try:
-        existing = spark.read.parquet(store_path)
-    except Exception:  # no table yet: the first merge creates it
-        existing = None
+    existing = table_if_written(spark, store_path)
     if existing is not None:
         touched = incoming.select("eventhub").distinct()
-        # Hubs form a short list: broadcast it to keep only the touched partitions.
-        kept = existing.join(F.broadcast(touched), on="eventhub", how="left_semi").join(
+        kept = existing.join(touched, on="eventhub", how="left_semi").join(
             incoming.select(*CAPTURE_ID), on=list(CAPTURE_ID), how="left_anti"
         )
         merged = kept.select(*STORE_COLUMNS).unionByName(incoming.select(*STORE_COLUMNS))
@@ -373,15 +370,12 @@ def incremental_ingest(
     Returns the rows this run appended. Rows already in the table (a stop between
     append and commit) are not appended twice; a rerun after the commit adds nothing.
     """
-    try:
-        own = spark.read.parquet(progress_path)
+    own = table_if_written(spark, progress_path)
+    if own is not None:
         progress = progress.select(*SOURCE_PARTITION, "last_sequence_number", "committed_at").unionByName(own)
-    except Exception:  # no commit of our own yet
-        pass
     marks = committed_progress(progress)
-    # One row per source partition: a small table.
     cand = (
-        records.join(F.broadcast(marks), on=list(SOURCE_PARTITION), how="left")
+        records.join(marks, on=list(SOURCE_PARTITION), how="left")
         .where(F.col("committed").isNull() | (F.col("SequenceNumber") > F.col("committed")))
         .dropDuplicates(list(CAPTURE_ID))
         .select(
@@ -391,17 +385,15 @@ def incremental_ingest(
             "capture_file",
         )
     )
-    try:
-        table = spark.read.parquet(table_path).select(*CAPTURE_ID)
-        cand = cand.join(table, on=list(CAPTURE_ID), how="left_anti")
-    except Exception:  # the table does not exist yet
-        pass
+    # What the commit covers includes rows that a stopped run appended but never committed.
+    reached = cand.groupBy(*SOURCE_PARTITION).agg(F.max("SequenceNumber").alias("last_sequence_number")).checkpoint(eager=True)
+    table = table_if_written(spark, table_path)
+    if table is not None:
+        cand = cand.join(table.select(*CAPTURE_ID), on=list(CAPTURE_ID), how="left_anti")
     new_rows = cand.checkpoint(eager=True)
     new_rows.write.mode("append").parquet(table_path)
     now = dt.datetime.now(dt.timezone.utc)
-    commit = new_rows.groupBy(*SOURCE_PARTITION).agg(
-        F.max("SequenceNumber").alias("last_sequence_number")
-    ).withColumn("committed_at", F.lit(now).cast("timestamp"))
+    commit = reached.withColumn("committed_at", F.lit(now).cast("timestamp"))
     commit.write.mode("append").parquet(progress_path)
     return new_rows
 
@@ -423,7 +415,7 @@ def ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far committed ingest progress trails the archive, per source partition."""
     marks = committed_progress(read_table(spark, tables_dir, "ingest_progress"))
     seqs = capture_records(spark, tables_dir).select(*SOURCE_PARTITION, "SequenceNumber")
-    joined = seqs.join(F.broadcast(marks), on=list(SOURCE_PARTITION), how="left")
+    joined = seqs.join(marks, on=list(SOURCE_PARTITION), how="left")
     pending = F.when(
         F.col("committed").isNull() | (F.col("SequenceNumber") > F.col("committed")),
         F.col("SequenceNumber"),

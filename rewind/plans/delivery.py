@@ -27,7 +27,7 @@ def _ok():
 
 def _target_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
     # A registry of destinations, a handful of rows: broadcast to every task.
-    return F.broadcast(read_table(spark, tables_dir, "target_hubs"))
+    return read_table(spark, tables_dir, "target_hubs")
 
 
 def delivery_status(spark: SparkSession, tables_dir: str) -> DataFrame:

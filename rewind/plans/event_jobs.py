@@ -192,9 +192,14 @@ GROUP BY tenant
 """
 
 
-def catalog_source(spark: SparkSession, tables_dir: str, table_name: str = "devices") -> DataFrame:
-    """The device registry read by name from the catalog, with no input declared."""
-    if not spark.catalog.tableExists(table_name):
+def catalog_source(spark: SparkSession, tables_dir: str, table_name: str | None = None) -> DataFrame:
+    """The device registry read by name from the catalog, with no input declared.
+
+    Without ``table_name``, the registry of ``tables_dir`` is registered anew under a name
+    that no declared input uses.
+    """
+    if table_name is None:
+        table_name = "catalog_device_registry"
         read_table(spark, tables_dir, "devices").createOrReplaceTempView(table_name)
     catalog_table(spark, table_name)
     return spark.sql(DEVICES_PER_TENANT.replace("FROM devices", f"FROM {table_name}"))

@@ -428,21 +428,31 @@ def resume_replay(spark: SparkSession, tables_dir: str, log_path: str | None = N
     events = events.where(
         (F.unix_millis("ts") >= F.lit(t0)) & (F.unix_millis("ts") < F.lit(stop))
     ).withColumn("slice_idx", F.floor((F.unix_millis("ts") - F.lit(t0)) / F.lit(step)).cast("long"))
-    # Delivered groups: at most slices x partitions of one run, a small table.
-    pending = events.join(F.broadcast(delivered), on=["slice_idx", "eh_partition"], how="left_anti").drop(
+    pending = events.join(delivered, on=["slice_idx", "eh_partition"], how="left_anti").drop(
         "slice_idx"
     )
     res = replay(
         spark, pending, order=CAPTURE_ORDER, step=step, t0_ms=t0, max_batch_bytes=int(hub["max_batch_bytes"])
     )
-    append_to_log(res.outcomes, run_id, int(hub["hub_id"]), step, log_path or staging_path(spark, "delivery-log"))
+    append_to_log(res.outcomes, log, run_id, int(hub["hub_id"]), step, log_path or staging_path(spark, "delivery-log"))
     return _report(res)
 
 
-def append_to_log(outcomes: DataFrame, run_id: int, hub_id: int, step_ms: int, log_path: str) -> None:
-    """Append outcome rows to a delivery log table in its own schema."""
+def append_to_log(outcomes: DataFrame, log: DataFrame, run_id: int, hub_id: int, step_ms: int, log_path: str) -> None:
+    """Append outcome rows to a delivery log table in its own schema.
+
+    Each row gets an id above those of ``log`` and, for its group, the next attempt number.
+    """
     ok = F.col("error_class").isNull()
-    rows = outcomes.select(
+    last_id = log.agg(F.max("log_id")).first()[0] or 0
+    tries = (
+        log.where(F.col("run_id") == F.lit(run_id))
+        .groupBy("slice_start", F.col("partition").alias("eh_partition"))
+        .agg(F.max("attempt").alias("_tried"))
+    )
+    rows = outcomes.join(tries, on=["slice_start", "eh_partition"], how="left").select(
+        (F.monotonically_increasing_id() + F.lit(last_id + 1)).alias("log_id"),
+        (F.coalesce("_tried", F.lit(0)) + 1).cast("int").alias("attempt"),
         F.lit(run_id).cast("long").alias("run_id"),
         F.lit(hub_id).cast("long").alias("hub_id"),
         "slice_start",

@@ -86,8 +86,8 @@ def partition_skew_report(spark: SparkSession, tables_dir: str, n: int = DEFAULT
         "eh_partition",
         "n_events",
         "size_bytes",
-        (F.col("n_events") / total).alias("share"),
-        (F.col("n_events") / (total / F.lit(n))).alias("load_ratio"),
+        F.try_divide("n_events", total).alias("share"),
+        F.try_divide("n_events", total / F.lit(n)).alias("load_ratio"),
         "top_key",
         "top_key_events",
     )
@@ -164,7 +164,7 @@ def _hub_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     ok = F.col("error_class").isNull()
     # The hub registry is a handful of rows.
-    return plan.groups.join(F.broadcast(settings), on="hub_id").select(
+    return plan.groups.join(settings, on="hub_id").select(
         "hub_id",
         "slice_idx",
         "throughput_units",
