@@ -26,8 +26,8 @@ def _linked_tables(folder: str, changed: dict, source: str = SMALL) -> str:
 
 def test_second_resume_sends_nothing_that_was_delivered(spark, scratch_dir):
     source, extra, again = data_dir("sf0.01"), os.path.join(scratch_dir, "appended"), os.path.join(scratch_dir, "again")
-    log = spark.read.parquet(os.path.join(source, "delivery_log.parquet"))
-    replay.resume_replay(spark, source, extra)
+    log = spark.read.parquet(os.path.join(source, "delivery_log.parquet")).where("stats is null or partition % 2 = 0")
+    replay.resume_replay(spark, _linked_tables(os.path.join(scratch_dir, "stopped"), {"delivery_log": log}, "sf0.01"), extra)
     appended = spark.read.parquet(extra)
     assert appended.select("log_id").distinct().count() == appended.count() > 0
     assert appended.join(log, "log_id").isEmpty()
