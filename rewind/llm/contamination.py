@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from rewind.llm.shingles import shared, shingle_sequences, shingle_sets
 from rewind.session import ship_package
@@ -84,7 +85,7 @@ def contained_items(
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     out = docs.sparkSession.createDataFrame([], schema)
     for index in item_blocks(items, item_id, item_text, contained_pct):
-        out = out.union(docs.mapInArrow(_listed(docs.sparkSession.sparkContext.broadcast(index)), schema))
+        out = out.union(docs.mapInArrow(_listed(docs.sparkSession.sparkContext.broadcast(index), to_arrow_type(items.schema[item_id].dataType)), schema))
     return out
 
 
@@ -97,7 +98,7 @@ def without_items(docs: DataFrame, items: DataFrame, contained_pct: int = 75, te
     return docs
 
 
-def _listed(index) -> Callable:
+def _listed(index, item_type: pa.DataType) -> Callable:
     def search(batches):
         block = index.value
         for batch in batches:
@@ -109,7 +110,7 @@ def _listed(index) -> Callable:
             if rows:
                 ids, items, sizes, both, shares = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, batch.schema.field(0).type), pa.array(items), pa.array(sizes, pa.int64()), pa.array(both, pa.int64()), pa.array(shares, pa.float64())],
+                    [pa.array(ids, batch.schema.field(0).type), pa.array(items, item_type), pa.array(sizes, pa.int64()), pa.array(both, pa.int64()), pa.array(shares, pa.float64())],
                     ["doc_id", "item_id", "n_item_shingles", "n_shared", "containment"],
                 )
 
