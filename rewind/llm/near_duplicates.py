@@ -25,6 +25,8 @@ ROWS, BANDS = 6, 42
 #: Standard deviations of the estimate by which a pair may fall short of the wanted similarity
 #: and still be compared on its full sets; chance exceeds them once in millions of pairs.
 SLACK = 5
+#: Bits of each bin in a sketch.
+BITS = 4
 _ORDER = np.argsort(mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
 
@@ -55,12 +57,12 @@ def bands(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
-    """One bit for each bin of the signature, packed into 64-bit values.
+    """A few bits for each bin of the signature, packed into 64-bit values.
 
     Sets of similarity s agree in (1 + s) / 2 of the bits on average.
     """
-    bits = mix(signature(hashes) ^ _EDGES) & np.uint64(1)
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    mixed = mix(signature(hashes) ^ _EDGES)
+    return np.packbits(np.concatenate([(mixed >> np.uint64(k) & np.uint64(1)).astype(np.uint8) for k in range(BITS)])).view(np.int64)
 
 
 def set_id(hashes: np.ndarray) -> int:
@@ -141,9 +143,10 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 75, id_col: str = "do
     degree = links.selectExpr("explode(array(a, b)) set_id").groupBy("set_id").count()
     measured = owners.join(degree, "set_id", "left").selectExpr("set_id", "n", "sketch", "coalesce(count, 0) degree")
     inside = members.select("band", "set_id").join(measured, "set_id")
-    agreeing = (1 + similarity_pct / 100) / 2
-    least_bits = BINS * agreeing - SLACK * (BINS * agreeing * (1 - agreeing)) ** 0.5 - BINS / 64
-    alike = f"nx * 100 >= ny * {similarity_pct} and ny * 100 >= nx * {similarity_pct} and {BINS} - {' - '.join(f'bit_count(sx[{k}] ^ sy[{k}])' for k in range(BINS // 64))} >= {least_bits}"
+    wanted = similarity_pct / 100
+    deviation = ((wanted * (1 - wanted) / 4 + (1 - wanted) / (4 * BITS)) / BINS) ** 0.5
+    least_bits = BINS * BITS * ((1 + wanted) / 2 - SLACK * deviation)
+    alike = f"nx * 100 >= ny * {similarity_pct} and ny * 100 >= nx * {similarity_pct} and {BINS * BITS} - {' - '.join(f'bit_count(sx[{k}] ^ sy[{k}])' for k in range(BINS * BITS // 64))} >= {least_bits}"
     tried, more = 2, 16
     while True:
         labelled = inside.select("band", *measured.columns).join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
