@@ -43,17 +43,16 @@ def pruned_graph(x: np.ndarray) -> np.ndarray:
     """Robust-pruned neighbours of each row of unit vectors: a matrix padded with -1."""
     n = len(x)
     out = np.full((n, DEGREE), -1)
-    pool = min(POOL, n - 1)
-    if pool < 1:
+    if n < 2:
         return out
+    # The closest ones, and some at every distance: without these a dense group falls apart.
+    pool = np.unique(np.concatenate((np.arange(min(POOL, n - 1)), np.geomspace(1, n - 1, POOL // 2).astype(int) - 1)))
     for at in range(0, n, BLOCK):
         near = x[at : at + BLOCK] @ x.T
         rows = np.arange(len(near))
         near[rows, at + rows] = -2
-        picks = np.argpartition(-near, pool - 1, axis=1)[:, :pool]
+        picks = np.argsort(-near, axis=1, kind="stable")[:, pool]
         far = 1 - np.take_along_axis(near, picks, 1)
-        order = np.argsort(far, axis=1, kind="stable")
-        picks, far = np.take_along_axis(picks, order, 1), np.take_along_axis(far, order, 1)
         left = np.ones(far.shape, bool)
         for k in range(DEGREE):
             some = left.any(1)
@@ -139,7 +138,11 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["node"].to_numpy()
         graph = pruned_graph(unit(rows["embedding"]))
-        return pd.DataFrame({"node": ids, "near": [ids[r[r >= 0]] for r in graph]})
+        lists = [r[r >= 0].tolist() for r in graph]
+        for k, row in enumerate(graph[:, :2]):  # a vector's closest ones link back, so that it can be reached
+            for near in row[row >= 0]:
+                lists[near].append(k)
+        return pd.DataFrame({"node": ids, "near": [ids[r] for r in lists]})
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["node"].to_numpy()
