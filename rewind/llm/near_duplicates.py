@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rewind.llm.components import components
@@ -27,6 +27,8 @@ ROWS, BANDS = 6, 42
 SLACK = 5
 #: Bits of each bin in a sketch.
 BITS = 4
+#: Buckets of at most this many sets are compared pair by pair.
+SMALL = 16
 _ORDER = np.argsort(mix(np.arange(BINS * BINS, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
 
@@ -98,6 +100,57 @@ def _confirmed(similarity_pct: int):
     return confirm
 
 
+def _shingled(batches):
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            part = batch.slice(at, 256)
+            sets = pa.array([s.view(np.int64) for s in shingle_sets(part.column(3).to_pylist())], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], sets], ["set_id", "root", "n", "shingles"])
+
+
+def _sharing_rare(apart: DataFrame, similarity_pct: int) -> DataFrame:
+    """Pairs (a, b) of different roots that can reach the similarity, from (set_id, root, n, text).
+
+    Put the shingles of every set in one order, rarest first. What two sets share lies from
+    their first common shingle on, so that shingle must stand early enough in both to leave
+    room for the overlap that the similarity asks for. A passage that thousands of sets share
+    stands last in each of them and pairs none that differ enough elsewhere. Of each shingle's
+    most frequent root, members meet only those of other roots, never each other.
+    """
+    rows = apart.select("set_id", "root", "n", "text").mapInArrow(_shingled, "set_id long, root long, n long, shingles array<long>")
+    rows = stored(rows.select("set_id", "root", "n", F.explode("shingles").alias("shingle")), "shingles")
+    common = rows.groupBy("shingle").count().where("count > 1")
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.coalesce("count", F.lit(1)), "shingle"))
+    early = (
+        rows.join(common, "shingle", "left")
+        .withColumn("room", F.col("n") - place + 1)
+        .where(f"count > 1 and room * 100 >= n * {similarity_pct}")
+        .drop("count")
+    )
+    early = stored(early, "early-shingles")
+    by_root = early.groupBy("shingle", "root").count().groupBy("shingle")
+    mixed = by_root.agg(F.max(F.struct("count", "root")).alias("most"), F.count("*").alias("roots")).where("roots > 1").selectExpr("shingle", "most.root main")
+    return (
+        early.join(mixed, "shingle")
+        .where("root != main")
+        .selectExpr("shingle", "set_id x", "root rx", "n nx", "room room_x")
+        .join(early.selectExpr("shingle", "set_id y", "root ry", "n ny", "room room_y"), "shingle")
+        .where(f"rx != ry and least(room_x, room_y) * {100 + similarity_pct} >= (nx + ny) * {similarity_pct}")
+        .selectExpr("least(x, y) a", "greatest(x, y) b")
+        .distinct()
+    )
+
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels (node, root) after adding links (a, b)."""
+    if links.isEmpty():
+        return roots
+    ends = links.join(roots.selectExpr("node a", "root ra"), "a", "left").join(roots.selectExpr("node b", "root rb"), "b", "left")
+    merged = components(ends.selectExpr("coalesce(ra, a) a", "coalesce(rb, b) b"))
+    everyone = roots.union(links.selectExpr("explode(array(a, b)) node").selectExpr("node", "node root")).groupBy("node").agg(F.min("root").alias("root"))
+    return stored(everyone.join(merged.selectExpr("node root", "root top"), "root", "left").selectExpr("node", "coalesce(top, root) root"), "roots")
+
+
 def near_duplicates(docs: DataFrame, similarity_pct: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of five-word shingles overlap enough.
 
@@ -108,12 +161,11 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 75, id_col: str = "do
     with a null text) are linked with nothing; equal sets are one node however many
     documents have them. Other columns are ignored. An empty table gives an empty result.
 
-    Buckets are searched in rounds. First each member is compared with the bucket's smallest
-    node; then buckets that still hold several components are searched with the member that
-    has most links and with a growing share of the others as centres, until every pair
-    of unconnected members has been compared. Such a pair reaches the comparison of full sets
-    if set sizes and a bit sketch allow the wanted similarity. Large groups of real copies
-    connect in the first rounds, so their pairs are never listed.
+    Each member of a bucket is first compared with the bucket's smallest node, then, where the
+    bucket still holds several components, with the member that has most links (in a small
+    bucket with all). Large groups of real copies connect here, so their pairs are never
+    listed. What is left apart in large buckets is paired by rare shingles, which no pair of
+    the wanted similarity can do without.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -147,35 +199,32 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 75, id_col: str = "do
     deviation = ((wanted * (1 - wanted) / 4 + (1 - wanted) / (4 * BITS)) / BINS) ** 0.5
     least_bits = BINS * BITS * ((1 + wanted) / 2 - SLACK * deviation)
     alike = f"nx * 100 >= ny * {similarity_pct} and ny * 100 >= nx * {similarity_pct} and {BINS * BITS} - {' - '.join(f'bit_count(sx[{k}] ^ sy[{k}])' for k in range(BINS * BITS // 64))} >= {least_bits}"
-    tried, more = 2, 16
-    while True:
-        labelled = inside.select("band", *measured.columns).join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-        still_open = (
-            labelled.groupBy("band")
+
+    def still_open(members: DataFrame, size: int) -> DataFrame:
+        """Members of buckets of more than ``size`` that hold several components, labelled anew."""
+        named = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        buckets = (
+            named.groupBy("band")
             .agg(F.count("*").alias("size"), F.max(F.struct("degree", "set_id")).alias("hub"), F.min("root").alias("r0"), F.max("root").alias("r1"))
-            .where(f"r0 != r1 and size > {tried}")
+            .where(f"r0 != r1 and size > {size}")
             .selectExpr("band", "size", "hub.set_id hub")
         )
-        inside = stored(labelled.join(still_open, "band"), "open-members")
-        if inside.isEmpty():
-            break
-        place = "pmod(xxhash64(set_id, band), 1000003) / 1000003D * size"
-        chosen = inside.where(f"({place} >= {tried if tried > 2 else 0} and {place} < {more}) or set_id = hub")
-        pairs = (
-            chosen.selectExpr("band", "set_id x", "root rx", "n nx", "sketch sx")
-            .join(inside.selectExpr("band", "set_id y", "root ry", "n ny", "sketch sy"), "band")
-            .where(f"rx != ry and {alike}")
-            .selectExpr("least(x, y) a", "greatest(x, y) b")
-            .distinct()
-        )
-        joined = confirm(pairs.select("a", "b"))
-        if not joined.isEmpty():
-            named = roots.selectExpr("node", "root")
-            ends = joined.join(named.selectExpr("node a", "root ra"), "a", "left").join(named.selectExpr("node b", "root rb"), "b", "left")
-            merged = components(ends.selectExpr("coalesce(ra, a) a", "coalesce(rb, b) b"))
-            everyone = named.union(joined.selectExpr("explode(array(a, b)) node").selectExpr("node", "node root")).groupBy("node").agg(F.min("root").alias("root"))
-            roots = stored(everyone.join(merged.selectExpr("node root", "root top"), "root", "left").selectExpr("node", "coalesce(top, root) root"), "roots")
-        tried, more = more, more * 16
+        return stored(named.join(buckets, "band"), "open-members")
+
+    inside = still_open(inside, 2)
+    pairs = (
+        inside.where(f"size <= {SMALL} or set_id = hub")
+        .selectExpr("band", "set_id x", "root rx", "n nx", "sketch sx")
+        .join(inside.selectExpr("band", "set_id y", "root ry", "n ny", "sketch sy"), "band")
+        .where(f"rx != ry and {alike}")
+        .selectExpr("least(x, y) a", "greatest(x, y) b")
+        .distinct()
+    )
+    roots = _merged(roots, confirm(pairs))
+    inside = still_open(inside.select("band", *measured.columns), SMALL)
+    if not inside.isEmpty():
+        apart = inside.select("set_id", "root", "n").distinct()
+        roots = _merged(roots, confirm(_sharing_rare(apart.join(texts, "set_id"), similarity_pct)))
 
     grouped = signed.select("doc_id", "n_shingles", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     first = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("first_id"))

@@ -51,6 +51,14 @@ def test_copies_of_one_text_connect_through_it(spark):
     assert run(spark, rows) == expected(rows)
 
 
+def test_copies_around_the_threshold_in_large_buckets(spark):
+    base = words(9, 150)
+    rows = [(k, " ".join(edited(base, k, 2 + k % 9))) for k in range(90)]
+    wanted = expected(rows)
+    assert 1 < sum(kept for *_, kept in wanted) < 90
+    assert run(spark, rows) == wanted
+
+
 def test_odd_texts(spark):
     rows = [
         (1, None), (2, ""), (3, " \n\t "), (4, "One two"), (5, "one  TWO\n"), (6, "one"), (7, "a b c d e f"),
