@@ -67,18 +67,17 @@ def _next_starts(p: np.ndarray, limit: int) -> np.ndarray:
 
 
 def summarize_chunk(sizes: np.ndarray, limit: int) -> dict:
-    """Step-function summary of one chunk (all sizes within ``0..limit``)."""
+    """Step-function summary of one chunk (all sizes within ``0..limit``).
+
+    ``op`` holds the bytes before each first break at which the outcome changes, ``on`` and
+    ``ou`` the batches opened and the fill left from there on. The lists are never longer than
+    the chunk's first batch, and shorter the more batches the chunk fills: walks that start
+    at different breaks meet and then stay together.
+    """
     c = len(sizes)
     p = _prefix(sizes)
     nxt = _next_starts(p, limit)
     b1 = int(nxt[0])
-    # Prefix sums needed to find j1 = largest j with u + P[j] <= limit; compressed to
-    # the last index of every distinct value.
-    pq = p[: min(b1, c) + 1]
-    last = np.empty(len(pq), dtype=bool)
-    last[:-1] = pq[1:] != pq[:-1]
-    last[-1] = True
-    pv, pj = pq[last], np.nonzero(last)[0]
     # Outcome for every candidate first break j in 0..min(b1, c-1).
     m = min(b1, c - 1) + 1
     cur = np.arange(m, dtype=np.int64)
@@ -96,18 +95,21 @@ def summarize_chunk(sizes: np.ndarray, limit: int) -> dict:
     change[1:] = (cnt[1:] != cnt[:-1]) | (used[1:] != used[:-1])
     return {
         "total": int(p[c]),
-        "pv": pv.tolist(),
-        "pj": pj.tolist(),
-        "oj": np.nonzero(change)[0].tolist(),
+        "op": p[:m][change].tolist(),
         "on": cnt[change].tolist(),
         "ou": used[change].tolist(),
     }
 
 
-def first_break(pv: Sequence[int], pj: Sequence[int], used: int, limit: int) -> int:
-    """Number of leading messages of a chunk that still fit into an open batch."""
-    i = int(np.searchsorted(np.asarray(pv), limit - used, side="right")) - 1
-    return int(pj[i])
+def leave_chunk(total: int, op, on, ou, used: int | None, limit: int) -> tuple[int, int]:
+    """Batches a chunk opens and the fill it leaves, given the open batch's fill.
+
+    ``used`` is None when no batch is open (the first chunk of a group).
+    """
+    if used is not None and used + total <= limit:
+        return 0, used + total
+    k = 0 if used is None else int(np.searchsorted(np.asarray(op), limit - used, side="right")) - 1
+    return int(on[k]), int(ou[k])
 
 
 def label_chunk(sizes: np.ndarray, limit: int, used_in: int, batches_before: int) -> np.ndarray:
@@ -273,7 +275,7 @@ def next_fit(
             T.StructField("lim", T.LongType()),
             T.StructField("total", T.LongType()),
         ]
-        + [T.StructField(n, T.ArrayType(T.LongType())) for n in ("pv", "pj", "oj", "on", "ou")]
+        + [T.StructField(n, T.ArrayType(T.LongType())) for n in ("op", "on", "ou")]
     )
     chunk_keys = [_PID] + gk + [_SUB]
 
@@ -286,7 +288,7 @@ def next_fit(
             row.update({_PID: int(head[_PID]), _SUB: int(head[_SUB]), "n_rows": len(ch),
                         "bad": bad, "lim": limit_v})
             if bad:
-                row.update({"total": 0, "pv": [], "pj": [], "oj": [], "on": [], "ou": []})
+                row.update({"total": 0, "op": [], "on": [], "ou": []})
             else:
                 row.update(summarize_chunk(sizes, limit_v))
             rows.append(row)
@@ -317,23 +319,15 @@ def next_fit(
         failed = bool(pdf["bad"].any())
         used, nb, rows = None, 0, 0
         used_in, nb_before, rows_before = [], [], []
-        cols = {n: pdf[n].tolist() for n in ("n_rows", "lim", "total", "pv", "pj", "oj", "on", "ou")}
+        cols = {n: pdf[n].tolist() for n in ("n_rows", "lim", "total", "op", "on", "ou")}
         for i in range(len(pdf)):
             used_in.append(-1 if used is None else used)
             nb_before.append(nb)
             rows_before.append(rows)
-            n_rows = int(cols["n_rows"][i])
-            rows += n_rows
-            if failed:
-                continue
-            limit_v = int(cols["lim"][i])
-            j1 = 0 if used is None else first_break(cols["pv"][i], cols["pj"][i], used, limit_v)
-            if j1 >= n_rows:
-                used += int(cols["total"][i])
-            else:
-                k = int(np.searchsorted(np.asarray(cols["oj"][i]), j1, side="right")) - 1
-                nb += int(cols["on"][i][k])
-                used = int(cols["ou"][i][k])
+            rows += int(cols["n_rows"][i])
+            if not failed:
+                opened, used = leave_chunk(*(cols[n][i] for n in ("total", "op", "on", "ou")), used, int(cols["lim"][i]))
+                nb += opened
         out = pdf[gk + [_PID, _SUB]].copy()
         out["used_in"] = used_in
         out["batches_before"] = nb_before

@@ -145,11 +145,14 @@ def _write_sink(messages: DataFrame, sink_path: str, extra_keys=()) -> None:
 def _with_times(spark: SparkSession, plan: ReplayPlan, times) -> DataFrame:
     schema = "slice_idx bigint, started_at timestamp, finished_at timestamp"
     tdf = spark.createDataFrame(times, schema)
-    # One row per non-empty slice: a small table.
-    out = outcomes(plan).join(tdf, on="slice_idx", how="left")
-    # Materialize now: the outcome rows must not trigger sends again.
-    rows = out.collect()
-    return spark.createDataFrame(rows, out.schema)
+    return _kept(outcomes(plan).join(tdf, on="slice_idx", how="left"))
+
+
+def _kept(report: DataFrame) -> DataFrame:
+    """The outcome rows as a stored table, so that reading them never sends again."""
+    path = staging_path(report.sparkSession, "replay-outcomes")
+    report.write.parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
 
 
 # ---------------------------------------------------------------------------
@@ -263,16 +266,19 @@ def publish_with(
     busy_wait_s: float = BUSY_RETRY_SECONDS,
     properties: dict | None = None,
 ) -> DataFrame:
-    """Send the plan through ``publisher``, slice by slice; returns outcome rows.
+    """Send the plan through ``publisher``, slice by slice; returns one outcome row per group.
 
     Every message carries ``properties`` plus ``original_ts`` (which wins a clash).
 
     Groups the plan already marks as failed are reported without sending.
     """
+    if len(plan.group_keys) > 2:
+        raise ValueError("a publisher sends to one hub; plan each hub on its own")
     ship_package(spark)
     n = publisher.partition_count()
     staged = _stage(spark, sendable_messages(plan))
-    results = []
+    sent_path = staging_path(spark, "replay-sent")
+    spark.createDataFrame([], _OUTCOME_SCHEMA).write.parquet(sent_path)
     for k in plan.slices(successful_only=True):
         part = _staged_slice(spark, staged, k)
         sent = (
@@ -280,12 +286,18 @@ def publish_with(
             .sortWithinPartitions("eh_partition", "seq")
             .mapInPandas(_sender(publisher, wait_ms, pace, busy_wait_s, properties), _OUTCOME_SCHEMA)
         )
-        results.extend(sent.collect())  # one row per destination of the slice: the barrier
-    sent_df = spark.createDataFrame(results, _OUTCOME_SCHEMA)
-    failed = outcomes(plan).where(F.col("error_class").isNotNull()).select(
-        "slice_idx", "eh_partition",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in _OUTCOME_SCHEMA.fields[2:8]],
-        "error_class", "error_message",
+        sent.write.mode("append").parquet(sent_path)  # the barrier: the slice is sent when this ends
+    sent = spark.read.schema(_OUTCOME_SCHEMA).parquet(sent_path)
+    sent = sent.withColumnsRenamed({"error_class": "send_class", "error_message": "send_message"})
+    planned = outcomes(plan).drop("n_events", "size_bytes", "n_batches")
+    delivered = F.col("send_class").isNull()
+    return _kept(
+        planned.join(sent, on=["slice_idx", "eh_partition"], how="left").select(
+            "slice_idx", "slice_start", "eh_partition", "n_events", "size_bytes", "n_batches",
+            F.when(delivered, F.col("start_ts")).alias("start_ts"),
+            F.when(delivered, F.col("end_ts")).alias("end_ts"),
+            F.coalesce("error_class", "send_class").alias("error_class"),
+            F.coalesce("error_message", "send_message").alias("error_message"),
+            "elapsed_ns", "started_at", "finished_at",
+        )
     )
-    rows = sent_df.unionByName(failed).collect()
-    return spark.createDataFrame(rows, _OUTCOME_SCHEMA)

@@ -24,7 +24,7 @@ from rewind.operators.events import (
     keyed_capture_events,
     stored_events,
 )
-from rewind.operators.publish import publish_to_table, sendable_messages
+from rewind.operators.publish import Publisher, publish_to_table, publish_with, sendable_messages
 from rewind.operators.replay_plan import DEFAULT_MAX_BATCH_BYTES, ReplayPlan, plan_replay
 from rewind.operators.slicing import DAY_MS, HOUR_MS
 from rewind.plans.archive import require_sendable, validation_reason
@@ -50,7 +50,14 @@ OUTCOME_COLUMNS = (
 
 
 class ReplayFailed(RuntimeError):
-    """At least one group failed; raised after every group was attempted."""
+    """At least one group failed; raised after every group was attempted.
+
+    ``result`` holds the outcome rows of all groups.
+    """
+
+    def __init__(self, message: str, result: ReplayResult | None = None):
+        super().__init__(message)
+        self.result = result
 
 
 @dataclass
@@ -68,7 +75,7 @@ class ReplayResult:
 
     def raise_if_failed(self) -> None:
         if self.failed:
-            raise ReplayFailed("at least one group failed; see the outcome rows")
+            raise ReplayFailed("at least one group failed; see the outcome rows", self)
 
 
 def replay(
@@ -85,14 +92,26 @@ def replay(
     slice_barrier: bool = True,
     extra_keys: Sequence[str] = (),
     partitions: int | None = None,
+    publisher: Publisher | None = None,
+    wait_ms: int = 260,
+    properties: dict | None = None,
 ) -> ReplayResult:
     """Replay ``events`` (``ts``, ``body``, ``eh_partition`` + order columns) to a table sink.
 
+    With ``publisher``, groups are sent through it instead: it names the number of
+    destinations, every message carries ``properties``, and each full batch is followed by
+    a pause of ``wait_ms``. A table sink needs neither.
+
     The event set is stored for the passes (bounds, planning, publishing) unless
     ``cache`` is false, and released when the replay ends. With ``partitions`` (N),
     destinations outside 0..N-1 stop the replay before anything is sent.
     """
-    sink_path = sink_path or staging_path(spark, "replay-sink")
+    if publisher is None:
+        sink_path = sink_path or staging_path(spark, "replay-sink")
+    elif sink_path is not None:
+        raise ValueError("give either a sink path or a publisher")
+    else:
+        partitions = publisher.partition_count()
     with stored_events(events, cache) as ev:
         plan = plan_replay(
             ev,
@@ -110,7 +129,10 @@ def replay(
         if plan.events is None:
             empty = spark.createDataFrame([], _outcome_schema(extra_keys, events))
             return ReplayResult(empty, plan, sink_path, False)
-        out = publish_to_table(spark, plan, sink_path, slice_barrier=slice_barrier)
+        if publisher is None:
+            out = publish_to_table(spark, plan, sink_path, slice_barrier=slice_barrier)
+        else:
+            out = publish_with(spark, plan, publisher, wait_ms=wait_ms, properties=properties)
         plan.release()
     failed = out.where(F.col("error_class").isNotNull()).limit(1).count() > 0
     return ReplayResult(out, plan, sink_path, failed)

@@ -10,7 +10,8 @@ Keys (all under ``spark.rewind.``):
   ``transform.endDate`` (``yyyy-MM-dd``, both or neither), ``transform.order``: query
   columns that order events of equal time (default: the body)
 * ``output.table.path``: the sink table; ``output.partitions``: its destination
-  count N; ``output.max_batch_bytes`` (default 262144), ``output.wait_ms`` (260)
+  count N (both only without a publisher); ``output.max_batch_bytes`` (default 262144),
+  ``output.wait_ms`` (260): a publisher's pause after each full batch
 
 Credentials of a sink are never logged; settings are validated before anything is
 sent.
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rewind.functions.sql import register_functions
 from rewind.operators.events import conform_events
+from rewind.operators.publish import Publisher
 from rewind.operators.replay_plan import DEFAULT_MAX_BATCH_BYTES
 from rewind.operators.slicing import HOUR_MS, date_range, step_millis
 from rewind.plans.replay import OUTCOME_COLUMNS, ReplayResult, capture_replay_of, replay
@@ -55,7 +57,7 @@ class JobSettings:
     step_ms: int
     start: str | None
     end: str | None
-    sink: TableSink
+    sink: TableSink | None
     max_batch_bytes: int
     wait_ms: int
     order: tuple[str, ...]
@@ -67,8 +69,11 @@ def _conf(spark: SparkSession) -> dict[str, str]:
     return {k[len(PREFIX):]: v for k, v in conf.items() if k.startswith(PREFIX)}
 
 
-def read_settings(spark: SparkSession) -> JobSettings:
-    """Parse and validate the job settings from the session configuration."""
+def read_settings(spark: SparkSession, table_sink: bool = True) -> JobSettings:
+    """Parse and validate the job settings from the session configuration.
+
+    Without ``table_sink`` the settings of the output table are neither needed nor read.
+    """
     conf = _conf(spark)
     aliases: dict[str, dict] = {}
     for key, value in conf.items():
@@ -99,9 +104,9 @@ def read_settings(spark: SparkSession) -> JobSettings:
     except ValueError as exc:
         raise SettingsError(str(exc)) from None
     for required in ("output.table.path", "output.partitions"):
-        if required not in conf:
+        if table_sink and required not in conf:
             raise SettingsError(f"missing required setting {PREFIX}{required}")
-    sink = TableSink(conf["output.table.path"], int(conf["output.partitions"]))
+    sink = TableSink(conf["output.table.path"], int(conf["output.partitions"])) if table_sink else None
     return JobSettings(
         inputs=inputs,
         query=query,
@@ -116,26 +121,35 @@ def read_settings(spark: SparkSession) -> JobSettings:
     )
 
 
-def run_from_settings(spark: SparkSession) -> ReplayResult:
+def run_from_settings(
+    spark: SparkSession, publisher: Publisher | None = None, properties: dict | None = None
+) -> ReplayResult:
     """Choose capture or query mode from the settings, replay, and return the result.
 
-    The sink is asked for its destination count before any routing.
+    The sink (the configured table, or ``publisher``) is asked for its destination count
+    before any routing. If a group failed, ``ReplayFailed`` is raised after all groups were
+    tried; it carries the result with the outcome rows. Otherwise ``totals()`` of the result
+    gives the events and bytes of each destination.
     """
-    s = read_settings(spark)
-    n = s.sink.partition_count()
+    s = read_settings(spark, table_sink=publisher is None)
+    n = (publisher or s.sink).partition_count()
     register_functions(spark, n)
     kw = dict(
-        sink_path=s.sink.path, step=s.step_ms, start=s.start, end=s.end,
+        sink_path=s.sink.path if s.sink else None, publisher=publisher, wait_ms=s.wait_ms,
+        properties=properties, step=s.step_ms, start=s.start, end=s.end,
         max_batch_bytes=s.max_batch_bytes, cache=s.cache,
     )
     if s.query is None:
-        return capture_replay_of(spark, capture_scan(spark, s.inputs), n=n, **kw)
-    register_inputs(spark, s.inputs)
-    order = s.order or ("body",)
-    events = conform_events(spark.sql(s.query), keep=tuple(c for c in order if c != "body"))
-    return replay(spark, events, order=("ts", *order), partitions=n, **kw)
+        result = capture_replay_of(spark, capture_scan(spark, s.inputs), n=n, **kw)
+    else:
+        register_inputs(spark, s.inputs)
+        order = s.order or ("body",)
+        events = conform_events(spark.sql(s.query), keep=tuple(c for c in order if c != "body"))
+        result = replay(spark, events, order=("ts", *order), partitions=n, **kw)
+    result.raise_if_failed()
+    return result
 
 
 def replay_from_settings(spark: SparkSession) -> DataFrame:
-    """Outcome rows of the configured replay (run it with ``run_from_settings`` to fail on errors)."""
+    """Outcome rows of the configured replay; a failed group fails the run once all were tried."""
     return run_from_settings(spark).outcomes.select(*OUTCOME_COLUMNS)

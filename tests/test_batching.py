@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rewind.operators.batching import (
-    first_break,
     label_chunk,
+    leave_chunk,
     next_fit,
     next_fit_sequential,
     summarize_chunk,
@@ -34,13 +34,8 @@ def _chunked(sizes, limit, cuts):
     for piece in pieces:
         out.extend(label_chunk(piece, limit, -1 if used is None else used, nb).tolist())
         s = summarize_chunk(piece, limit)
-        j1 = 0 if used is None else first_break(s["pv"], s["pj"], used, limit)
-        if j1 >= len(piece):
-            used += s["total"]
-        else:
-            k = int(np.searchsorted(np.asarray(s["oj"]), j1, side="right")) - 1
-            nb += s["on"][k]
-            used = s["ou"][k]
+        opened, used = leave_chunk(s["total"], s["op"], s["on"], s["ou"], used, limit)
+        nb += opened
     return out, nb
 
 
@@ -56,7 +51,14 @@ def test_chunked_equals_sequential(sizes, cuts):
     assert nb == expected[-1] + 1
 
 
-def test_spark_next_fit_matches_sequential_walk(spark):
+def test_summary_shrinks_as_a_chunk_grows():
+    sizes = np.random.default_rng(3).integers(1, 40, 200_000)
+    lengths = [len(summarize_chunk(sizes[:n], 20_000)["op"]) for n in (2_000, 20_000, 200_000)]
+    assert lengths[0] > 2 * lengths[1] > 4 * lengths[2]
+
+
+@pytest.mark.parametrize("broadcast_chunks", [500_000, 0])
+def test_spark_next_fit_matches_sequential_walk(spark, broadcast_chunks):
     rng = random.Random(7)
     rows = []
     for g in range(5):
@@ -71,7 +73,8 @@ def test_spark_next_fit_matches_sequential_walk(spark):
     df = spark.createDataFrame(rows, "g1 int, g2 int, i int, r double, size long")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
     try:
-        res = next_fit(df, ["g1", "g2"], ["i"], "size", 64, carry_cols=["r"], chunk_rows=7)
+        res = next_fit(df, ["g1", "g2"], ["i"], "size", 64, carry_cols=["r"], chunk_rows=7,
+                       max_broadcast_chunks=broadcast_chunks)
         got = res.events.orderBy("g1", "g2", "pos").collect()
         groups = {(r.g1, r.g2): r for r in res.groups.collect()}
     finally:

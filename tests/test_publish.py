@@ -7,11 +7,13 @@ import json
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from rewind.operators.publish import ServerBusyError, publish_with
 from rewind.operators.replay_plan import plan_replay
-from rewind.plans.replay import replay
+from rewind.plans.replay import ReplayFailed, replay
+from rewind.plans.settings import run_from_settings
 
 
 def _events(spark):
@@ -85,9 +87,52 @@ def test_publisher_paces_and_retries(spark, scratch_dir):
         assert all(x["props"]["source"] == "replay" and x["props"]["original_ts"] != "x" for x in lines)
 
 
-def test_destination_out_of_range_stops_before_sending(spark, scratch_dir):
-    import pytest
+class RefusingPublisher(RecordingPublisher):
+    """A made-up destination whose partition 1 refuses everything."""
+
+    def send_batch(self, partition, key, messages):
+        if partition == 1:
+            raise ConnectionError("refused")
+        super().send_batch(partition, key, messages)
+
+
+def test_configured_replay_sends_all_groups_then_fails(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "events")
+    good = F.col("body").isNotNull() & (F.octet_length("body") <= 64)
+    _events(spark).where(good).write.parquet(path)
+    conf = {
+        "inputs.made_up.path": path,
+        "inputs.made_up.format": "parquet",
+        "query": "SELECT * FROM made_up",
+        "transform.order": "seq",
+        "output.max_batch_bytes": "16",
+        "output.wait_ms": "40",
+    }
+    for k, v in conf.items():
+        spark.conf.set(f"spark.rewind.{k}", v)
+    sent, refused = os.path.join(scratch_dir, "sent"), os.path.join(scratch_dir, "refused")
+    os.makedirs(sent), os.makedirs(refused)
+    try:
+        result = run_from_settings(spark, RecordingPublisher(sent, 3), {"source": "settings"})
+        with pytest.raises(ReplayFailed) as failure:
+            run_from_settings(spark, RefusingPublisher(refused, 3))
+    finally:
+        for k in conf:
+            spark.conf.unset(f"spark.rewind.{k}")
+    assert {r.eh_partition: r.n_events for r in result.totals().collect()} == {0: 11, 1: 10, 2: 10}
+    first_group = result.outcomes.where("slice_idx = 0 and eh_partition = 0").first()
+    batches = [json.loads(x) for x in open(os.path.join(sent, "p0.jsonl"))][: first_group.n_batches]
+    assert len(batches) > 1 and all(b["t"] - a["t"] >= 0.04 for a, b in zip(batches, batches[1:]))
+    assert all(b["props"]["source"] == "settings" for b in batches)
+    tried = failure.value.result
+    assert tried.totals() is None
+    rows = tried.outcomes.collect()
+    assert len(rows) == result.outcomes.count()
+    assert all((r.error_class == "ConnectionError") == (r.eh_partition == 1) for r in rows)
+    assert sorted(os.listdir(refused)) == ["p0.jsonl", "p2.jsonl"]
 
+
+def test_destination_out_of_range_stops_before_sending(spark, scratch_dir):
     sink = os.path.join(scratch_dir, "sink")
     bad = _events(spark).withColumn("eh_partition", F.when(F.col("seq") == 5, 7).otherwise(F.col("eh_partition")))
     with pytest.raises(ValueError, match="outside 0..2"):
@@ -96,8 +141,6 @@ def test_destination_out_of_range_stops_before_sending(spark, scratch_dir):
 
 
 def test_validation_gates_the_replay(spark, scratch_dir):
-    import pytest
-
     from rewind.plans.archive import UnsendableRecords
     from rewind.plans.replay import validated_replay_of
     from tests.conftest import data_dir
