@@ -9,7 +9,7 @@ is confirmed in double precision.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,8 @@ from rewind.session import ship_package
 #: One of this many distinct vectors is a pivot, so a shard holds OVERLAP times as many on average.
 SHARD_ROWS = 1000
 OVERLAP = 3
+#: Components of pivots sent to the tasks at once (8 bytes each).
+BLOCK_VALUES = 4_000_000
 #: Out-links of a vector in the graph of a shard, and the close vectors they are chosen from.
 DEGREE, POOL = 24, 96
 #: A close vector is skipped if a chosen one is this much closer to it than the vector itself.
@@ -94,23 +96,51 @@ def range_search(x: np.ndarray, graph: np.ndarray, min_cosine: float) -> Iterato
         yield seen // n, seen % n
 
 
-def _shards(pivots: DataFrame):
-    """Assign vectors (node, label, embedding) to the shards of their nearest pivots."""
-    groups = {label: (rows["node"].to_numpy(), unit(rows["embedding"])) for label, rows in pivots.toPandas().groupby("label")}
-    shared = pivots.sparkSession.sparkContext.broadcast(groups)
+def pivot_blocks(pivots: DataFrame) -> Iterator[dict]:
+    """The pivots (node, label, embedding) in blocks of bounded size: ids and unit vectors by label."""
+    held, values = [], 0
+    for row in pivots.toLocalIterator():
+        held.append(row.asDict())
+        values += len(row["embedding"])
+        if values >= BLOCK_VALUES:
+            yield _by_label(held)
+            held, values = [], 0
+    if held:
+        yield _by_label(held)
 
-    def assign(batches):
+
+def _by_label(pivots: list[dict]) -> dict:
+    return {label: (rows["node"].to_numpy(), unit(rows["embedding"])) for label, rows in pd.DataFrame(pivots).groupby("label")}
+
+
+def _nearest(block) -> Callable:
+    """The nearest pivots of a block for each vector (node, label, embedding), with their distances."""
+
+    def search(batches):
         for batch in batches:
-            frame = batch.to_pandas()
-            for label, rows in frame.groupby("label"):
-                ids, centers = shared.value.get(label, (np.zeros(1, np.int64), None))
-                nearest = np.zeros((len(rows), 1), int)
-                if centers is not None:
-                    nearest = np.argsort(-(unit(rows["embedding"]) @ centers.T), axis=1)[:, :OVERLAP]
-                take = np.repeat(np.arange(len(rows)), nearest.shape[1])
-                yield pa.RecordBatch.from_pandas(rows.iloc[take].assign(shard=ids[nearest.ravel()]), schema=batch.schema.append(pa.field("shard", pa.int64())), preserve_index=False)
+            for label, rows in batch.to_pandas().groupby("label"):
+                if label not in block.value:
+                    continue
+                ids, centers = block.value[label]
+                far = 1 - unit(rows["embedding"]) @ centers.T
+                near = np.argsort(far, axis=1)[:, :OVERLAP]
+                columns = [np.repeat(rows["node"].to_numpy(), near.shape[1]), np.take_along_axis(far, near, 1).ravel(), ids[near.ravel()]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "far", "shard"])
 
-    return assign
+    return search
+
+
+def sharded(nodes: DataFrame) -> DataFrame:
+    """Vectors (node, label, embedding) once for each shard they fall into, those of their nearest pivots.
+
+    All vectors of a label without a pivot form one shard.
+    """
+    spark = nodes.sparkSession
+    near = spark.createDataFrame([], "node long, far double, shard long")
+    for block in pivot_blocks(nodes.where(f"pmod(xxhash64(node), {SHARD_ROWS}) = 0")):
+        near = near.union(nodes.mapInArrow(_nearest(spark.sparkContext.broadcast(block)), near.schema))
+    shards = near.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("far", "shard"))), 1, OVERLAP)["shard"].alias("shards"))
+    return nodes.join(shards, "node", "left").select(*nodes.columns, F.explode(F.coalesce("shards", F.array(F.lit(0).cast("long")))).alias("shard"))
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
@@ -123,7 +153,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
     vector are one node and are counted, not listed. An empty table gives an empty result.
 
     The graph search is approximate; ``recall`` measures it. One row in SHARD_ROWS is a
-    pivot that every task holds.
+    pivot; tasks hold a block of pivots of bounded size at a time.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -132,8 +162,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
     vectors = vectors.withColumn("node", F.when(usable, F.xxhash64("label", "embedding")))
     nodes = vectors.where("node is not null").groupBy("node").agg(F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
     nodes = stored(nodes, "nodes")
-    pivots = nodes.where(f"pmod(xxhash64(node), {SHARD_ROWS}) = 0").select("node", "label", "embedding")
-    sharded = stored(nodes.select("node", "label", "embedding").mapInArrow(_shards(pivots), "node long, label long, embedding array<double>, shard long"), "shards")
+    in_shards = stored(sharded(nodes.select("node", "label", "embedding")), "shards")
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["node"].to_numpy()
@@ -158,8 +187,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
         a, b = (np.concatenate(side) for side in zip(*pairs, strict=True))
         return pd.DataFrame({"a": a, "b": b})
 
-    lists = sharded.groupBy("label", "shard").applyInPandas(build, "node long, near array<long>").groupBy("node").agg(F.collect_list("near").alias("lists"))
-    found = sharded.join(lists, "node").groupBy("label", "shard").applyInPandas(search, "a long, b long").where("a != b")
+    lists = in_shards.groupBy("label", "shard").applyInPandas(build, "node long, near array<long>").groupBy("node").agg(F.collect_list("near").alias("lists"))
+    found = in_shards.join(lists, "node").groupBy("label", "shard").applyInPandas(search, "a long, b long").where("a != b")
     links = stored(found.distinct(), "vector-links")
 
     copies = nodes.select("node", "copies")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from rewind.llm.licenses import license_scan
+from rewind.llm import near_vectors as near_vectors_module
 from rewind.llm.near_vectors import near_vectors, recall, unit
 from rewind.llm.url_rules import judge_urls
 
@@ -65,3 +66,18 @@ def test_licences_are_found_and_inherited(spark):
     got = {r.path: (r.license, r.found_in) for r in license_scan(files).collect()}
     assert got == {p: (name, found) for p, _, name, found in rows}
     assert license_scan(files.limit(0)).collect() == []
+
+
+def test_blocks_of_pivots_give_the_same_shards_as_all_pivots_at_once(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(k, k % 2, rng.normal(size=8).tolist()) for k in range(300)] + [(300, 9, [1.0] * 8)]
+    nodes = spark.createDataFrame(rows, "node long, label long, embedding array<double>")
+    monkeypatch.setattr(near_vectors_module, "SHARD_ROWS", 20)
+
+    def shards():
+        return sorted((r["node"], r["shard"]) for r in near_vectors_module.sharded(nodes).collect())
+
+    whole = shards()
+    assert len(whole) > 2 * len(rows)
+    monkeypatch.setattr(near_vectors_module, "BLOCK_VALUES", 24)
+    assert shards() == whole
