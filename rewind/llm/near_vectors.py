@@ -30,8 +30,8 @@ BLOCK_VALUES = 4_000_000
 DEGREE, POOL = 24, 96
 #: A close vector is skipped if a chosen one is this much closer to it than the vector itself.
 ALPHA = 1.2
-#: Vectors compared with a shard at once.
-BLOCK = 512
+#: Vectors compared with a shard at once, and links of the graph followed at once.
+BLOCK, LINKS = 128, 50_000
 
 
 def unit(vectors) -> np.ndarray:
@@ -55,6 +55,7 @@ def pruned_graph(x: np.ndarray) -> np.ndarray:
         near[rows, at + rows] = -2
         picks = np.argsort(-near, axis=1, kind="stable")[:, pool]
         far = 1 - np.take_along_axis(near, picks, 1)
+        apart = 1 - x[picks] @ x[picks].transpose(0, 2, 1)
         left = np.ones(far.shape, bool)
         for k in range(DEGREE):
             some = left.any(1)
@@ -63,14 +64,29 @@ def pruned_graph(x: np.ndarray) -> np.ndarray:
             first = left.argmax(1)
             chosen = picks[rows, first]
             out[at + rows[some], k] = chosen[some]
-            between = 1 - np.einsum("npd,nd->np", x[picks], x[chosen])
-            left &= ALPHA * between > far
+            left &= ALPHA * apart[rows, first] > far
             left[rows, first] = False
     return out
 
 
-def range_search(x: np.ndarray, graph: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (row, other row) with at least ``min_cosine`` that walks on the graph find."""
+def cosines(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosines of rows ``a`` and ``b`` of unit vectors, pair by pair."""
+    return np.concatenate([np.einsum("nd,nd->n", x[a[k : k + LINKS]], x[b[k : k + LINKS]]) for k in range(0, max(len(a), 1), LINKS)])
+
+
+def follow(graph: tuple[np.ndarray, np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All links out of ``rows``: positions in ``rows`` and the rows linked to."""
+    first, near = graph
+    counts = first[rows + 1] - first[rows]
+    which = np.repeat(np.arange(len(rows)), counts)
+    return which, near[np.arange(len(which)) + np.repeat(first[rows] - np.cumsum(counts) + counts, counts)]
+
+
+def range_search(x: np.ndarray, graph: tuple[np.ndarray, np.ndarray], min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (row, other row) with at least ``min_cosine`` that walks on the graph find.
+
+    The graph has the first link of each row (and the number of links last), and the rows linked to.
+    """
     n = len(x)
     medoid = int((x @ x.mean(0)).argmax())
     for at in range(0, n, BLOCK):
@@ -78,22 +94,30 @@ def range_search(x: np.ndarray, graph: np.ndarray, min_cosine: float) -> Iterato
         here, best = np.full(len(own), medoid), x[own] @ x[medoid]
         moving = np.arange(len(own))
         while len(moving):  # greedily towards each vector
-            steps = graph[here[moving]]
-            near = np.where(steps >= 0, np.einsum("nkd,nd->nk", x[steps], x[own[moving]]), -2)
-            k = near.argmax(1)
-            better = near[np.arange(len(moving)), k] > best[moving] + 1e-12
-            moving, steps, near, k = moving[better], steps[better], near[better], k[better]
-            here[moving], best[moving] = steps[np.arange(len(moving)), k], near[np.arange(len(moving)), k]
-        seen = np.unique(np.concatenate((own * n + own, own[best >= min_cosine] * n + here[best >= min_cosine])))
-        edge = seen
+            which, steps = follow(graph, here[moving])
+            near = cosines(x, steps, own[moving[which]])
+            order = np.lexsort((near, which))
+            pick = order[np.flatnonzero(np.diff(which[order], append=-1))]
+            pick = pick[near[pick] > best[moving[which[pick]]] + 1e-12]
+            moving = moving[which[pick]]
+            here[moving], best[moving] = steps[pick], near[pick]
+        inside = np.zeros(len(own) * n, bool)
+        inside[np.arange(len(own)) * n + own] = True
+        inside[(np.arange(len(own)) * n + here)[best >= min_cosine]] = True
+        tried, edge = inside.copy(), np.flatnonzero(inside)
         while len(edge):  # outwards through all vectors within range
-            steps = graph[edge % n]
-            codes = np.unique(np.where(steps >= 0, (edge // n * n)[:, None] + steps, -1))
-            codes = np.setdiff1d(codes[codes >= 0], seen, assume_unique=True)
-            inside = np.concatenate([np.einsum("nd,nd->n", x[c // n], x[c % n]) >= min_cosine for c in np.array_split(codes, len(codes) // 50_000 + 1)])
-            edge = codes[inside]
-            seen = np.union1d(seen, edge)
-        yield seen // n, seen % n
+            found = []
+            for k in range(0, len(edge), LINKS // DEGREE):
+                part = edge[k : k + LINKS // DEGREE]
+                which, steps = follow(graph, part % n)
+                codes = part[which] // n * n + steps
+                codes = np.unique(codes[~tried[codes]])
+                tried[codes] = True
+                found.append(codes[cosines(x, own[codes // n], codes % n) >= min_cosine])
+            edge = np.concatenate(found)
+            inside[edge] = True
+        pairs = np.flatnonzero(inside)
+        yield own[pairs // n], pairs % n
 
 
 def pivot_blocks(pivots: DataFrame) -> Iterator[dict]:
@@ -176,13 +200,12 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["node"].to_numpy()
         x = unit(rows["embedding"])
-        order = np.argsort(ids)
-        wide = [np.unique(np.concatenate(near)) if len(near) else np.zeros(0, np.int64) for near in rows["lists"]]
-        graph = np.full((len(ids), max(map(len, wide)) or 1), -1)
-        for k, near in enumerate(wide):
-            at = np.minimum(np.searchsorted(ids, near, sorter=order), len(ids) - 1)
-            own = order[at][ids[order[at]] == near]
-            graph[k, : len(own)] = own
+        order, n = np.argsort(ids), len(ids)
+        owner = np.repeat(np.arange(n), [sum(map(len, lists)) for lists in rows["lists"]])
+        near = np.concatenate([part for lists in rows["lists"] for part in lists])
+        at = order[np.minimum(np.searchsorted(ids, near, sorter=order), n - 1)]
+        links = np.unique((owner * n + at)[ids[at] == near])
+        graph = np.searchsorted(links, np.arange(n + 1) * n), links % n
         pairs = [(ids[a], ids[b]) for a, b in range_search(x, graph, min_cosine)]
         a, b = (np.concatenate(side) for side in zip(*pairs, strict=True))
         return pd.DataFrame({"a": a, "b": b})
