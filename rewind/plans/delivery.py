@@ -323,3 +323,38 @@ SELECT l.log_id, l.run_id, l.hub_id, l.slice_start AT TIME ZONE 'UTC' AS slice_s
                AND o.partition = l.partition AND o.attempt > l.attempt) AS retried
 FROM log l WHERE l.stats IS NULL
 """
+
+
+def publish_latency_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each destination takes to accept a batch, beside its hub's present pause.
+
+    The batch log has a row for each send, resends included; rows with the same ``send_id``
+    count once. Percentiles are latencies that occur, the smallest that enough accepted
+    sends do not exceed; they are null where nothing was accepted.
+    """
+    sends = read_table(spark, tables_dir, "batch_log").dropDuplicates(["send_id"])
+    latency = (F.unix_micros("replied_at") - F.unix_micros("sent_at")) / 1000
+    sends = sends.withColumn("ms", F.when(F.col("exceptionClass").isNull(), latency))
+    by_destination = sends.groupBy("hub_id", "partition").agg(
+        F.count("*").alias("n_sends"),
+        F.count("ms").alias("n_accepted"),
+        F.count_if(F.col("exceptionClass") == "ServerBusyException").alias("n_busy"),
+        F.count_if(F.col("replied_at").isNull()).alias("n_unanswered"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY ms)").alias("p50_ms"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY ms)").alias("p95_ms"),
+        F.max("ms").alias("max_ms"),
+    )
+    hubs = _target_hubs(spark, tables_dir).select("hub_id", "wait_ms")
+    return by_destination.join(hubs, "hub_id", "left")
+
+
+PUBLISH_LATENCY_BY_BATCH_SQL = """
+WITH sends AS (SELECT DISTINCT ON (send_id) *, CASE WHEN exceptionClass IS NULL
+                      THEN (epoch_us(replied_at) - epoch_us(sent_at)) / 1000.0 END AS ms FROM batch_log)
+SELECT s.hub_id, s.partition, count(*) AS n_sends, count(ms) AS n_accepted,
+       count(*) FILTER (WHERE exceptionClass = 'ServerBusyException') AS n_busy,
+       count(*) FILTER (WHERE replied_at IS NULL) AS n_unanswered,
+       quantile_disc(ms, 0.5) AS p50_ms, quantile_disc(ms, 0.95) AS p95_ms, max(ms) AS max_ms,
+       any_value(t.wait_ms) AS wait_ms
+FROM sends s LEFT JOIN target_hubs t USING (hub_id) GROUP BY s.hub_id, s.partition
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rewind.operators import reports
 from rewind.operators.events import CAPTURE_ID, keyed_capture_events
 from rewind.operators.replay_plan import DEFAULT_MAX_BATCH_BYTES, ReplayPlan, plan_replay
-from rewind.operators.slicing import DAY_MS
+from rewind.operators.slicing import DAY_MS, anchor_millis, assign_slices
 from rewind.plans.tables import capture_records, hub_settings
 from rewind.plans.duck_sql import hub_by_id as _hub, keyed_walk as _walk, single_hub as _one
 
@@ -146,6 +146,28 @@ def colocate_partitions(spark: SparkSession, tables_dir: str, n: int = DEFAULT_P
     )
 
 
+def replay_skew_plan(spark: SparkSession, tables_dir: str, chunk_events: int = 20) -> DataFrame:
+    """Size of each (slice, destination) group in chunks of the batch planner, and its skew.
+
+    ``chunk_events`` is the most events that the planner handles as one chunk. Skew is the
+    group's events over the mean of its slice's groups: a high value is a hot destination.
+    """
+    events = keyed_capture_events(capture_records(spark, tables_dir), DEFAULT_PARTITIONS)
+    events = events.select("ts", "eh_partition", F.coalesce(F.octet_length("body"), F.lit(0)).alias("size"))
+    groups = (
+        assign_slices(events, anchor_millis(events) or 0, DAY_MS)
+        .groupBy("slice_idx", "eh_partition")
+        .agg(F.count("*").alias("n_events"), F.sum("size").alias("size_bytes"))
+        .withColumn("n_chunks", F.ceil(F.col("n_events") / chunk_events))
+    )
+    of_slice = Window.partitionBy("slice_idx")  # one row per destination
+    return groups.select(
+        "*",
+        F.sum("n_chunks").over(of_slice).alias("slice_chunks"),
+        (F.col("n_events") / F.avg("n_events").over(of_slice)).alias("skew"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what the plans above return
 # ---------------------------------------------------------------------------
@@ -198,3 +220,13 @@ COLOCATE_PARTITIONS_SQL = f"""
 WITH RECURSIVE {_walk(_one(12))}
 SELECT eh_partition, eh_partition AS task, count(*) AS n_events, 1 AS n_tasks_with_rows FROM packed GROUP BY eh_partition
 """
+
+REPLAY_SKEW_PLAN_SQL = f"""
+WITH RECURSIVE {_walk(_one(12))},
+sized AS (SELECT slice_idx, eh_partition, count(*) AS n_events, CAST(sum(coalesce(sz, 0)) AS BIGINT) AS size_bytes
+          FROM packed GROUP BY slice_idx, eh_partition)
+SELECT *, CAST(ceil(n_events / 20.0) AS BIGINT) AS n_chunks,
+       CAST(sum(ceil(n_events / 20.0)) OVER (PARTITION BY slice_idx) AS BIGINT) AS slice_chunks,
+       n_events / avg(n_events) OVER (PARTITION BY slice_idx) AS skew
+FROM sized
+"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = (
-    "capture_records", "app_messages", "devices", "target_hubs", "delivery_log", "ingest_progress",
+    "capture_records", "app_messages", "devices", "target_hubs", "delivery_log", "batch_log", "ingest_progress",
 )
 
 

@@ -13,6 +13,7 @@ CASES = {
     "duplicate_delivery_check": (delivery.duplicate_delivery_check, delivery.DUPLICATE_DELIVERY_CHECK_SQL),
     "error_class_counts": (delivery.error_class_counts, delivery.ERROR_CLASS_COUNTS_SQL),
     "failure_report": (delivery.failure_report, delivery.FAILURE_REPORT_SQL),
+    "publish_latency_by_batch": (delivery.publish_latency_by_batch, delivery.PUBLISH_LATENCY_BY_BATCH_SQL),
     "duplicate_capture_report": (archive.duplicate_capture_report, archive.DUPLICATE_CAPTURE_REPORT_SQL),
     "late_records": (archive.late_records, archive.LATE_RECORDS_SQL),
     "sequence_gaps": (archive.sequence_gaps, archive.SEQUENCE_GAPS_SQL),
@@ -39,6 +40,7 @@ CASES = {
     "ordered_events": (keyed.ordered_events, keyed.ORDERED_EVENTS_SQL),
     "pack_batches": (keyed.pack_batches, keyed.PACK_BATCHES_SQL),
     "dry_run_plan": (keyed.dry_run_plan, keyed.DRY_RUN_PLAN_SQL),
+    "replay_skew_plan": (keyed.replay_skew_plan, keyed.REPLAY_SKEW_PLAN_SQL),
     "paced_publish": (keyed.paced_publish, keyed.PACED_PUBLISH_SQL),
     "keyed_capture_replay": (replay.keyed_capture_replay, replay.KEYED_CAPTURE_REPLAY_SQL),
     "capture_day_replay": (replay.capture_day_replay, replay.CAPTURE_DAY_REPLAY_SQL),
