@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rewind.llm.contamination import without_items
-from rewind.llm.near_duplicates import near_duplicates
+from rewind.llm.near_duplicates import without_near_duplicates
 from rewind.llm.quality import keep_good, measure, train
 from rewind.llm.repeats import without_repeats
 from rewind.llm.staging import stored
@@ -26,8 +26,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def near_duplicate_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without_near_duplicates(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

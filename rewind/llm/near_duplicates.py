@@ -236,6 +236,23 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 75, id_col: str = "do
     )
 
 
+def without_near_duplicates(docs: DataFrame, similarity_pct: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of near duplicates, with all its columns.
+
+    A row is known by its id and text together: ids can be null, or stand for several texts.
+    The smallest id of a group stays, a null only if there is no other. Rows that repeat both
+    id and text are one document, of which any one row stays.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    found = near_duplicates(docs.select(key.alias("doc_id"), F.col(text_col).alias("text")), similarity_pct)
+    rows = found.groupBy("doc_id").agg(F.count("*").alias("n"), F.first("kept").alias("kept"))
+    marked = stored(rows.where("not kept or n > 1").withColumnRenamed("doc_id", "row_key"), "marked")
+    keyed = docs.withColumn("row_key", key)
+    single = keyed.join(marked, "row_key", "left_anti")
+    repeated = keyed.join(marked.where("kept"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.union(repeated).select(docs.columns)
+
+
 def _own_text(batches):
     """Keep the rows whose text has the set that the row names (ids can repeat)."""
     for batch in batches:
