@@ -1,10 +1,9 @@
-"""Near-duplicate embeddings by search on a pruned neighbour graph.
+"""Near-duplicate embeddings by search in all shards within reach.
 
-Vectors fall into overlapping shards around pivots. Each shard links every vector to a
-pruned choice of close ones that keeps directions apart; the shards' adjacency lists are
-united. A search then walks the graph from the shard's medoid and from the vector itself
-towards it, and from every vector within range on to that one's neighbours. Each link found
-is confirmed in double precision.
+Every vector lives in the shard of its nearest pivot and is sent as a query to each shard
+that can hold a vector close enough to it. There it is compared in double precision with all
+that live there. Links are counted, not listed: of those between a query and a shard, only
+as many are kept as connect the same vectors.
 """
 
 from __future__ import annotations
@@ -21,17 +20,14 @@ from rewind.llm.components import components
 from rewind.llm.staging import stored
 from rewind.session import ship_package
 
-#: One of this many distinct vectors is a pivot, so a shard holds OVERLAP times as many on average.
+#: One of this many distinct vectors is a pivot, so as many live in a shard on average.
 SHARD_ROWS = 1000
-OVERLAP = 3
 #: Components of pivots sent to the tasks at once (8 bytes each).
 BLOCK_VALUES = 4_000_000
-#: Out-links of a vector in the graph of a shard, and the close vectors they are chosen from.
-DEGREE, POOL = 24, 96
-#: A close vector is skipped if a chosen one is this much closer to it than the vector itself.
-ALPHA = 1.2
-#: Vectors compared with a shard at once, and links of the graph followed at once.
-BLOCK, LINKS = 128, 50_000
+#: Queries that one task compares with a shard, and those compared at once.
+QUERIES, BLOCK = 20_000, 128
+#: Radians by which rounding may shift an angle.
+ROUNDING = 1e-6
 
 
 def unit(vectors) -> np.ndarray:
@@ -41,85 +37,6 @@ def unit(vectors) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def pruned_graph(x: np.ndarray) -> np.ndarray:
-    """Robust-pruned neighbours of each row of unit vectors: a matrix padded with -1."""
-    n = len(x)
-    out = np.full((n, DEGREE), -1)
-    if n < 2:
-        return out
-    # The closest ones, and some at every distance: without these a dense group falls apart.
-    pool = np.unique(np.concatenate((np.arange(min(POOL, n - 1)), np.geomspace(1, n - 1, POOL // 2).astype(int) - 1)))
-    for at in range(0, n, BLOCK):
-        near = x[at : at + BLOCK] @ x.T
-        rows = np.arange(len(near))
-        near[rows, at + rows] = -2
-        picks = np.argsort(-near, axis=1, kind="stable")[:, pool]
-        far = 1 - np.take_along_axis(near, picks, 1)
-        apart = 1 - x[picks] @ x[picks].transpose(0, 2, 1)
-        left = np.ones(far.shape, bool)
-        for k in range(DEGREE):
-            some = left.any(1)
-            if not some.any():
-                break
-            first = left.argmax(1)
-            chosen = picks[rows, first]
-            out[at + rows[some], k] = chosen[some]
-            left &= ALPHA * apart[rows, first] > far
-            left[rows, first] = False
-    return out
-
-
-def cosines(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cosines of rows ``a`` and ``b`` of unit vectors, pair by pair."""
-    return np.concatenate([np.einsum("nd,nd->n", x[a[k : k + LINKS]], x[b[k : k + LINKS]]) for k in range(0, max(len(a), 1), LINKS)])
-
-
-def follow(graph: tuple[np.ndarray, np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All links out of ``rows``: positions in ``rows`` and the rows linked to."""
-    first, near = graph
-    counts = first[rows + 1] - first[rows]
-    which = np.repeat(np.arange(len(rows)), counts)
-    return which, near[np.arange(len(which)) + np.repeat(first[rows] - np.cumsum(counts) + counts, counts)]
-
-
-def range_search(x: np.ndarray, graph: tuple[np.ndarray, np.ndarray], min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (row, other row) with at least ``min_cosine`` that walks on the graph find.
-
-    The graph has the first link of each row (and the number of links last), and the rows linked to.
-    """
-    n = len(x)
-    medoid = int((x @ x.mean(0)).argmax())
-    for at in range(0, n, BLOCK):
-        own = np.arange(at, min(n, at + BLOCK))
-        here, best = np.full(len(own), medoid), x[own] @ x[medoid]
-        moving = np.arange(len(own))
-        while len(moving):  # greedily towards each vector
-            which, steps = follow(graph, here[moving])
-            near = cosines(x, steps, own[moving[which]])
-            order = np.lexsort((near, which))
-            pick = order[np.flatnonzero(np.diff(which[order], append=-1))]
-            pick = pick[near[pick] > best[moving[which[pick]]] + 1e-12]
-            moving = moving[which[pick]]
-            here[moving], best[moving] = steps[pick], near[pick]
-        inside = np.zeros(len(own) * n, bool)
-        inside[np.arange(len(own)) * n + own] = True
-        inside[(np.arange(len(own)) * n + here)[best >= min_cosine]] = True
-        tried, edge = inside.copy(), np.flatnonzero(inside)
-        while len(edge):  # outwards through all vectors within range
-            found = []
-            for k in range(0, len(edge), LINKS // DEGREE):
-                part = edge[k : k + LINKS // DEGREE]
-                which, steps = follow(graph, part % n)
-                codes = part[which] // n * n + steps
-                codes = np.unique(codes[~tried[codes]])
-                tried[codes] = True
-                found.append(codes[cosines(x, own[codes // n], codes % n) >= min_cosine])
-            edge = np.concatenate(found)
-            inside[edge] = True
-        pairs = np.flatnonzero(inside)
-        yield own[pairs // n], pairs % n
-
-
 def pivot_blocks(pivots: DataFrame) -> Iterator[dict]:
     """The pivots (node, label, embedding) in blocks of bounded size: ids and unit vectors by label."""
     held, values = [], 0
@@ -137,8 +54,8 @@ def _by_label(pivots: list[dict]) -> dict:
     return {label: (rows["node"].to_numpy(), unit(rows["embedding"])) for label, rows in pd.DataFrame(pivots).groupby("label")}
 
 
-def _nearest(block) -> Callable:
-    """The nearest pivots of a block for each vector (node, label, embedding), with their distances."""
+def _within_reach(block, reach: float) -> Callable:
+    """The pivots of a block up to ``reach`` farther from a vector (node, label, embedding) than its nearest one there."""
 
     def search(batches):
         for batch in batches:
@@ -146,25 +63,55 @@ def _nearest(block) -> Callable:
                 if label not in block.value:
                     continue
                 ids, centers = block.value[label]
-                far = 1 - unit(rows["embedding"]) @ centers.T
-                near = np.argsort(far, axis=1)[:, :OVERLAP]
-                columns = [np.repeat(rows["node"].to_numpy(), near.shape[1]), np.take_along_axis(far, near, 1).ravel(), ids[near.ravel()]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "far", "shard"])
+                nodes, x = rows["node"].to_numpy(), unit(rows["embedding"])
+                for at in range(0, len(x), BLOCK):
+                    far = np.arccos(np.clip(x[at : at + BLOCK] @ centers.T, -1, 1))
+                    which, near = np.nonzero(far <= far.min(1, keepdims=True) + reach)
+                    columns = [nodes[at + which], far[which, near], ids[near]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "far", "shard"])
 
     return search
 
 
-def sharded(nodes: DataFrame) -> DataFrame:
-    """Vectors (node, label, embedding) once for each shard they fall into, those of their nearest pivots.
+def sharded(nodes: DataFrame, min_cosine: float = 0.93) -> DataFrame:
+    """The shards that each vector (node, label, embedding) has to be compared with: rows (node, label, shard, home).
 
-    All vectors of a label without a pivot form one shard.
+    ``home`` marks the shard a vector lives in, that of its nearest pivot. Let a vector x be
+    within an angle t of y. By the triangle inequality x's pivot is at most 2 t farther from
+    y than y's own, so y meets x there. All vectors of a label without a pivot form one shard.
     """
     spark = nodes.sparkSession
+    reach = 2 * float(np.arccos(np.clip(min_cosine, -1, 1))) + ROUNDING
     near = spark.createDataFrame([], "node long, far double, shard long")
     for block in pivot_blocks(nodes.where(f"pmod(xxhash64(node), {SHARD_ROWS}) = 0")):
-        near = near.union(nodes.mapInArrow(_nearest(spark.sparkContext.broadcast(block)), near.schema))
-    shards = near.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("far", "shard"))), 1, OVERLAP)["shard"].alias("shards"))
-    return nodes.join(shards, "node", "left").select(*nodes.columns, F.explode(F.coalesce("shards", F.array(F.lit(0).cast("long")))).alias("shard"))
+        near = near.union(nodes.mapInArrow(_within_reach(spark.sparkContext.broadcast(block), reach), near.schema))
+    shards = near.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("far", "shard"))).alias("near"))
+    shards = shards.select("node", F.expr(f"transform(filter(near, p -> p.far <= near[0].far + {reach!r}D), p -> p.shard)").alias("shards"))
+    alone = F.array(F.lit(0).cast("long"))
+    return nodes.select("node", "label").join(shards, "node", "left").select("node", "label", F.posexplode(F.coalesce("shards", alone)).alias("place", "shard")).selectExpr("node", "label", "shard", "place = 0 home")
+
+
+def _compared(min_cosine: float) -> Callable:
+    """Links of queries to the vectors that live in a shard: how many, and enough of them to connect the same vectors."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, x, lives = rows["node"].to_numpy(), unit(rows["embedding"]), rows["lives"].to_numpy()
+        here, queries = np.flatnonzero(lives), np.flatnonzero(~lives)
+        copies, there = rows["copies"].to_numpy(float)[here], x[here].T
+        group = np.arange(len(here))  # the first of those already connected
+        found = []
+        for at in range(0, len(queries), BLOCK):
+            own = queries[at : at + BLOCK]
+            near = (x[own] @ there >= min_cosine) & (ids[own][:, None] != ids[here])
+            linked = near @ copies
+            for k in np.flatnonzero(linked):
+                groups = np.unique(group[near[k]])
+                if len(groups) > 1:
+                    group[np.isin(group, groups)] = groups[0]
+                found.append((ids[own[k]], int(linked[k]), ids[here[groups]]))
+        return pd.DataFrame(found, columns=["node", "linked", "near"])
+
+    return compare
 
 
 def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
@@ -176,8 +123,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
     hold null or non-finite components, link with nothing. Rows with the same label and
     vector are one node and are counted, not listed. An empty table gives an empty result.
 
-    The graph search is approximate; ``recall`` measures it. One row in SHARD_ROWS is a
-    pivot; tasks hold a block of pivots of bounded size at a time.
+    No link is missed, which ``recall`` can confirm. Where vectors have no clusters, many
+    shards are within reach, and the work grows with the square of a label's distinct vectors.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -186,40 +133,21 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
     vectors = vectors.withColumn("node", F.when(usable, F.xxhash64("label", "embedding")))
     nodes = vectors.where("node is not null").groupBy("node").agg(F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
     nodes = stored(nodes, "nodes")
-    in_shards = stored(sharded(nodes.select("node", "label", "embedding")), "shards")
-
-    def build(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["node"].to_numpy()
-        graph = pruned_graph(unit(rows["embedding"]))
-        lists = [r[r >= 0].tolist() for r in graph]
-        for k, row in enumerate(graph[:, :2]):  # a vector's closest ones link back, so that it can be reached
-            for near in row[row >= 0]:
-                lists[near].append(k)
-        return pd.DataFrame({"node": ids, "near": [ids[r] for r in lists]})
-
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["node"].to_numpy()
-        x = unit(rows["embedding"])
-        order, n = np.argsort(ids), len(ids)
-        owner = np.repeat(np.arange(n), [sum(map(len, lists)) for lists in rows["lists"]])
-        near = np.concatenate([part for lists in rows["lists"] for part in lists])
-        at = order[np.minimum(np.searchsorted(ids, near, sorter=order), n - 1)]
-        links = np.unique((owner * n + at)[ids[at] == near])
-        graph = np.searchsorted(links, np.arange(n + 1) * n), links % n
-        pairs = [(ids[a], ids[b]) for a, b in range_search(x, graph, min_cosine)]
-        a, b = (np.concatenate(side) for side in zip(*pairs, strict=True))
-        return pd.DataFrame({"a": a, "b": b})
-
-    lists = in_shards.groupBy("label", "shard").applyInPandas(build, "node long, near array<long>").groupBy("node").agg(F.collect_list("near").alias("lists"))
-    found = in_shards.join(lists, "node").groupBy("label", "shard").applyInPandas(search, "a long, b long").where("a != b")
-    links = stored(found.distinct(), "vector-links")
+    visits = stored(sharded(nodes, min_cosine), "visits")
+    tasks = visits.groupBy("label", "shard").agg(F.ceil(F.count("*") / QUERIES).alias("tasks"))
+    visits = visits.join(F.broadcast(tasks), ["label", "shard"])
+    queries = visits.select("node", "label", "shard", F.expr("pmod(xxhash64(node, 1), tasks)").alias("task"), F.lit(False).alias("lives"))
+    living = visits.where("home").select("node", "label", "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"), F.lit(True).alias("lives"))
+    meeting = queries.union(living).join(nodes.select("node", "embedding", "copies"), "node")
+    found = stored(meeting.groupBy("label", "shard", "task").applyInPandas(_compared(min_cosine), "node long, linked long, near array<long>"), "vector-links")
+    links = found.select(F.col("node").alias("a"), F.explode("near").alias("b"))
 
     copies = nodes.select("node", "copies")
-    linked = links.union(links.selectExpr("b a", "a b")).distinct().join(copies.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.sum("copies").alias("linked"))
+    linked = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     labels = components(links)
     grouped = (
         vectors.select("vec_id", "node")
-        .join(copies.join(linked.withColumnRenamed("a", "node"), "node", "left").join(labels, "node", "left").selectExpr("node", "copies - 1 + coalesce(linked, 0) n_links", "coalesce(root, node) root"), "node", "left")
+        .join(copies.join(linked, "node", "left").join(labels, "node", "left").selectExpr("node", "copies - 1 + coalesce(linked, 0) n_links", "coalesce(root, node) root"), "node", "left")
     )
     first = grouped.where("root is not null").groupBy("root").agg(F.min("vec_id").alias("first_id"))
     own = F.coalesce("first_id", "vec_id")

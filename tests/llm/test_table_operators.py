@@ -30,6 +30,18 @@ def test_vector_links_match_brute_force(spark):
     assert near_vectors(table.limit(0)).collect() == []
 
 
+def test_no_link_is_lost_in_a_group_with_many_pivots(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors_module, "SHARD_ROWS", 20)
+    monkeypatch.setattr(near_vectors_module, "QUERIES", 300)
+    rng = np.random.default_rng(5)
+    x = unit(np.concatenate((unit(rng.normal(size=(1, 64))) + rng.normal(size=(1200, 64)) * 0.033, rng.normal(size=(200, 64)))))
+    near = x @ x.T >= 0.93
+    assert 0.2 < near[:1200, :1200].mean() < 0.99
+    found = near_vectors(spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate((near.sum(1) - 1).tolist()))
+    assert {r.component_id for r in found if r.n_links} == {0}
+
+
 def test_urls_match_a_scan_of_all_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/a", "block"), ("net", "/a/b", "allow"), ("net", "/a/b/c", "block")]
     hosts, paths = ["example.com", "www.example.com", "xexample.com", "a.net", "net", "org", "WWW.Example.COM"], ["", "/", "/en/", "/en/x?q=/a", "/a", "/a/b/", "/a/b/c/d#x", "/ab", "/é"]
