@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rewind.llm.staging import stored
+
 #: Public licence notices as they stand in file headers.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -33,21 +33,23 @@ _LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-][^/]*)?$"
 _TERM = "[^a-z0-9]+"
 
 
-def _terms(text: str) -> list[str]:
-    return sorted({t for t in re.split(_TERM, text.lower()) if t})
+def _words(text: str) -> list[str]:
+    return [t for t in re.split(_TERM, text.lower()) if t]
+
+
+def _all_words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), _TERM), "")
 
 
-def _line_terms(text: Column) -> Column:
-    return F.array_remove(F.array_distinct(F.split(F.lower(text), _TERM)), "")
+def _term_set(words: Column) -> Column:
+    return F.array_sort(F.array_distinct(words))
 
 
-def term_weights(files: DataFrame, terms: list[str]) -> tuple[dict[str, float], float]:
-    """Inverse document frequencies of ``terms`` over all files, and that of an unseen term."""
-    known = F.array(*map(F.lit, terms))
+def term_weights(files: DataFrame) -> tuple[DataFrame, float]:
+    """Inverse document frequencies (term, weight) of all terms of the files, and that of a term in none."""
     total = files.count()
-    counts = files.select(F.explode(F.array_intersect(_line_terms(F.col("text")), known)).alias("term")).groupBy("term").count().collect()
-    found = {r["term"]: r["count"] for r in counts}
-    return {t: 1 + math.log((total + 1) / (found.get(t, 0) + 1)) for t in terms}, 1 + math.log(total + 1)
+    counts = files.select(F.explode(F.array_distinct(_all_words(F.col("text")))).alias("term")).groupBy("term").count()
+    return stored(counts.selectExpr("term", f"1 + ln({total + 1} / (count + 1)) weight"), "term-weights"), 1 + math.log(total + 1)
 
 
 def _rare_terms(weights: dict[str, float], min_cosine: float) -> set[str]:
@@ -62,10 +64,6 @@ def _rare_terms(weights: dict[str, float], min_cosine: float) -> set[str]:
     return set(rare)
 
 
-def _or_zero(weights: Column, term: Column) -> Column:
-    return F.coalesce(weights[term], F.lit(0.0))
-
-
 def license_scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, min_cosine: float = MIN_COSINE, path_col: str = "path", text_col: str = "text") -> DataFrame:
     """Find the licence of every file: rows (path, license, similarity, found_in).
 
@@ -74,38 +72,37 @@ def license_scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     of the nearest folder on its path, its own included, that has a licence file with a
     notice; ``found_in`` names that folder, and similarity is the licence file's. Otherwise
     license is null. All rows stay; null paths inherit nothing, null texts hold no notice.
-    Only the frequencies of the notices' terms reach the driver.
+    Terms weigh by their
+    frequency over all files; only the weights of the notices' terms reach the driver.
     """
     files = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    vocabulary = sorted({t for _, notice in notices for t in _terms(notice)})
-    weights, unseen = term_weights(files, vocabulary)
-    of = [{t: weights[t] for t in _terms(notice)} for _, notice in notices]
-    rare = sorted(set().union(*(_rare_terms(w, min_cosine) for w in of)))
-
-    known = F.create_map(*(F.lit(x) for item in weights.items() for x in item))
-    square = {t: w * w for t, w in weights.items()}
-
-    def total(terms: Column, of_term: Callable[[Column], Column]) -> Column:
-        return F.aggregate(terms, F.lit(0.0), lambda so_far, t: so_far + of_term(t))
-
-    def best(line: Column) -> Column:
-        terms = _line_terms(line)
-        norm = F.sqrt(total(terms, lambda t: F.pow(F.coalesce(known[t], F.lit(unseen)), F.lit(2.0))))
-        scores = []
-        for (name, _), w in zip(notices, of, strict=True):
-            own = F.create_map(*(F.lit(x) for t in w for x in (t, square[t])))
-            dot = total(terms, partial(_or_zero, own))
-            scores.append(F.struct((dot / norm / math.sqrt(sum(square[t] for t in w))).alias("similarity"), F.lit(name).alias("license")))
-        return F.array_max(F.array(*scores))
-
-    candidates = F.filter(F.split("text", "\n"), lambda line: F.lower(line).rlike(rf"(^|[^a-z0-9])({'|'.join(rare)})($|[^a-z0-9])"))
-    own = F.array_max(F.transform(candidates, best))
+    wordings = [(name, _words(text)) for name, text in notices]
+    weights, unseen = term_weights(files)
+    vocabulary = {t for _, words in wordings for t in words}
+    known = {r["term"]: r["weight"] for r in weights.where(F.col("term").isin(*vocabulary)).collect()}
+    of = [{t: known.get(t, unseen) for t in words} for _, words in wordings]
+    rare = [_rare_terms(w, min_cosine) for w in of[: len(notices)]]
+
+    text_key, licence_file = F.xxhash64("text").alias("text_key"), F.regexp_extract("path", r"([^/]*)$", 1).rlike(_LICENSE_FILE)
+    holds_rare = rf"(^|[^a-z0-9])({'|'.join(sorted(set().union(*rare)))})($|[^a-z0-9])"
+    noticed = files.where(F.lower("text").rlike(holds_rare)).select(text_key, "text")
+    lines = F.transform(F.filter(F.split("text", "\n"), lambda line: F.lower(line).rlike(holds_rare)), lambda line: _term_set(_all_words(line)))
+    parts = noticed.select("text_key", F.explode(lines).alias("terms"))
+    parts = stored(parts.select("text_key", F.xxhash64("terms").alias("part"), "terms").distinct(), "license-parts")
+
+    square = F.col("weight") * F.col("weight")
+    shared = [F.sum(F.when(F.col("term").isin(*w), square).otherwise(0.0)).alias(f"shared{k}") for k, w in enumerate(of)]
+    summed = parts.select("part", "terms").dropDuplicates(["part"]).select("part", F.explode("terms").alias("term")).join(weights, "term").groupBy("part").agg(F.sum(square).alias("norm"), *shared)
+    scores = [
+        F.struct((F.col(f"shared{k}") / F.sqrt("norm") / math.sqrt(sum(v * v for v in w.values()))).alias("similarity"), F.lit(name).alias("license"))
+        for k, ((name, _), w) in enumerate(zip(wordings, of, strict=True))
+    ]
+    scored = summed.select("part", F.array_max(F.array(*scores)).alias("own")).where(F.col("own.similarity") >= min_cosine)
+    own = parts.select("text_key", "part").join(scored, "part").groupBy("text_key").agg(F.max("own").alias("own"))
     folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    scanned = files.select("path", folder.alias("folder"), own.alias("own"))
-    own = F.when(F.col("own.similarity") >= min_cosine, F.col("own"))
-    scanned = scanned.select("path", "folder", own.alias("own"))
+    scanned = stored(files.select("path", folder.alias("folder"), text_key).join(own, "text_key", "left").select("path", "folder", "own"), "scanned")
 
-    licensed = scanned.where("own is not null").where(F.regexp_extract("path", r"([^/]*)$", 1).rlike(_LICENSE_FILE)).groupBy("folder").agg(F.max("own").alias("given"))
+    licensed = scanned.where("own is not null").where(licence_file).groupBy("folder").agg(F.max("own").alias("given"))
     above = F.expr("transform(sequence(1, size(split(folder, '/'))), n -> array_join(slice(split(folder, '/'), 1, n), '/'))")
     folders = scanned.select("folder").where("folder is not null").distinct().select("folder", F.explode(F.array_union(above, F.array(F.lit("")))).alias("up"))
     given = folders.join(licensed.withColumnRenamed("folder", "up"), "up").groupBy("folder").agg(F.max_by(F.struct("up", "given"), F.length("up")).alias("inherited"))

@@ -80,6 +80,13 @@ def test_licences_are_found_and_inherited(spark):
     assert license_scan(files.limit(0)).collect() == []
 
 
+def test_common_words_beside_a_notice_do_not_hide_it(spark):
+    rows = [("a.txt", "Released under the MIT License. was"), ("b.txt", "was for Licensed under the Apache License, Version 2.0. was for")]
+    rows += [(f"{k}.txt", f"it was for the {k}th time") for k in range(400)]
+    got = {r.path: r.license for r in license_scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {p: name for p, name in got.items() if name} == {"a.txt": "MIT", "b.txt": "Apache-2.0"}
+
+
 def test_blocks_of_pivots_give_the_same_shards_as_all_pivots_at_once(spark, monkeypatch):
     rng = np.random.default_rng(4)
     rows = [(k, k % 2, rng.normal(size=8).tolist()) for k in range(300)] + [(300, 9, [1.0] * 8)]
