@@ -1,13 +1,16 @@
 """Licences of files by notice, or by the licence file of the nearest folder above.
 
-Every line of a file is compared with licence notices as sparse TF-IDF vectors. Only lines
-that hold a term rare enough to reach the wanted similarity are compared at all.
+Lines of a file, and stretches of words that may run over several lines or stand inside one,
+are compared with licence notices as sparse TF-IDF vectors; licence files are also compared
+as a whole with full licence texts. Only lines and stretches that hold a term rare enough to
+reach the wanted similarity are compared at all.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +36,11 @@ _LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-][^/]*)?$"
 _TERM = "[^a-z0-9]+"
 
 
+def license_texts() -> list[tuple[str, str]]:
+    """Full licence texts by name."""
+    return [(p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+
+
 def _words(text: str) -> list[str]:
     return [t for t in re.split(_TERM, text.lower()) if t]
 
@@ -64,19 +72,36 @@ def _rare_terms(weights: dict[str, float], min_cosine: float) -> set[str]:
     return set(rare)
 
 
+def _stretches(words: Column, notices: list[list[str]], rare: list[set[str]]) -> Column:
+    """Term sets of the stretches of words that lie as a notice does around one of its rare terms."""
+    places: dict[str, set[tuple[int, int]]] = {}
+    for notice, terms in zip(notices, rare, strict=True):
+        for k, word in enumerate(notice):
+            if word in terms:
+                places.setdefault(word, set()).add((k, len(notice)))
+    around = F.create_map(*(c for word, at in places.items() for c in (F.lit(word), F.array(*(F.struct(F.lit(k).alias("before"), F.lit(n).alias("n")) for k, n in sorted(at))))))
+    found = F.filter(F.transform(words, lambda w, k: F.struct(w.alias("word"), k.alias("at"))), lambda w: w["word"].isin(*places))
+
+    def stretch(at: Column, place: Column) -> Column:
+        return _term_set(F.slice(words, F.greatest(at - place["before"], F.lit(0)) + 1, place["n"]))
+
+    return F.flatten(F.transform(found, lambda w: F.transform(around[w["word"]], lambda place: stretch(w["at"], place))))
+
+
 def license_scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, min_cosine: float = MIN_COSINE, path_col: str = "path", text_col: str = "text") -> DataFrame:
     """Find the licence of every file: rows (path, license, similarity, found_in).
 
     A file's own notice is the one with the largest cosine, at least ``min_cosine``, to any
-    of its lines (on ties the alphabetically last name). A file without one takes the licence
+    of its lines or stretches of as many words (on ties the alphabetically last name). For a
+    licence file, full licence texts count like notices, compared with the whole file. A file without one takes the licence
     of the nearest folder on its path, its own included, that has a licence file with a
     notice; ``found_in`` names that folder, and similarity is the licence file's. Otherwise
     license is null. All rows stay; null paths inherit nothing, null texts hold no notice.
     Terms weigh by their
-    frequency over all files; only the weights of the notices' terms reach the driver.
+    frequency over all files; only the weights of the notices' and licences' terms reach the driver.
     """
     files = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    wordings = [(name, _words(text)) for name, text in notices]
+    wordings = [(name, _words(text)) for name, text in [*notices, *license_texts()]]
     weights, unseen = term_weights(files)
     vocabulary = {t for _, words in wordings for t in words}
     known = {r["term"]: r["weight"] for r in weights.where(F.col("term").isin(*vocabulary)).collect()}
@@ -85,10 +110,11 @@ def license_scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
 
     text_key, licence_file = F.xxhash64("text").alias("text_key"), F.regexp_extract("path", r"([^/]*)$", 1).rlike(_LICENSE_FILE)
     holds_rare = rf"(^|[^a-z0-9])({'|'.join(sorted(set().union(*rare)))})($|[^a-z0-9])"
-    noticed = files.where(F.lower("text").rlike(holds_rare)).select(text_key, "text")
+    noticed = files.where(F.lower("text").rlike(holds_rare)).select(text_key, "text", _all_words(F.col("text")).alias("words"))
     lines = F.transform(F.filter(F.split("text", "\n"), lambda line: F.lower(line).rlike(holds_rare)), lambda line: _term_set(_all_words(line)))
-    parts = noticed.select("text_key", F.explode(lines).alias("terms"))
-    parts = stored(parts.select("text_key", F.xxhash64("terms").alias("part"), "terms").distinct(), "license-parts")
+    parts = noticed.select("text_key", F.explode(F.array_union(lines, _stretches(F.col("words"), [w for _, w in wordings[: len(notices)]], rare))).alias("terms"))
+    whole = files.where(licence_file).where("text is not null").select(text_key, _term_set(_all_words(F.col("text"))).alias("terms"))
+    parts = stored(parts.union(whole).select("text_key", F.xxhash64("terms").alias("part"), "terms").distinct(), "license-parts")
 
     square = F.col("weight") * F.col("weight")
     shared = [F.sum(F.when(F.col("term").isin(*w), square).otherwise(0.0)).alias(f"shared{k}") for k, w in enumerate(of)]

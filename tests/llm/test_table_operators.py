@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from rewind.llm.licenses import license_scan
+from rewind.llm.licenses import license_scan, license_texts
 from rewind.llm import near_vectors as near_vectors_module
 from rewind.llm.near_vectors import near_vectors, recall, unit
 from rewind.llm.url_rules import judge_urls
@@ -87,6 +87,29 @@ def test_common_words_beside_a_notice_do_not_hide_it(spark):
     assert {p: name for p, name in got.items() if name} == {"a.txt": "MIT", "b.txt": "Apache-2.0"}
 
 
+def test_wrapped_and_embedded_notices_and_full_texts(spark):
+    texts = dict(license_texts())
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    rows = [
+        ("a/gpl.py", gpl, "GPL-3.0"),
+        ("a/gpl2.py", gpl.replace("version 3", "version 2"), "GPL-2.0"),
+        ("a/bsd.c", bsd, "BSD-3-Clause"),
+        ("a/mit.txt", " ".join(texts["MIT"].split("\n\n")[1].split()), "MIT"),
+        ("a/line.txt", "Copyright 2021 Jane Roe and contributors. Released under the MIT License.", "MIT"),
+        ("a/none.txt", "This program is free and was published by a foundation", None),
+        *((f"{name}/LICENSE", text.split("END OF TERMS AND CONDITIONS")[0].split("Exhibit A - ")[0], name) for name, text in texts.items()),
+    ]
+    rows += [(f"b/{k}.txt", f"the plain text {k} of a file", None) for k in range(300)]
+    got = {r.path: r.license for r in license_scan(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()}
+    assert got == {p: name for p, _, name in rows}
+
+
 def test_blocks_of_pivots_give_the_same_shards_as_all_pivots_at_once(spark, monkeypatch):
     rng = np.random.default_rng(4)
     rows = [(k, k % 2, rng.normal(size=8).tolist()) for k in range(300)] + [(300, 9, [1.0] * 8)]
