@@ -14,6 +14,7 @@ from rewind.llm.quality import THRESHOLD, measure, score_measured, train
 from rewind.llm.repeats import repeats
 from rewind.llm.tokenization import decode, encode
 from rewind.llm.url_rules import judge_urls
+from rewind.llm.whitening import whitened_vectors
 
 #: Rules that the crawl's urls are judged by: host, start of the path, verdict.
 URL_RULES = [
@@ -82,3 +83,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats(_table(spark, folder, "documents"))
     removed = F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)")
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of all embeddings along their first 8 principal components, scaled to variance 1."""
+    return whitened_vectors(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
