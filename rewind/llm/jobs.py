@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rewind.llm.collocations import collocations
 from rewind.llm.contamination import contained_items
 from rewind.llm.html_text import extract_text
 from rewind.llm.language import identify, learn
@@ -88,3 +89,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinates of all embeddings along their first 8 principal components, scaled to variance 1."""
     return whitened_vectors(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Collocations of each language of the documents."""
+    return collocations(_table(spark, folder, "documents"))
