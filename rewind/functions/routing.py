@@ -77,3 +77,14 @@ def json_text(doc, path: str) -> Column:
 def json_key_partition(doc, path: str, n) -> Column:
     """Route by a field of a JSON payload: the key routing of :func:`json_text`."""
     return key_partition(json_text(doc, path), n)
+
+
+def stable_partition(key: str | Column, n: int) -> Column:
+    """Destination ``0..n-1`` of a text key by rendezvous hashing; null for a null key.
+
+    Every destination draws a hash for the key and the highest wins, so a hub that grows by one
+    destination only takes keys over: each key stays where it was or moves to the new one.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    draws = F.transform(F.sequence(F.lit(0), F.lit(int(n) - 1)), lambda i: F.struct(F.xxhash64(key, i), i.alias("i")))
+    return F.when(key.isNotNull(), F.array_max(draws)["i"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rewind.functions.routing import java_string_hash, json_text, key_partition
+from rewind.functions.routing import java_string_hash, json_text, key_partition, stable_partition
 from rewind.functions.timeparse import capture_time
 from rewind.operators.assignment import greedy_assign
 from rewind.operators.events import CAPTURE_ID, keyed_capture_events, partition_key
@@ -38,6 +38,15 @@ def key_partition_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stable_key_routing(spark: SparkSession, tables_dir: str, n: int = 12) -> DataFrame:
+    """Every distinct partition key with its destination in a hub of n and of n + 1 partitions.
+
+    Unlike with routing by remainder, a key that moves when the hub grows moves to the new partition.
+    """
+    keys = capture_records(spark, tables_dir).select(partition_key().alias("key")).where("key is not null").distinct()
+    return keys.select("key", stable_partition("key", n).alias(f"p{n}"), stable_partition("key", n + 1).alias(f"p{n + 1}"))
+
+
 def json_key_partition(spark: SparkSession, tables_dir: str, n: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Every record routed by the ``$.id`` field of its JSON body."""
     rec = capture_records(spark, tables_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,3 +96,14 @@ def test_sql_functions_in_select_where_group_by(spark):
     assert all(0 <= r.r < 12 for r in rows)
     grouped = spark.sql("SELECT column_to_partition(k) AS p, count(*) AS c FROM kv GROUP BY column_to_partition(k)")
     assert grouped.count() == 2
+
+
+def test_stable_routing_moves_keys_to_the_new_destination_only(spark):
+    keys = spark.range(20_000).selectExpr("concat('dev-', id) key").union(spark.createDataFrame([("",), (None,)], "key string"))
+    rows = keys.select("key", *[stable_partition("key", n).alias(f"p{n}") for n in (1, 12, 13, 14)]).collect()
+    m = len(rows) - 1
+    for n in (12, 13, 14):
+        counts = Counter(r[f"p{n}"] for r in rows if r.key is not None)
+        assert set(counts) == set(range(n)) and all(abs(c - m / n) <= 5 * (m / n) ** 0.5 + 3 for c in counts.values())
+    assert all(r.p13 in (r.p12, 12) and r.p14 in (r.p13, 13) and r.p1 == 0 for r in rows if r.key is not None)
+    assert [r for r in rows if r.key is None][0].p12 is None
