@@ -13,13 +13,15 @@ Sender: one task per destination (rows placed by destination number, no hash
 collisions) streams its rows through a :class:`Publisher`. After every full batch
 it pauses ``wait_ms`` (not after the group's last batch); on a busy reply it waits
 five seconds and resends the batch once. A failed group reports its error and the
-replay goes on with the other groups.
+replay goes on with the other groups. A ledger of accepted batches keeps retried tasks
+and new runs from sending a batch twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rewind.operators.ledger import Accepted, SendLedger
 from rewind.operators.replay_plan import ReplayPlan, outcomes
 from rewind.operators.reports import group_offsets
 from rewind.session import ship_package, staging_path
@@ -159,102 +162,112 @@ def _kept(report: DataFrame) -> DataFrame:
 # Pluggable sender
 # ---------------------------------------------------------------------------
 
-_OUTCOME_SCHEMA = T.StructType(
-    [
-        T.StructField("slice_idx", T.LongType()),
-        T.StructField("eh_partition", T.IntegerType()),
-        T.StructField("n_events", T.LongType()),
-        T.StructField("size_bytes", T.LongType()),
-        T.StructField("n_batches", T.LongType()),
-        T.StructField("elapsed_ns", T.LongType()),
-        T.StructField("started_at", T.TimestampType()),
-        T.StructField("finished_at", T.TimestampType()),
-        T.StructField("error_class", T.StringType()),
-        T.StructField("error_message", T.StringType()),
-    ]
+_OUTCOME_SCHEMA = (
+    "slice_idx long, eh_partition int, n_events long, size_bytes long, n_batches long, n_sends long, pause_ms long, "
+    "elapsed_ns long, started_at timestamp, finished_at timestamp, error_class string, error_message string"
 )
+_OUTCOME_COLUMNS = [column.split()[0] for column in _OUTCOME_SCHEMA.split(", ")]
 
 
-def _sender(
-    publisher: Publisher,
-    wait_ms: int,
-    pace: bool,
-    busy_wait_s: float = BUSY_RETRY_SECONDS,
-    properties: dict | None = None,
-):
-    sleep = time.sleep
-    extra_properties = dict(properties or {})
+class LedgerMismatch(RuntimeError):
+    """The ledger's accepted batches are not those of this plan."""
 
-    def send_partition(batches):
-        publisher.open()
+
+@dataclass(frozen=True)
+class _Sender:
+    """How groups are sent; runs in the tasks."""
+
+    publisher: Publisher
+    wait_ms: int
+    busy_wait_ms: int
+    properties: dict
+    pause: Callable[[float], None]
+    ledger: SendLedger | None
+
+    def __call__(self, tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Send a task's messages, sorted by group and send order; yields one outcome row per group."""
+        self.publisher.open()
         try:
-            state = None  # the open group: its counters, the batch being filled, any error
-
-            def flush_batch(st, last: bool):
-                if not st["batch"] or st["error"]:
-                    st["batch"] = []
-                    return
-                msgs = st["batch"]
-                key = str(st["dest"])
-                try:
-                    try:
-                        publisher.send_batch(st["dest"], key, msgs)
-                    except ServerBusyError:
-                        sleep(busy_wait_s)
-                        publisher.send_batch(st["dest"], key, msgs)
-                    st["n_batches"] += 1
-                    st["n_events"] += len(msgs)
-                    st["size_bytes"] += sum(len(m["body"]) for m in msgs)
-                    if pace and not last and wait_ms > 0:
-                        sleep(wait_ms / 1000.0)
-                except Exception as exc:  # a failed group reports its error, others go on
-                    st["error"] = (type(exc).__name__, str(exc))
-                st["batch"] = []
-
-            def finish(st):
-                flush_batch(st, last=True)
-                ended = dt.datetime.now(dt.timezone.utc)
-                err = st["error"]
-                ok = err is None
-                return {
-                    "slice_idx": st["slice"],
-                    "eh_partition": st["dest"],
-                    "n_events": st["n_events"] if ok else None,
-                    "size_bytes": st["size_bytes"] if ok else None,
-                    "n_batches": st["n_batches"] if ok else None,
-                    "elapsed_ns": time.perf_counter_ns() - st["t0"],
-                    "started_at": st["started"],
-                    "finished_at": ended,
-                    "error_class": None if ok else err[0],
-                    "error_message": None if ok else err[1],
-                }
-
-            for pdf in batches:
-                out = []
-                for row in pdf.itertuples(index=False):
+            group = None
+            for table in tables:
+                done = []
+                for row in table.itertuples(index=False):
                     key = (int(row.slice_idx), int(row.eh_partition))
-                    if state is None or (state["slice"], state["dest"]) != key:
-                        if state is not None:
-                            out.append(finish(state))
-                        state = {
-                            "slice": key[0], "dest": key[1], "n_events": 0, "size_bytes": 0,
-                            "n_batches": 0, "batch": [], "bid": None, "error": None,
-                            "t0": time.perf_counter_ns(),
-                            "started": dt.datetime.now(dt.timezone.utc),
-                        }
-                    if state["bid"] is not None and row.batch_idx != state["bid"]:
-                        flush_batch(state, last=False)
-                    state["bid"] = row.batch_idx
-                    props = {**extra_properties, "original_ts": str(row.original_ts)}
-                    state["batch"].append({"body": bytes(row.body), "properties": props})
-                if out:
-                    yield pd.DataFrame(out, columns=_OUTCOME_SCHEMA.fieldNames())
-            if state is not None:
-                yield pd.DataFrame([finish(state)], columns=_OUTCOME_SCHEMA.fieldNames())
+                    if group is None or group.key != key:
+                        if group is not None:
+                            done.append(group.finished())
+                        group = _Group(self, key)
+                    group.add(row.batch_idx, row.body, row.original_ts)
+                if done:
+                    yield pd.DataFrame(done, columns=_OUTCOME_COLUMNS, dtype=object)
+            if group is not None:
+                yield pd.DataFrame([group.finished()], columns=_OUTCOME_COLUMNS, dtype=object)
         finally:
-            publisher.close()
+            self.publisher.close()
+
+
+class _Group:
+    """The (slice, destination) group being sent: its open batch and what was accepted.
+
+    After an error the rest of the group is dropped; the other groups go on.
+    """
+
+    def __init__(self, sender: _Sender, key: tuple[int, int]):
+        self.sender, self.key = sender, key
+        self.started, self._clock = dt.datetime.now(dt.timezone.utc), time.perf_counter_ns()
+        self.noted = sender.ledger.accepted(*key) if sender.ledger else Accepted()
+        self.accepted, self.n_sends, self.pause_ms = Accepted(), 0, 0
+        self.batch_idx, self.batch, self.error = None, [], None
+
+    def add(self, batch_idx: int, body: bytes, original_ts: int) -> None:
+        if self.error:
+            return
+        if self.batch and batch_idx != self.batch_idx:
+            if self._close_batch() and not self.error:
+                self._pause(self.sender.wait_ms)
+        self.batch_idx = batch_idx
+        self.batch.append({"body": bytes(body), "properties": {**self.sender.properties, "original_ts": str(original_ts)}})
+
+    def _pause(self, ms: int) -> None:
+        self.pause_ms += ms
+        if ms > 0:
+            self.sender.pause(ms / 1000)
+
+    def _close_batch(self) -> bool:
+        """Send the open batch unless the ledger has it; whether it was sent."""
+        batch, self.batch = self.batch, []
+        after = self.accepted.plus(len(batch), sum(len(m["body"]) for m in batch))
+        try:
+            if after.batches <= self.noted.batches:
+                if after.batches == self.noted.batches and after != self.noted:
+                    raise LedgerMismatch(f"the ledger notes {self.noted}, but this plan has {after}")
+                self.accepted = after
+                return False
+            self._send(batch)
+            self.accepted = after
+            if self.sender.ledger:
+                self.sender.ledger.note(*self.key, after)
+        except Exception as error:
+            self.error = error
+        return True
+
+    def _send(self, batch: list[dict]) -> None:
+        partition = self.key[1]
+        self.n_sends += 1
+        try:
+            self.sender.publisher.send_batch(partition, str(partition), batch)
+        except ServerBusyError:
+            self._pause(self.sender.busy_wait_ms)
+            self.n_sends += 1
+            self.sender.publisher.send_batch(partition, str(partition), batch)
 
-    return send_partition
+    def finished(self) -> tuple:
+        if self.batch and not self.error:
+            self._close_batch()
+        counts = (self.accepted.messages, self.accepted.size_bytes, self.accepted.batches, self.n_sends, self.pause_ms)
+        error = (type(self.error).__name__, str(self.error)) if self.error else (None, None)
+        ended = dt.datetime.now(dt.timezone.utc)
+        return (*self.key, *((None,) * 5 if self.error else counts), time.perf_counter_ns() - self._clock, self.started, ended, *error)
 
 
 def publish_with(
@@ -262,13 +275,16 @@ def publish_with(
     plan: ReplayPlan,
     publisher: Publisher,
     wait_ms: int = 260,
-    pace: bool = True,
     busy_wait_s: float = BUSY_RETRY_SECONDS,
     properties: dict | None = None,
+    ledger: SendLedger | None = None,
+    pause: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """Send the plan through ``publisher``, slice by slice; returns one outcome row per group.
 
-    Every message carries ``properties`` plus ``original_ts`` (which wins a clash).
+    Every message carries ``properties`` plus ``original_ts`` (which wins a clash). With a
+    ``ledger``, batches that it notes as accepted are not sent again; a group's outcome counts
+    them with the others, but not in ``n_sends``. ``pause`` takes the seconds to wait.
 
     Groups the plan already marks as failed are reported without sending.
     """
@@ -278,13 +294,14 @@ def publish_with(
     n = publisher.partition_count()
     staged = _stage(spark, sendable_messages(plan))
     sent_path = staging_path(spark, "replay-sent")
+    sender = _Sender(publisher, wait_ms, int(busy_wait_s * 1000), dict(properties or {}), pause, ledger)
     spark.createDataFrame([], _OUTCOME_SCHEMA).write.parquet(sent_path)
     for k in plan.slices(successful_only=True):
         part = _staged_slice(spark, staged, k)
         sent = (
             part.repartitionById(n, F.col("eh_partition"))
             .sortWithinPartitions("eh_partition", "seq")
-            .mapInPandas(_sender(publisher, wait_ms, pace, busy_wait_s, properties), _OUTCOME_SCHEMA)
+            .mapInPandas(sender, _OUTCOME_SCHEMA)
         )
         sent.write.mode("append").parquet(sent_path)  # the barrier: the slice is sent when this ends
     sent = spark.read.schema(_OUTCOME_SCHEMA).parquet(sent_path)
@@ -293,7 +310,7 @@ def publish_with(
     delivered = F.col("send_class").isNull()
     return _kept(
         planned.join(sent, on=["slice_idx", "eh_partition"], how="left").select(
-            "slice_idx", "slice_start", "eh_partition", "n_events", "size_bytes", "n_batches",
+            "slice_idx", "slice_start", "eh_partition", "n_events", "size_bytes", "n_batches", "n_sends", "pause_ms",
             F.when(delivered, F.col("start_ts")).alias("start_ts"),
             F.when(delivered, F.col("end_ts")).alias("end_ts"),
             F.coalesce("error_class", "send_class").alias("error_class"),

@@ -6,7 +6,7 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rewind.plans.replay import OUTCOME_COLUMNS, capture_replay_of
+from rewind.plans.replay import OUTCOME_COLUMNS, ReplayFailed, ReplayResult, capture_replay_of
 from rewind.sources.inputs import Input, capture_day, capture_scan
 
 SCAN_COLUMNS = (
@@ -27,11 +27,20 @@ def scan_day(spark: SparkSession, inputs: Sequence[Input], year=2026, month=3, d
     )
 
 
-def replay_archive(spark: SparkSession, inputs: Sequence[Input], n: int = 12, cache: bool = True, seed=None):
-    """The default capture-mode job: random routing, 24-hour slices; outcome rows."""
-    res = capture_replay_of(spark, capture_scan(spark, inputs), n=n, cache=cache, seed=seed)
-    return res
+def replay_archive(spark: SparkSession, inputs: Sequence[Input], n: int = 12, cache: bool = True, seed=None) -> ReplayResult:
+    """The default capture-mode job: random routing, 24-hour slices.
+
+    If a group failed, ``ReplayFailed`` is raised after all groups were tried; it holds the result.
+    """
+    result = capture_replay_of(spark, capture_scan(spark, inputs), n=n, cache=cache, seed=seed)
+    result.raise_if_failed()
+    return result
 
 
 def replay_archive_report(spark: SparkSession, inputs: Sequence[Input], n: int = 12) -> DataFrame:
-    return replay_archive(spark, inputs, n).outcomes.select(*OUTCOME_COLUMNS)
+    """Outcome rows of the default job, also of a run that failed."""
+    try:
+        result = replay_archive(spark, inputs, n)
+    except ReplayFailed as failure:
+        result = failure.result
+    return result.outcomes.select(*OUTCOME_COLUMNS)

@@ -9,6 +9,8 @@ no group failed.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Sequence
 
@@ -24,6 +26,7 @@ from rewind.operators.events import (
     keyed_capture_events,
     stored_events,
 )
+from rewind.operators.ledger import SendLedger
 from rewind.operators.publish import Publisher, publish_to_table, publish_with, sendable_messages
 from rewind.operators.replay_plan import DEFAULT_MAX_BATCH_BYTES, ReplayPlan, plan_replay
 from rewind.operators.slicing import DAY_MS, HOUR_MS
@@ -95,12 +98,15 @@ def replay(
     publisher: Publisher | None = None,
     wait_ms: int = 260,
     properties: dict | None = None,
+    ledger: SendLedger | None = None,
+    pause: Callable[[float], None] = time.sleep,
 ) -> ReplayResult:
     """Replay ``events`` (``ts``, ``body``, ``eh_partition`` + order columns) to a table sink.
 
     With ``publisher``, groups are sent through it instead: it names the number of
     destinations, every message carries ``properties``, and each full batch is followed by
-    a pause of ``wait_ms``. A table sink needs neither.
+    a pause of ``wait_ms`` (``pause`` takes its seconds). A table sink needs neither. With a
+    ``ledger``, a run that stopped midway is finished by a new one without sending a batch twice.
 
     The event set is stored for the passes (bounds, planning, publishing) unless
     ``cache`` is false, and released when the replay ends. With ``partitions`` (N),
@@ -132,7 +138,7 @@ def replay(
         if publisher is None:
             out = publish_to_table(spark, plan, sink_path, slice_barrier=slice_barrier)
         else:
-            out = publish_with(spark, plan, publisher, wait_ms=wait_ms, properties=properties)
+            out = publish_with(spark, plan, publisher, wait_ms=wait_ms, properties=properties, ledger=ledger, pause=pause)
         plan.release()
     failed = out.where(F.col("error_class").isNotNull()).limit(1).count() > 0
     return ReplayResult(out, plan, sink_path, failed)
@@ -162,6 +168,17 @@ def keyed_replay_of(spark: SparkSession, records: DataFrame, n: int = DEFAULT_PA
     return replay(spark, events, order=CAPTURE_ORDER, **kw)
 
 
+def replay_through(spark: SparkSession, records: DataFrame, publisher: Publisher, **kw) -> ReplayResult:
+    """Replay capture records by key through ``publisher``, which first says how many destinations it has.
+
+    Takes the options of :func:`replay`, such as ``properties`` and ``ledger``. If a group
+    failed, ``ReplayFailed`` is raised after all groups were tried; it holds the result.
+    """
+    result = keyed_replay_of(spark, records, publisher.partition_count(), publisher=publisher, **kw)
+    result.raise_if_failed()
+    return result
+
+
 def keyed_capture_replay(spark: SparkSession, tables_dir: str, sink_path: str | None = None) -> DataFrame:
     """The whole archive to a 12-partition hub by device key; one outcome row per group."""
     return _report(keyed_replay_of(spark, capture_records(spark, tables_dir), sink_path=sink_path))

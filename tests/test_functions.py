@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rewind.functions import capture_time, iso_utc_time, java_string_hash, key_partition, random_partition, utc_date
+from rewind.functions.routing import stable_partition
 from rewind.functions.sql import register_functions
 
 HASHES = [
