@@ -12,6 +12,8 @@ All of it runs as JVM-side SQL expressions; no Python runs per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,13 +67,23 @@ def random_partition(n, seed: int | None = None) -> Column:
     return F.floor(r * n_col).cast("int")
 
 
+def is_json_object(doc) -> Column:
+    """Whether a text is exactly one JSON object: false for other JSON, for cut-off objects and with text behind it."""
+    text = (F.col(doc) if isinstance(doc, str) else doc).cast("string")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+
+
 def json_text(doc, path: str) -> Column:
-    """Text of a JSON field: strings as they are, numbers as their JSON text.
+    """Text of a JSON field: strings as they are, numbers as they are written (``1.50``, ``1e2``).
 
     Null when the document is null, not valid JSON, or lacks the field.
     """
-    d = F.col(doc) if isinstance(doc, str) else doc
-    return F.get_json_object(d.cast("string"), path)
+    text = (F.col(doc) if isinstance(doc, str) else doc).cast("string")
+    value = F.get_json_object(text, path)  # rewrites numbers, so these are looked up in the text again
+    written = F.regexp_extract_all(text, F.lit(rf'"{re.escape(path.split(".")[-1])}"\s*:\s*(-?[0-9][0-9.eE+-]*)'))
+    same = F.get(F.filter(written, lambda w: w.try_cast("double") == value.try_cast("double")), F.lit(0))
+    return F.when(value.rlike("^-?[0-9]"), F.coalesce(same, value)).otherwise(value)
 
 
 def json_key_partition(doc, path: str, n) -> Column:

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rewind.functions.routing import is_json_object, json_text
 from rewind.functions.timeparse import capture_time, utc_date, utc_timestamp
 from rewind.operators.events import CAPTURE_ID, partition_key
 from rewind.operators.replay_plan import DEFAULT_MAX_BATCH_BYTES
@@ -202,7 +203,7 @@ def _json_body(body="Body"):
     text = F.col(body).cast("string")
     valid = F.is_valid_utf8(text)
     doc = F.try_parse_json(text)
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
+    is_object = is_json_object(text)
     return valid, doc, is_object
 
 
@@ -218,15 +219,13 @@ def _typed(doc, path: str, kinds: tuple[str, ...], to: str):
 def json_field_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten JSON object bodies into typed columns; other records are not listed."""
     valid, doc, is_object = _json_body()
-    parsed = capture_records(spark, tables_dir).select(*CAPTURE_ID, F.when(valid, doc).alias("doc")).where(
-        F.schema_of_variant("doc").startswith("OBJECT")
-    )
+    parsed = capture_records(spark, tables_dir).where(valid & is_object).select(*CAPTURE_ID, "Body", doc.alias("doc"))
     d = F.col("doc")
     at_text = _typed(d, "$.at", ("STRING",), "string")
     at_layout = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
     return parsed.select(
         *CAPTURE_ID,
-        _typed(d, "$.id", ("STRING", "BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"), "string").alias("id"),
+        F.when(F.schema_of_variant(F.variant_get(d, "$.id", "variant")).rlike("^(?!OBJECT|ARRAY|BOOLEAN)"), json_text("Body", "$.id")).alias("id"),
         _typed(d, "$.k", ("STRING",), "string").alias("k"),
         _typed(d, "$.v", ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"), "double").alias("v"),
         _typed(d, "$.seq", ("BIGINT", "INT", "SMALLINT", "TINYINT"), "bigint").alias("seq"),
@@ -471,7 +470,7 @@ def tenant_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry sees each device once per day however many events it sent.
     """
     valid, doc, is_object = _json_body()
-    device = F.when(valid & is_object, F.variant_get(doc, "$.id", "string"))
+    device = F.when(valid & is_object, json_text("Body", "$.id"))
     rec = distinct_events(
         capture_records(spark, tables_dir),
         F.lower(F.trim(device)).alias("device_id"),

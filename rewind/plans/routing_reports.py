@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rewind.functions.routing import java_string_hash, json_text, key_partition, stable_partition
+from rewind.functions.routing import is_json_object, java_string_hash, json_text, key_partition, stable_partition
 from rewind.functions.timeparse import capture_time
 from rewind.operators.assignment import greedy_assign
 from rewind.operators.events import CAPTURE_ID, keyed_capture_events, partition_key
@@ -51,8 +51,7 @@ def json_key_partition(spark: SparkSession, tables_dir: str, n: int = DEFAULT_PA
     """Every record routed by the ``$.id`` field of its JSON body."""
     rec = capture_records(spark, tables_dir)
     valid = F.is_valid_utf8(F.col("Body").cast("string"))
-    doc = F.try_parse_json(F.col("Body").cast("string"))
-    id_text = F.when(valid & F.schema_of_variant(doc).startswith("OBJECT"), json_text("Body", "$.id"))
+    id_text = F.when(valid & is_json_object("Body"), json_text("Body", "$.id"))
     return rec.select(*CAPTURE_ID, id_text.alias("id_text")).withColumn(
         "eh_partition", key_partition("id_text", n)
     )

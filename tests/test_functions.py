@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rewind.functions import capture_time, iso_utc_time, java_string_hash, key_partition, random_partition, utc_date
-from rewind.functions.routing import stable_partition
+from rewind.functions.routing import is_json_object, json_text, stable_partition
 from rewind.functions.sql import register_functions
 
 HASHES = [
@@ -108,3 +108,17 @@ def test_stable_routing_moves_keys_to_the_new_destination_only(spark):
         assert set(counts) == set(range(n)) and all(abs(c - m / n) <= 5 * (m / n) ** 0.5 + 3 for c in counts.values())
     assert all(r.p13 in (r.p12, 12) and r.p14 in (r.p13, 13) and r.p1 == 0 for r in rows if r.key is not None)
     assert [r for r in rows if r.key is None][0].p12 is None
+
+
+def test_json_fields_keep_their_text_and_only_whole_objects_count(spark):
+    cases = [
+        ('{"id": 1.50}', "1.50", True), ('{"id":1e2,"x":{"id":7}}', "1e2", True), ('{"x":{"id":7.0},"id":-0.10}', "-0.10", True),
+        ('{"id":"1.50 \\u00e9"}', "1.50 é", True), ('{"id":123456789012345678901}', "123456789012345678901", True),
+        ('{"id":null}', None, True), ('{"a":1}', None, True), ("{}", None, True), ('{"id":1,"id":2}', "1", True),
+        ('{"id":1} x', "1", False), ('{"id":1}]', "1", False), ('{"id":1},{"id":2}', "1", False), ('{"id":1', None, False),
+        ("[1]", None, False), ("7", None, False), ("", None, False), (None, None, False),
+    ]
+    table = spark.createDataFrame([(k, text) for k, (text, *_) in enumerate(cases)], "k int, doc string")
+    got = {r.k: r for r in table.select("k", json_text("doc", "$.id").alias("id"), is_json_object("doc").alias("whole")).collect()}
+    assert [got[k].whole for k in range(len(cases))] == [whole for *_, whole in cases]
+    assert [(c[0], got[k].id) for k, c in enumerate(cases) if c[2]] == [(c[0], c[1]) for c in cases if c[2]]
