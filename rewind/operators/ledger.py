@@ -10,11 +10,12 @@ dies between the hub's reply and its note, that one batch is sent again.
 from __future__ import annotations
 
 import json
-import uuid
 from dataclasses import asdict, dataclass
 
 from pyarrow import fs
 
+from rewind.sources.folders import folder_files, write_whole
+
 
 @dataclass(frozen=True)
 class Accepted:
@@ -35,16 +36,10 @@ class SendLedger:
     """
 
     def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
-
-    def _files(self) -> tuple[fs.FileSystem, str]:
-        folder = self.folder
-        if folder.startswith("file:"):  # Spark writes file:/path, which is not a full URI
-            folder = "/" + folder[len("file:") :].lstrip("/")
-        return fs.FileSystem.from_uri(folder)
+        self.folder = folder
 
     def accepted(self, slice_idx: int, partition: int) -> Accepted:
-        files, root = self._files()
+        files, root = folder_files(self.folder)
         path = f"{root}/{slice_idx}/{partition}.json"
         if files.get_file_info(path).type == fs.FileType.NotFound:
             return Accepted()
@@ -53,10 +48,7 @@ class SendLedger:
 
     def note(self, slice_idx: int, partition: int, accepted: Accepted) -> None:
         """Replace the group's note; readers see the old one or the new one, never a part."""
-        files, root = self._files()
+        files, root = folder_files(self.folder)
         files.create_dir(f"{root}/{slice_idx}", recursive=True)
         path = f"{root}/{slice_idx}/{partition}.json"
-        draft = f"{path}.{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as note:
-            note.write(json.dumps(asdict(accepted)).encode())
-        files.move(draft, path)
+        write_whole(files, path, json.dumps(asdict(accepted)).encode())

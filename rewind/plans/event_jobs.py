@@ -16,10 +16,11 @@ from rewind.operators.events import (
     capture_to_events as to_events,
     conform_events as conform,
     keyed_capture_events,
-    materialize,
+    stored_events,
 )
 from rewind.plans.keyed import DEFAULT_PARTITIONS
 from rewind.plans.tables import capture_records, read_table, table_path
+from rewind.session import checkpoint_root
 from rewind.sources.inputs import Input, catalog_table, register_inputs
 from rewind.plans.duck_sql import capture_ts as _cts, iso_ts as _iso, java_partition as _jp
 
@@ -90,17 +91,18 @@ def random_partition(spark: SparkSession, tables_dir: str, n: int = DEFAULT_PART
 
 
 def materialize_events(spark: SparkSession, tables_dir: str, enabled: bool = True) -> DataFrame:
-    """The stored event set read twice; ``same_draw`` shows both reads agree."""
+    """The stored event set read twice; ``same_draw`` shows both reads agree. It is released when both are done."""
     ev = to_events(capture_records(spark, tables_dir), DEFAULT_PARTITIONS).withColumn(
         "_eid", F.monotonically_increasing_id()
     )
-    stored = materialize(ev, enabled)
-    first = stored.select("_eid", *CAPTURE_ID, "ts", "body", "eh_partition")
-    second = stored.select("_eid", F.col("eh_partition").alias("_again"))
-    out = first.join(second, on="_eid").select(
-        *CAPTURE_ID, "ts", "body", "eh_partition", (F.col("eh_partition") == F.col("_again")).alias("same_draw")
-    )
-    return out
+    checkpoint_root(spark)
+    with stored_events(ev, enabled) as stored:
+        first = stored.select("_eid", *CAPTURE_ID, "ts", "body", "eh_partition")
+        second = stored.select("_eid", F.col("eh_partition").alias("_again"))
+        out = first.join(second, on="_eid").select(
+            *CAPTURE_ID, "ts", "body", "eh_partition", (F.col("eh_partition") == F.col("_again")).alias("same_draw")
+        )
+        return out.checkpoint(eager=True)
 
 
 def sql_functions(spark: SparkSession, tables_dir: str, n: int = DEFAULT_PARTITIONS) -> DataFrame:
