@@ -1,13 +1,14 @@
 """Phrases whose words occur together more often than by chance, after Toivonen.
 
-A sample proposes frequent phrases. One pass over all documents then counts these and their
-negative border exactly: every phrase that is not proposed itself but whose first and last
-words but one are. A border phrase that turns out frequent may have longer phrases that were
-not counted, so a further pass counts those, whatever their length, which closes the set. The
-sample thus only steers the work; it never changes a count.
-
-Proposed phrases reach the tasks as a bit set of fixed size. Where two phrases share a bit,
-one of them is counted without need.
+A sample proposes frequent phrases. A pass over all documents then counts these and their
+negative border: every phrase that is not proposed itself but whose first and last words but
+one are. A border phrase that turns out frequent may have longer phrases that were not
+counted, so a second pass adds those, whatever their length, which closes the set. The sample
+thus only steers the work; it never changes a count.
+
+The first pass counts hashes. A hash counts all phrases that share it, so it can only seem too
+frequent, and the second pass counts the words themselves of what is left. Between passes,
+phrases are marked in a bit set of fixed size, whose shared bits cost time but no accuracy.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from rewind.session import ship_package
 SAMPLE, SLACK = 1 / 16, 1 / 2
 #: Bits of the set of proposed phrases (16 MB).
 SET_BITS = 1 << 27
+#: Phrases are counted under so many different hashes.
+HASHES = np.uint64(1 << 48)
 #: Bytes of text counted at once.
 BLOCK_BYTES = 1 << 20
 #: Groups that a language's phrases are ranked in before the best of each are ranked together.
@@ -78,9 +81,9 @@ def _phrases(block: _Block, longest: int, known: Callable, done: Callable | None
     """Distinct phrases of a block, by length: (length, a start of each, its hash, its count).
 
     ``known`` takes (length, hashes). A longer phrase is counted if both phrases that lack its
-    last or its first word are known. If ``done`` is given, all phrases were counted before
-    whose two shorter ones it knows, and single words too. These are left out, and as nothing
-    is known of the others yet, all longer phrases made of them are counted as well.
+    last or its first word are known. If ``done`` is given, all single words and all phrases
+    whose two shorter ones it knows were counted before, and only known ones of these are
+    returned. The others are new; all of them are returned, and so are longer ones made of them.
     """
     n = len(block.codes)
     at, keys, before = np.arange(n), block.codes, np.full(n + 1, done is not None)
@@ -92,10 +95,13 @@ def _phrases(block: _Block, longest: int, known: Callable, done: Callable | None
         first = np.empty(len(coded.dictionary), np.int64)
         first[codes[::-1]] = at[::-1]
         hashes = block.hash(first, length)
-        new = ~(before[first] & before[first + 1])
-        yield length, first[new], hashes[new], np.bincount(codes, minlength=len(first))[new]
+        lives = known(length, hashes)
+        if done:
+            lives |= ~(before[first] & before[first + 1])
+        kept = lives if done else slice(None)
+        yield length, first[kept], hashes[kept], np.bincount(codes, minlength=len(first))[kept]
         ids, alive, before = np.zeros(n, np.int64), np.zeros(n, bool), np.zeros(n + 1, bool)
-        ids[at], alive[at] = codes, (known(length, hashes) | new if done else known(length, hashes))[codes]
+        ids[at], alive[at] = codes, lives[codes]
         if done:
             before[at] = done(length, hashes)[codes]
         at = np.flatnonzero(alive[:-1] & alive[1:])
@@ -131,24 +137,16 @@ def _bit_set(hashes: DataFrame) -> np.ndarray:
     return bits
 
 
-def _proposed(sample: DataFrame, longest: int, least: int) -> np.ndarray:
-    """Bit set of the phrases that occur ``least`` times in the sample: first up to two words, then longer ones of such pairs."""
-
-    def counted(known: Callable, lengths: range) -> DataFrame:
-        def count(batches):
-            for _, block in _blocks(batches):
-                for length, _, hashes, counts in _phrases(block, lengths[-1], known):
-                    if length in lengths:
-                        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
+def _frequent(docs: DataFrame, lengths: range, known: Callable, least: int) -> np.ndarray:
+    """Bit set of the phrases of these lengths whose hash occurs ``least`` times; ``known`` is as in ``_phrases``."""
 
-        return sample.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    def count(batches):
+        for _, block in _blocks(batches):
+            for length, _, hashes, counts in _phrases(block, lengths[-1], known):
+                if length in lengths:
+                    yield pa.RecordBatch.from_arrays([pa.array((hashes % HASHES).astype(np.int64)), pa.array(counts)], ["hash", "n"])
 
-    bits = _bit_set(counted(_everything, range(1, min(longest, 2) + 1)))
-    if longest < 3:
-        return bits
-    pairs = sample.sparkSession.sparkContext.broadcast(bits)
-    longer = counted(_members(pairs, longest=2), range(3, longest + 1))
-    return bits | _bit_set(longer)
+    return _bit_set(docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> DataFrame:
@@ -158,46 +156,23 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> Dat
     space but the last) and n (all occurrences, overlapping ones too); the phrase '' holds the
     number of words of its language.
     """
-    spark = docs.sparkSession
-    def counted(known: Callable, done: Callable | None = None) -> DataFrame:
-        counts = docs.mapInArrow(_counts(longest, known, done), "lang string, phrase string, n long")
-        return stored(counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases")
-
-    bits = _proposed(docs.sample(SAMPLE, 1), longest, max(1, int(least * SAMPLE * SLACK)))
-    proposed = _members(spark.sparkContext.broadcast(bits))
-    found = counted(proposed)
-    shorter = found.where((F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < longest))
-    missed = _bit_set(shorter.select("lang", F.encode("phrase", "UTF-8")).mapInArrow(_not_in(proposed), "hash long"))
-    if not missed.any():
-        return found
-    return found.union(counted(_members(spark.sparkContext.broadcast(bits | missed)), proposed))
-
-
-def _counts(longest: int, known: Callable, done: Callable | None) -> Callable:
-    """Counts of the phrases of each block, the first time (without ``done``) also of all words."""
+    context = docs.sparkSession.sparkContext
+    sample, enough = docs.sample(SAMPLE, 1), max(1, int(least * SAMPLE * SLACK))
+    bits = _frequent(sample, range(1, min(longest, 2) + 1), _everything, enough)
+    if longest > 2:  # longer phrases of frequent pairs
+        bits |= _frequent(sample, range(3, longest + 1), _members(context.broadcast(bits), longest=2), enough)
+    proposed = _members(context.broadcast(bits))
+    frequent = _members(context.broadcast(_frequent(docs, range(1, longest + 1), proposed, least)))
 
     def count(batches):
         for lang, block in _blocks(batches):
-            rows = [] if done else [(pa.array([""]), np.array([len(block.codes)]))]
-            rows += [(block.texts(first, length), counts) for length, first, _, counts in _phrases(block, longest, known, done)]
+            rows = [(pa.array([""]), np.array([len(block.codes)]))]
+            rows += [(block.texts(first, length), counts) for length, first, _, counts in _phrases(block, longest, frequent, proposed)]
             for phrases, counts in rows:
                 yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases, pa.array(counts)], ["lang", "phrase", "n"])
 
-    return count
-
-
-def _not_in(known: Callable) -> Callable:
-    """Hashes of the given phrases that are not known."""
-
-    def missed(batches):
-        for _, block in _blocks(batches):
-            first = np.flatnonzero(np.diff(block.piece, prepend=-1))
-            lengths = np.diff(first, append=len(block.piece))
-            for length in np.unique(lengths):
-                hashes = block.hash(first[lengths == length], length)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[~known(length, hashes)].view(np.int64))], ["hash"])
-
-    return missed
+    counts = docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return stored(counts.where(F.col("n") >= least), "phrases")
 
 
 def score() -> Column:
