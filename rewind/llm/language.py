@@ -7,7 +7,6 @@ pass, so that no single segmentation has to be right. A text's words multiply up
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,17 +20,33 @@ from rewind.session import ship_package
 #: Documents the models are learned from at most, on average over the hash sample.
 SAMPLE_DOCS = 10_000
 UNKNOWN = "und"
-#: Longest stretch of a word scored at once; longer words are scored in several stretches.
-STRETCH = 32
+#: Characters of a word scored at once, as text without spaces has words of any length. What
+#: follows is scored given the characters before it, so a cut is no start of a word.
+STRETCH, CONTEXT = 24, 16
 #: Probability of a character that starts no known piece.
 _OTHER = 1e-7
-_LETTER = re.compile(r"[^\W\d_]")
-_WORD = re.compile(rf"\S{{1,{STRETCH}}}")
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-cased words of a text, each marked as a word start."""
-    return [SPACE + w for w in _WORD.findall((text or "").lower())]
+    """Lower-cased words of a text, each marked as a word start.
+
+    Of a long word, later stretches have no mark and repeat the ``CONTEXT`` characters before them.
+    """
+    out = []
+    for word in (text or "").lower().replace(SPACE, " ").split():
+        out.append(SPACE + word[:STRETCH])
+        out += [word[at - CONTEXT : at + STRETCH] for at in range(STRETCH, len(word), STRETCH)]
+    return out
+
+
+def stretch_likelihoods(pieces: Pieces, codes: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Log-probabilities (stretch, language) of equally long stretches, each given its context."""
+    alpha = forward(pieces, codes, p)
+    out = np.log(alpha[-1])
+    later = codes[:, 0] != ord(SPACE)
+    if later.any():
+        out[later] -= np.log(alpha[CONTEXT, later])
+    return out
 
 
 def forward(pieces: Pieces, codes: np.ndarray, p: np.ndarray) -> np.ndarray:
@@ -83,7 +98,7 @@ class LanguageModel:
         log_p = np.zeros((len(words), len(self.languages)))
         for rows, codes in by_length(words):
             for part in range(0, len(rows), 20_000):
-                log_p[rows[part : part + 20_000]] = np.log(forward(pieces, codes[part : part + 20_000], self.p)[-1])
+                log_p[rows[part : part + 20_000]] = stretch_likelihoods(pieces, codes[part : part + 20_000], self.p)
         self.log_p = log_p = np.concatenate((self.log_p, log_p)) if before else log_p
         ends = np.cumsum(sizes)
         total = np.array([log_p[order[e - n : e]].sum(0) for e, n in zip(ends, sizes, strict=True)]).reshape(len(sizes), -1)
@@ -91,7 +106,7 @@ class LanguageModel:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         share = np.exp(total - total.max(1, keepdims=True))
         best = share.argmax(1)
-        lettered = np.array([bool(t and _LETTER.search(t)) for t in texts], bool)
+        lettered = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
         score = np.where(lettered, 1 / share.sum(1), 0.0)
         return [self.languages[k] if ok else UNKNOWN for k, ok in zip(best, lettered, strict=True)], score
 
@@ -99,16 +114,20 @@ class LanguageModel:
 def learn(docs: DataFrame, vocabulary: str | None = None, sample_docs: int = SAMPLE_DOCS, passes: int = 2) -> LanguageModel:
     """Learn piece probabilities from ``docs`` (doc_id, text, lang).
 
-    Of more than ``sample_docs`` documents, a share chosen by a hash of id and text is used.
-    Rows with a null text or language are left out. Only piece counts, whose number is
+    Every language may use an equal part of ``sample_docs`` documents, so that rare languages
+    are learned too; of more, a share chosen by a hash of id and text is used. Rows with a
+    null text or language are left out. Only piece counts, whose number is
     bounded by the vocabulary, reach the driver.
     """
     spark = docs.sparkSession
     ship_package(spark)
     model = read_model(vocabulary)
     known = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    share = min(1.0, sample_docs / max(1, known.count()))
-    known = known.where(F.expr(f"pmod(xxhash64(doc_id), 1000000) < {share * 1_000_000}")).select("lang", "text")
+    sizes = known.groupBy("lang").count().collect()
+    if sizes:
+        shares = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, sample_docs / len(sizes) / n)))
+        known = known.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    known = known.select("lang", "text")
     size = len(loaded(model).text)
     p: dict[str, np.ndarray] = {}
 

@@ -179,8 +179,10 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 75, id_col: str = "do
     nodes = members.select("set_id").distinct()
     owners = signed.join(nodes, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("owner"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     owners = stored(owners, "owners")
-    texts = docs.join(owners.select("set_id", "owner"), F.col("doc_id").eqNullSafe(F.col("owner"))).select("set_id", "text")
-    texts = stored(texts.mapInArrow(_own_text, "set_id long, text string").dropDuplicates(["set_id"]), "texts")
+    texts = docs.join(owners.select("set_id", "owner"), F.col("doc_id") == F.col("owner")).select("set_id", "text").mapInArrow(_own_text, "set_id long, text string")
+    unnamed = docs.where("doc_id is null").select("text").mapInArrow(_named_by_set, "set_id long, text string")
+    texts = texts.union(unnamed.join(owners.where("owner is null").select("set_id"), "set_id"))
+    texts = stored(texts.dropDuplicates(["set_id"]), "texts")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         full = (
@@ -241,16 +243,26 @@ def without_near_duplicates(docs: DataFrame, similarity_pct: int = 75, id_col: s
 
     A row is known by its id and text together: ids can be null, or stand for several texts.
     The smallest id of a group stays, a null only if there is no other. Rows that repeat both
-    id and text are one document, of which any one row stays.
+    id and text are one document, of which any one row stays. Other columns may have any name.
     """
     key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     found = near_duplicates(docs.select(key.alias("doc_id"), F.col(text_col).alias("text")), similarity_pct)
     rows = found.groupBy("doc_id").agg(F.count("*").alias("n"), F.first("kept").alias("kept"))
     marked = stored(rows.where("not kept or n > 1").withColumnRenamed("doc_id", "row_key"), "marked")
-    keyed = docs.withColumn("row_key", key)
+    names = [f"c{k}" for k in range(len(docs.columns))]
+    keyed = docs.select("*", key).toDF(*names, "row_key")
     single = keyed.join(marked, "row_key", "left_anti")
     repeated = keyed.join(marked.where("kept"), "row_key", "left_semi").dropDuplicates(["row_key"])
-    return single.union(repeated).select(docs.columns)
+    return single.union(repeated).select(names).toDF(*docs.columns)
+
+
+def _named_by_set(batches):
+    """Texts with words, each with the id of its set."""
+    for batch in batches:
+        texts = batch.column(0).to_pylist()
+        rows = [(set_id(s), t) for s, t in zip(shingle_sets(texts), texts, strict=True) if len(s)]
+        ids, texts = zip(*rows, strict=True) if rows else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(texts, pa.string())], ["set_id", "text"])
 
 
 def _own_text(batches):

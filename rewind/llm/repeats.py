@@ -132,7 +132,10 @@ def _passages(length: int) -> Callable:
 
 
 def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """Rows (doc, found): for documents (doc, text) with repeats, structs (first, size) of repeated passage starts."""
+    """Rows (doc, found): for documents (doc, text) with repeats, structs (first, size) of repeated passage starts.
+
+    Rows that are repeated as a whole share their ``doc`` and get one row here, so ``found`` is a set.
+    """
     sampled = docs.mapInArrow(_sampled(length), "gram long, stretch long, doc long, first long, size long")
     grams = sampled.groupBy("gram").count().where("count > 1").select("gram")
     buckets = stored(sampled.join(grams, "gram"), "buckets")
@@ -144,12 +147,12 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
         .selectExpr("doc", "first", "size", "copies > 1 sure", "kinds > 1 and (copies = 1 or one = struct(doc, first)) compare")
     )
     refined = stored(refined, "refined")
-    by_doc = refined.where("compare").groupBy("doc").agg(F.collect_list(F.struct("first", "size")).alias("found"))
+    by_doc = refined.where("compare").groupBy("doc").agg(F.collect_set(F.struct("first", "size")).alias("found"))
     edges = stored(docs.join(by_doc, "doc").select("doc", "text", "found").mapInArrow(_edges(length), "doc long, first long, part binary"), "edges")
     passages = edges.mapInArrow(_passages(length), "passage long, doc long, start long")
     again = passages.groupBy("passage").count().where("count > 1").select("passage")
     single = passages.join(again, "passage").selectExpr("doc", "start first", "1L size")
-    return refined.where("sure").select("doc", "first", "size").union(single).groupBy("doc").agg(F.collect_list(F.struct("first", "size")).alias("found"))
+    return refined.where("sure").select("doc", "first", "size").union(single).groupBy("doc").agg(F.collect_set(F.struct("first", "size")).alias("found"))
 
 
 def removed_spans(n: int, found: list[dict] | None, length: int) -> list[tuple[int, int]]:
@@ -168,7 +171,9 @@ def _with_found(docs: DataFrame, text_at: int, length: int) -> DataFrame:
     ship_package(docs.sparkSession)
     names = [f"c{k}" for k in range(len(docs.columns))]
     docs = docs.toDF(*names)
-    keyed = docs.withColumn("doc", F.xxhash64(*(F.col(c) for c in names)))
+    # Maps and variants can't be hashed. They need not be: equal texts repeat the same passages.
+    hashed = [f.name for f in docs.schema if not any(t in f.dataType.simpleString() for t in ("map<", "variant"))]
+    keyed = docs.withColumn("doc", F.xxhash64(*hashed))
     found = repeated_stretches(keyed.select("doc", F.col(names[text_at]).alias("text")), length)
     return keyed.join(found, "doc", "left").select(*names, "found")
 

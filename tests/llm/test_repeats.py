@@ -46,5 +46,13 @@ def test_cut_texts_keep_rows_and_columns(spark):
     assert sorted(map(tuple, got.collect())) == [(1, "head ", "a"), (2, " tail", None), (3, None, "c"), (4, "short", "found")]
 
 
+def test_many_equal_rows_and_columns_that_cannot_be_hashed(spark):
+    text = " ".join(words(4, 1500))
+    rows = spark.range(5000).selectExpr("1L doc_id", f"'{text}' text", "map('a', 1) extra")
+    other = spark.createDataFrame([(2, text[50:400] + "!", {"b": 2})], "doc_id long, text string, extra map<string, int>")
+    got = without_repeats(rows.union(other)).groupBy("doc_id", "text").count().collect()
+    assert sorted(map(tuple, got)) == [(1, "", 5000), (2, "!", 1)]
+
+
 def test_empty_table(spark):
     assert repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []

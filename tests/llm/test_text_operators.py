@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import re
+import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -10,8 +11,8 @@ import pytest
 from rewind.llm.additive_model import fit
 from rewind.llm.contamination import contained_items, without_items
 from rewind.llm.html_text import extract_text, visible_text
-from rewind.llm.language import identify, learn
-from rewind.llm.pieces import loaded, read_model
+from rewind.llm.language import identify, learn, stretch_likelihoods, words_of
+from rewind.llm.pieces import SPACE, by_length, loaded, read_model
 from rewind.llm.quality import keep_good, measure, score_measured, train
 from rewind.llm.tokenization import decode, encode
 from tests.llm.test_near_duplicates import shingles
@@ -68,15 +69,32 @@ def test_language_of_unseen_texts(spark):
     known = [(k, t, lang) for lang, ts in text.items() for k, t in enumerate(ts[:20])] + [(1, None, "en"), (2, "x", None), (3, "", "fr")]
     model = learn(spark.createDataFrame(known, "doc_id long, text string, lang string"))
     new = [(lang, t) for lang, ts in text.items() for t in ts[20:]]
-    got = {r.doc_id: r for r in identify(docs(spark, [t for _, t in new] + ODD + ["123 !?"]), model).collect()}
+    odd = [*ODD, "123 !?", "½", "²³ 12", "_", "▁▁"]
+    got = {r.doc_id: r for r in identify(docs(spark, [t for _, t in new] + odd), model).collect()}
     assert [got[k].lang_pred for k in range(len(new))] == [lang for lang, _ in new]
-    for k, t in enumerate([*ODD, "123 !?"], len(new)):
-        lettered = bool(t and re.search(r"[^\W\d_]", t))
+    for k, t in enumerate(odd, len(new)):
+        lettered = bool(t and any(c.isalpha() for c in t))
         assert (got[k].lang_pred != "und") == lettered and 0 <= got[k].score <= 1
     nothing = learn(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert {r.lang_pred for r in identify(docs(spark, ODD), nothing).collect()} == {"und"}
 
 
+def test_words_without_spaces_score_as_if_uncut():
+    pieces = loaded(read_model(None))
+    p = np.random.default_rng(2).dirichlet(np.ones(len(pieces.text)), 1).T
+    chance = {pieces.text[k]: Fraction(p[k, 0]) for k in pieces.ids}
+    for word in ("donaudampfschifffahrtsgesellschaftskapitänskajütenschlüssel", "我们今天在北京大学学习语言和文学历史" * 3):
+        parts = words_of(word)
+        assert len(parts) > 1 and [w.startswith(SPACE) for w in parts] == [True] + [False] * (len(parts) - 1)
+        got = sum(stretch_likelihoods(pieces, codes, p).sum() for _, codes in by_length(parts))
+        marked, ways = SPACE + word, [Fraction(1)]
+        for end in range(1, len(marked) + 1):
+            known = sum(ways[start] * chance.get(marked[start:end], 0) for start in range(max(0, end - pieces.longest), end))
+            ways.append(ways[-1] / 10_000_000 + known)
+        exact = math.log(ways[-1].numerator) - math.log(ways[-1].denominator)
+        assert abs(got - exact) < 0.01 * abs(exact)
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(spark):
     texts = [*ODD, "The tokenizer's own library, exactly: 12.5%!", "\n\n  indented\n", "b" * 60 + " c", "\n" + "ab" * 40]
     library = loaded(read_model(None)).processor
@@ -93,7 +111,12 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark):
         ("<ol><li>a<li>b<ul><li>c</ul></ol>d", "1. a\n2. b\n  - c\n\nd"),
         ("<table><tr><th>Name<th>N<tr><td>long cell<td>1</table>", "Name       N\nlong cell  1"),
         ("<title>t</title><script>if (a<b) x</script><div hidden>h</div><p style='display: none'>n</p>seen", "seen"),
-        ("<pre>a\n  b</pre>", "a\n  b"), ("</p></td><td>cell", "cell"), ("<b>x</b>y <i> z</i>", "xy z"), ("<div>" * 3000 + "deep", "deep"),
+        ("<pre>a\n  b</pre>", "a\n  b"), ("</p></td><td>cell", "cell"), ("<b>x</b>y <i> z</i>", "xy z"), ("<div>" * 100_000 + "deep", "deep"),
+        ("z<pre>\n\n  a</pre>b<pre>\r\nc", "z\n\n\n  a\n\nb\n\nc"), ("<p><i>x</i><pre><b>\n</b>y", "x\n\n\ny"),
+        ("Size<select><option>S<option selected>M<option>L</select>now", "Size M now"), ("<select><optgroup label=g><option>S<option>M</select>", "S"),
+        ("<select multiple><option>S<option>M</select>", "S M"), ("<option>alone", "alone"), ("<select hidden><option>S</select>x", "x"),
+        ("a<svg><title>t</title><defs><text>d</text></defs><path d='M0'/><text>one</text><text>two</text></svg>b", "a one two b"),
+        ("<table><tr><td colspan=2>ab<td>c<tr><td>d<td>e<td>f</table>", "ab     c\nd   e  f"),
     ],
 )
 def test_visible_text(html, text):
