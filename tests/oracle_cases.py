@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rewind.plans import archive, delivery, event_jobs, keyed, replay, routing_reports, timeline
+from rewind.plans import archive, archive_index, delivery, event_jobs, keyed, replay, routing_reports, timeline
 
 CASES = {
     "delivery_status": (delivery.delivery_status, delivery.DELIVERY_STATUS_SQL),
@@ -65,6 +65,7 @@ CASES = {
     "named_inputs": (event_jobs.named_inputs, event_jobs.NAMED_INPUTS_SQL),
     "query_to_events": (event_jobs.query_to_events, event_jobs.QUERY_TO_EVENTS_SQL),
     "conform_events": (event_jobs.conform_events, event_jobs.CONFORM_EVENTS_SQL),
+    "registration_backfill": (archive_index.registration_backfill, archive_index.REGISTRATION_BACKFILL_SQL),
     "alert_context": (timeline.alert_context, timeline.ALERT_CONTEXT_SQL),
     "equal_load_slices": (timeline.equal_load_slices, timeline.EQUAL_LOAD_SLICES_SQL),
     "message_envelope": (event_jobs.message_envelope, event_jobs.MESSAGE_ENVELOPE_SQL),
