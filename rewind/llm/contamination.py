@@ -9,6 +9,7 @@ search misses nothing. The exact share of the item's shingles then decides.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,28 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from rewind.llm.shingles import shared, shingle_sequences, shingle_sets
+from rewind.llm.shingles import encoded, shared, shingle_sequences, shingle_sets, word_hashes
 from rewind.session import ship_package
 
+#: Words of a shingle. Shorter items are one shingle of all their words.
+WORDS = 5
 #: Shingles of the items sent to the tasks at once (8 bytes each).
 BLOCK_SHINGLES = 1_000_000
 
 
 class ItemIndex:
-    """Sketches and full shingle sets of a block of items."""
+    """Sketches and full sets of shingles of ``size`` words of a block of items."""
 
-    def __init__(self, ids: list, texts: list[str], contained_pct: int):
-        sets = [(i, s) for i, s in zip(ids, shingle_sets(texts), strict=True) if len(s)]
-        self.ids, self.sets, self.pct = [i for i, _ in sets], [s for _, s in sets], contained_pct
+    def __init__(self, items: list[tuple], contained_pct: int, size: int):
+        self.ids, texts = zip(*items, strict=True)
+        self.sets, self.pct, self.size = list(shingle_sets(texts, size)), contained_pct, size
         keys, owners = [], []
         for k, s in enumerate(self.sets):
             largest = (1 << len(s).bit_length()) - 1  # of the item's size partition
             sketch = s[: largest * (100 - contained_pct) // 100 + 1]
             keys.append(sketch)
             owners.append(np.full(len(sketch), k))
-        keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
-        self.keys, self.owners = keys[order], np.concatenate(owners)[order] if owners else keys.astype(int)
+        self.keys, self.owners = keys[order], np.concatenate(owners)[order]
         self.known = np.zeros(1 << 20, bool)
         self.known[self.keys >> np.uint64(44)] = True
 
@@ -55,17 +58,19 @@ class ItemIndex:
 
 
 def item_blocks(items: DataFrame, id_col: str, text_col: str, contained_pct: int) -> Iterator[ItemIndex]:
-    """Indexes over all items, each of a bounded number of shingles (or one longer item)."""
-    ids, texts, held = [], [], 0
+    """Indexes over all items by words of a shingle, each of a bounded number of shingles (or one longer item)."""
+    held, room = defaultdict(list), defaultdict(lambda: BLOCK_SHINGLES)
     for i, text in items.select(id_col, text_col).where(F.col(text_col).isNotNull()).toLocalIterator():
-        ids.append(i)
-        texts.append(text)
-        held += len(text) // 2 + 1
-        if held >= BLOCK_SHINGLES:
-            yield ItemIndex(ids, texts, contained_pct)
-            ids, texts, held = [], [], 0
-    if ids:
-        yield ItemIndex(ids, texts, contained_pct)
+        size = min(WORDS, len(word_hashes([encoded(text)])[0]))
+        if not size:
+            continue
+        held[size].append((i, text))
+        room[size] -= len(text) // 2 + 1
+        if room[size] <= 0:
+            yield ItemIndex(held.pop(size), contained_pct, size)
+            del room[size]
+    for size, rest in held.items():
+        yield ItemIndex(rest, contained_pct, size)
 
 
 def contained_items(
@@ -76,8 +81,9 @@ def contained_items(
     Returns one row per document row and item: doc_id, item_id, n_item_shingles, n_shared
     and containment. The items are the stated query set: they go to the tasks in blocks of
     bounded size, one pass over the documents each, without a shuffle. Null and wordless
-    texts match nothing; an item of under five words matches only a document with exactly
-    those words. Either table may be empty; other columns are ignored.
+    texts match nothing. An item of under five words matches every document that holds these
+    words in a row, so leave out items that are just common words. Either table may be empty;
+    other columns are ignored.
     """
     ship_package(docs.sparkSession)
     id_type, item_type = docs.schema[id_col].dataType.simpleString(), items.schema[item_id].dataType.simpleString()
@@ -104,7 +110,7 @@ def _listed(index, item_type: pa.DataType) -> Callable:
         for batch in batches:
             rows = [
                 (i, block.ids[k], len(block.sets[k]), n, n / len(block.sets[k]))
-                for i, seq in zip(batch.column(0).to_pylist(), shingle_sequences(batch.column(1).to_pylist()), strict=True)
+                for i, seq in zip(batch.column(0).to_pylist(), shingle_sequences(batch.column(1).to_pylist(), block.size), strict=True)
                 for k, n in block.matches(seq)
             ]
             if rows:
@@ -120,7 +126,7 @@ def _listed(index, item_type: pa.DataType) -> Callable:
 def _clean(index, at: int) -> Callable:
     def search(batches):
         for batch in batches:
-            clean = [not index.value.matches(seq) for seq in shingle_sequences(batch.column(at).to_pylist())]
+            clean = [not index.value.matches(seq) for seq in shingle_sequences(batch.column(at).to_pylist(), index.value.size)]
             yield batch.filter(pa.array(clean, pa.bool_()))
 
     return search

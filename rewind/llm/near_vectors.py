@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rewind.llm.components import components
@@ -91,6 +91,11 @@ def sharded(nodes: DataFrame, min_cosine: float = 0.93) -> DataFrame:
     return nodes.select("node", "label").join(shards, "node", "left").select("node", "label", F.posexplode(F.coalesce("shards", alone)).alias("place", "shard")).selectExpr("node", "label", "shard", "place = 0 home")
 
 
+def _kind(label_col: str, vector_col: str) -> Column:
+    """Label and length of a vector as text; only vectors of one kind can be compared."""
+    return F.concat(F.size(vector_col).cast("string"), F.lit(" "), F.col(label_col).cast("string"))
+
+
 def _compared(min_cosine: float) -> Callable:
     """Links of queries to the vectors that live in a shard: how many, and enough of them to connect the same vectors."""
 
@@ -119,7 +124,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
 
     Returns one row per input row: vec_id, n_links (other rows linked directly),
     component_id (smallest id reachable by links, its own included) and kept (vec_id =
-    component_id). Rows with a null label, and vectors that are null, empty, all zero or
+    component_id). Labels may have any type that casts to text, and vectors of different length
+    are never linked. Rows with a null label, and vectors that are null, empty, all zero or
     hold null or non-finite components, link with nothing. Rows with the same label and
     vector are one node and are counted, not listed. An empty table gives an empty result.
 
@@ -128,7 +134,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    vectors = vectors.select(F.col(id_col).alias("vec_id"), F.col(label_col).cast("long").alias("label"), F.col(vector_col).cast("array<double>").alias("embedding"))
+    vectors = vectors.select(F.col(id_col).alias("vec_id"), _kind(label_col, vector_col).alias("label"), F.col(vector_col).cast("array<double>").alias("embedding"))
     usable = F.expr("label is not null and size(embedding) > 0 and forall(embedding, v -> v is not null and abs(v) < double('infinity')) and exists(embedding, v -> v != 0)")
     vectors = vectors.withColumn("node", F.when(usable, F.xxhash64("label", "embedding")))
     nodes = vectors.where("node is not null").groupBy("node").agg(F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
@@ -170,7 +176,7 @@ def recall(vectors: DataFrame, found: DataFrame, min_cosine: float = 0.93, block
 
         return compare
 
-    usable = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding")).where("label is not null and size(embedding) > 0 and exists(embedding, v -> v != 0)")
+    usable = vectors.select("vec_id", _kind("label", "embedding").alias("label"), F.col("embedding").cast("array<double>").alias("embedding")).where("label is not null and size(embedding) > 0 and exists(embedding, v -> v != 0)")
     rows = usable.where("vec_id % 100 = 0").toLocalIterator()
     true = got = 0
     while part := [r.asDict() for _, r in zip(range(block), rows, strict=False)]:

@@ -10,9 +10,9 @@ from tests.llm.texts import edited, words
 SCHEMA = "doc_id long, text string, set_id string, band int, root double"
 
 
-def shingles(text):
+def shingles(text, size=5):
     found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
+    return {tuple(found[i : i + size]) for i in range(max(1, len(found) - size + 1))} if found else set()
 
 
 def expected(rows):

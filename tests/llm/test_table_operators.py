@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from rewind.llm.licenses import license_scan, license_texts
 from rewind.llm import near_vectors as near_vectors_module
@@ -30,6 +31,14 @@ def test_vector_links_match_brute_force(spark):
     assert near_vectors(table.limit(0)).collect() == []
 
 
+def test_text_labels_vectors_of_mixed_length_and_clashing_columns(spark):
+    rows = [(1, [1.0, 0.0], "a"), (2, [2.0, 0.1], "a"), (3, [1.0, 0.0, 0.0], "a"), (4, [3.0, 0.0, 0.1], "a"), (5, [1.0, 0.0], "b"), (6, [1.0], None)]
+    table = spark.createDataFrame([(*r, 7, "x") for r in rows], "vec_id long, embedding array<float>, label string, node int, shard string")
+    found = near_vectors(table)
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found.collect()) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6)]
+    assert recall(table.withColumn("vec_id", F.col("vec_id") * 100), found.withColumn("vec_id", F.col("vec_id") * 100)) == 1
+
+
 def test_no_link_is_lost_in_a_group_with_many_pivots(spark, monkeypatch):
     monkeypatch.setattr(near_vectors_module, "SHARD_ROWS", 20)
     monkeypatch.setattr(near_vectors_module, "QUERIES", 300)

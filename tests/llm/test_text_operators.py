@@ -26,13 +26,14 @@ def docs(spark, texts):
 
 
 def test_contained_items_match_brute_force(spark):
-    items = [" ".join(words(k, 8 + 9 * k)) for k in range(6)] + ["short item", "", None]
+    items = [" ".join(words(k, 8 + 9 * k)) for k in range(6)] + ["short item", "Word", "", None]
     texts = [" ".join(words(90 + k, 300) + edited(words(k % 6, 8 + 9 * (k % 6)), k, k // 6) + words(70 + k, 300)) for k in range(24)]
     texts += [*ODD, "short item", "a short item"]
     table = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
     want = {
         (d, i, len(b), len(a & b))
-        for d, a in enumerate(map(shingles, texts)) for i, b in enumerate(map(shingles, items)) if b and 100 * len(a & b) >= 75 * len(b)
+        for i, item in enumerate(items) for size in [min(5, len((item or "").split()))] for b in [shingles(item, size)]
+        for d, a in enumerate(shingles(t, size) for t in texts) if b and 100 * len(a & b) >= 75 * len(b)
     }
     got = contained_items(docs(spark, texts), table).collect()
     assert {(r.doc_id, r.item_id, r.n_item_shingles, r.n_shared) for r in got} == want
