@@ -96,14 +96,15 @@ def _phrases(block: _Block, longest: int, known: Callable, done: Callable | None
         first[codes[::-1]] = at[::-1]
         hashes = block.hash(first, length)
         lives = known(length, hashes)
+        counted = before[first] & before[first + 1]
         if done:
-            lives |= ~(before[first] & before[first + 1])
+            lives |= ~counted
         kept = lives if done else slice(None)
         yield length, first[kept], hashes[kept], np.bincount(codes, minlength=len(first))[kept]
         ids, alive, before = np.zeros(n, np.int64), np.zeros(n, bool), np.zeros(n + 1, bool)
         ids[at], alive[at] = codes, lives[codes]
         if done:
-            before[at] = done(length, hashes)[codes]
+            before[at] = (done(length, hashes) & counted)[codes]  # one marked by chance was not counted for that
         at = np.flatnonzero(alive[:-1] & alive[1:])
         at = at[at + length < n]
         at = at[block.piece[at] == block.piece[at + length]]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from rewind.llm import collocations as module
@@ -47,6 +48,22 @@ def test_same_phrases_as_a_plain_count(spark, monkeypatch, sample):
         assert got == expected(rows, least, keep)
 
 
+def test_phrases_marked_by_chance_are_counted():
+    block = module._Block("en", [b"a b c d"] * 3)
+    hashes = {text: h for k, first, found, _ in module._phrases(block, 4, module._everything) for text, h in zip(block.texts(first, k).to_pylist(), found)}
+
+    def among(phrases):
+        return lambda length, found: np.isin(found, [hashes[p] for p in phrases])
+
+    def count(*sets):
+        return {p: n for k, first, _, counts in module._phrases(block, 4, *map(among, sets)) for p, n in zip(block.texts(first, k).to_pylist(), counts)}
+
+    marked = ["b", "c", "d", "b c", "c d", "b c d", "a b"]  # "a b" shares its bit with another phrase
+    first_pass = count(marked)
+    assert "a b" not in first_pass
+    assert count(first_pass, marked) == dict.fromkeys(hashes, 3)
+
+
 def test_scores_past_64_bits_and_empty_tables(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
     big = 3 * 10**12
