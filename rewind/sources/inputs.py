@@ -120,4 +120,6 @@ def filed_between(records: DataFrame, lo_ms: int, hi_ms: int, filed_late_by_ms:
     dir_ms = F.unix_millis(utc_timestamp("year", "month", "day", "hour", "minute"))
     first = lo_ms - 300_000 - int(filed_early_by_ms)
     last = hi_ms + int(filed_late_by_ms)
-    return records.where((dir_ms > F.lit(first)) & (dir_ms < F.lit(last)))
+    day_ms = F.unix_date(F.make_date("year", "month", "day")).cast("long") * F.lit(86_400_000)
+    days = (day_ms > F.lit(first - 86_400_000)) & (day_ms < F.lit(last))  # prunes archives without folders for the hours, too
+    return records.where(days & (dir_ms > F.lit(first)) & (dir_ms < F.lit(last)))
