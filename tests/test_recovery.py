@@ -88,3 +88,14 @@ def test_more_than_a_thousand_hubs(spark, scratch_dir):
     hubs = hub.drop("hub_id").join(spark.range(1025).withColumnRenamed("id", "hub_id")).select(*hub.columns)
     folder = _linked_tables(os.path.join(scratch_dir, "tables"), {"target_hubs": hubs})
     assert routing_reports.routing_balance_by_hub(spark, folder).count() == 1025
+
+
+def test_an_upsert_does_not_gather_a_hub_in_one_task(spark):
+    rows = spark.range(6).selectExpr("'ns' namespace", "concat('hub', id % 3) eventhub", "0 partition_id", "id SequenceNumber")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        kept = archive.kept_rows(rows, rows.where("SequenceNumber in (0, 1)"))
+        assert "BroadcastHashJoin [eventhub" in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.SequenceNumber for r in kept.collect()) == [3, 4]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
