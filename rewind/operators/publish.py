@@ -37,7 +37,8 @@ from rewind.session import ship_package, staging_path
 
 BUSY_RETRY_SECONDS = 5.0
 
-SINK_COLUMNS = ("eh_partition", "seq", "slice_idx", "batch_idx", "body", "original_ts")
+SINK_SCHEMA = "eh_partition int, seq long, slice_idx long, batch_idx long, body binary, original_ts long"
+SINK_COLUMNS = tuple(column.split()[0] for column in SINK_SCHEMA.split(", "))
 
 
 class ServerBusyError(RuntimeError):
@@ -131,6 +132,16 @@ def _staged_slice(spark: SparkSession, staged: Staged, k: int) -> DataFrame:
     return part.withColumn("slice_idx", F.lit(int(k)).cast("long"))
 
 
+def open_sink(spark: SparkSession, sink_path: str) -> None:
+    """Make sure that the sink can be read, also if no message is ever sent to it."""
+    spark.createDataFrame([], SINK_SCHEMA).write.mode("append").partitionBy("eh_partition").parquet(sink_path)
+
+
+def read_sink(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The messages of a one-hub table sink; none if every group of the replay failed."""
+    return spark.read.schema(SINK_SCHEMA).parquet(sink_path).select(*SINK_COLUMNS)
+
+
 def _write_sink(messages: DataFrame, sink_path: str, extra_keys=()) -> None:
     """Append messages partitioned by destination; with extra keys (such as a hub id)
     every key value gets its own table folder under the sink."""

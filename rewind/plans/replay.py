@@ -27,7 +27,7 @@ from rewind.operators.events import (
     stored_events,
 )
 from rewind.operators.ledger import SendLedger
-from rewind.operators.publish import Publisher, publish_to_table, publish_with, sendable_messages
+from rewind.operators.publish import Publisher, open_sink, publish_to_table, publish_with, read_sink, sendable_messages
 from rewind.operators.replay_plan import DEFAULT_MAX_BATCH_BYTES, ReplayPlan, plan_replay
 from rewind.operators.slicing import DAY_MS, HOUR_MS
 from rewind.plans.archive import require_sendable, validation_reason
@@ -132,6 +132,8 @@ def replay(
             per_event=True,
             partitions=partitions,
         )
+        if publisher is None:
+            open_sink(spark, sink_path)
         if plan.events is None:
             empty = spark.createDataFrame([], _outcome_schema(extra_keys, events))
             return ReplayResult(empty, plan, sink_path, False)
@@ -266,14 +268,6 @@ def publish_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sink(spark, res.sink_path)
 
 
-def read_sink(spark: SparkSession, sink_path: str) -> DataFrame:
-    """A table sink read back, with the destination directory value as INT."""
-    sink = spark.read.parquet(sink_path)
-    return sink.select(
-        F.col("eh_partition").cast("int"), "seq", F.col("slice_idx").cast("long"), "batch_idx", "body", "original_ts"
-    )
-
-
 def slice_ordered_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group: events and the wall-clock span of its slice's send job."""
     res = keyed_replay_of(spark, capture_records(spark, tables_dir))

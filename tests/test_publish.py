@@ -10,7 +10,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from rewind.operators.publish import ServerBusyError, publish_with
+from rewind.operators.publish import ServerBusyError, publish_with, read_sink
 from rewind.operators.replay_plan import plan_replay
 from rewind.plans.replay import ReplayFailed, replay
 from rewind.plans.settings import run_from_settings
@@ -166,3 +166,11 @@ def test_empty_event_set_gives_an_empty_report(spark, scratch_dir):
     untimed = spark.createDataFrame([(None,), (None,)], "ts timestamp")
     row = slicing.time_bounds(untimed).first()
     assert row.ts_min is None and row.ts_max is None and row.n_events == 0
+
+
+def test_a_sink_that_got_no_message_is_an_empty_table(spark, scratch_dir):
+    events = _events(spark)
+    for name, unsent in (("failed", events.withColumn("body", F.lit(None).cast("binary"))), ("none", events.limit(0))):
+        sink = os.path.join(scratch_dir, name)
+        res = replay(spark, unsent, sink_path=sink, order=("ts", "seq"))
+        assert res.failed == (name == "failed") and read_sink(spark, sink).count() == 0
