@@ -286,7 +286,7 @@ def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("n_events").cast("long").alias("planned"),
         F.sum(F.when(F.col("error_class").isNotNull(), 1).otherwise(0)).cast("long").alias("failed_groups"),
     )
-    sink = spark.read.parquet(res.sink_path)
+    sink = read_sink(spark, res.sink_path)
     expected = sendable_messages(res.plan).select("eh_partition", "seq", "slice_idx", "batch_idx", "original_ts")
     keys = ["eh_partition", "seq", "slice_idx", "batch_idx", "original_ts"]
     sent = sink.groupBy("eh_partition").agg(F.count(F.lit(1)).alias("sent"))
