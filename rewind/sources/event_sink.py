@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rewind.operators.events import EVENT_COLUMNS, EventSchemaError
@@ -44,14 +45,14 @@ class EventSink(DataSource):
             raise EventSchemaError(f"an event set needs the column(s) {', '.join(missing)}")
         if overwrite:
             raise ValueError("event_sink only appends; use mode('append')")
-        return EventWriter(self.options["path"])
+        return EventWriter(self.options["path"], schema)
 
 
 class EventWriter(DataSourceArrowWriter):
     """One write to the table."""
 
-    def __init__(self, path: str):
-        self.path, self.transaction = path, uuid.uuid4().hex
+    def __init__(self, path: str, schema: StructType):
+        self.path, self.schema, self.transaction = path, schema, uuid.uuid4().hex
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFile:
         files, root = folder_files(self.path)
@@ -70,6 +71,10 @@ class EventWriter(DataSourceArrowWriter):
     def commit(self, messages: list[WrittenFile | None]) -> None:
         files, root = folder_files(self.path)
         names = [m.name for m in messages if m and m.name]
+        if not names:  # a file without events tells readers the columns
+            names = [f"data/{self.transaction}/none.parquet"]
+            files.create_dir(f"{root}/data/{self.transaction}", recursive=True)
+            pq.write_table(to_arrow_schema(self.schema).empty_table(), f"{root}/{names[0]}", filesystem=files)
         files.create_dir(f"{root}/commits", recursive=True)
         write_whole(files, f"{root}/commits/{self.transaction}.json", "".join(json.dumps({"file": n}) + "\n" for n in names).encode())
 
@@ -85,7 +90,7 @@ def save_events(events: DataFrame, path: str) -> None:
 
 
 def saved_events(spark: SparkSession, path: str) -> DataFrame | None:
-    """All events of the ended writes to the table at ``path``, or None if there are none."""
+    """All events of the ended writes to the table at ``path``, or None if no write has ended."""
     try:
         names = spark.read.schema("file string").option("pathGlobFilter", "*.json").json(f"{path}/commits")
     except AnalysisException as error:

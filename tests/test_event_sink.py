@@ -34,6 +34,12 @@ def test_writes_add_up_and_failed_ones_stay_hidden(spark, scratch_dir, events):
     assert saved_events(spark, table).count() == 110 and saved_events(spark, table).dtypes == events.dtypes
 
 
+def test_a_write_without_events_gives_an_empty_table(spark, scratch_dir, events):
+    save_events(events.limit(0), f"{scratch_dir}/table")
+    table = saved_events(spark, f"{scratch_dir}/table")
+    assert table.count() == 0 and table.dtypes == events.dtypes
+
+
 def test_an_event_set_without_an_event_column_is_refused(spark, scratch_dir, events):
     with pytest.raises(Exception, match="eh_partition"):
         save_events(events.drop("eh_partition"), f"{scratch_dir}/refused")
