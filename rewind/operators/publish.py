@@ -60,6 +60,19 @@ class Publisher(Protocol):
     def close(self) -> None: ...
 
 
+#: Consecutive messages of a destination that stay together when bodies are attached.
+MESSAGES_TOGETHER = 20_000
+
+
+def attach_bodies(messages: DataFrame, bodies: DataFrame, keys) -> DataFrame:
+    """Add ``body`` by ``event_id`` and deal the messages out in runs of each destination.
+
+    A destination's messages then lie in few files, and a hot destination in many tasks.
+    """
+    run = F.floor(F.col("seq") / MESSAGES_TOGETHER)
+    return messages.join(bodies.select("event_id", "body"), "event_id").drop("event_id").repartition(*keys, run)
+
+
 def sendable_messages(plan: ReplayPlan) -> DataFrame:
     """Per-event messages of the successful groups, with their send position ``seq``."""
     if plan.events is None:
@@ -72,7 +85,7 @@ def sendable_messages(plan: ReplayPlan) -> DataFrame:
         (F.col("seq_offset") + F.col("pos")).alias("seq"),
         "slice_idx",
         "batch_idx",
-        "body",
+        *[c for c in ("body", "event_id") if c in plan.events.columns],
         F.unix_millis("ts").alias("original_ts"),
         *[c for c in ("Properties",) if c in plan.events.columns],
     )
@@ -99,14 +112,17 @@ def _stage(spark: SparkSession, messages: DataFrame, extra_keys=()) -> Staged:
 
 
 def publish_to_table(
-    spark: SparkSession, plan: ReplayPlan, sink_path: str, slice_barrier: bool = True
+    spark: SparkSession, plan: ReplayPlan, sink_path: str, slice_barrier: bool = True, bodies: DataFrame | None = None
 ) -> DataFrame:
     """Append every successful group's messages to ``sink_path``, partitioned by destination.
 
     Returns the outcome rows with wall-clock ``started_at``/``finished_at`` of the slice
-    job that wrote each group; failed groups write nothing and keep their error.
+    job that wrote each group; failed groups write nothing and keep their error. A plan of
+    events without bodies gets them from ``bodies`` (``event_id``, ``body``), for what is sent.
     """
     messages = sendable_messages(plan)
+    if bodies is not None:
+        messages = attach_bodies(messages, bodies, plan.group_keys)
     extra = [k for k in plan.group_keys if k not in ("slice_idx", "eh_partition")]
     times = []
     if slice_barrier:

@@ -17,6 +17,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rewind.functions.routing import java_string_hash
 from rewind.functions.sql import register_functions
 from rewind.operators import reports
 from rewind.operators.events import (
@@ -100,6 +101,7 @@ def replay(
     properties: dict | None = None,
     ledger: SendLedger | None = None,
     pause: Callable[[float], None] = time.sleep,
+    bodies: DataFrame | None = None,
 ) -> ReplayResult:
     """Replay ``events`` (``ts``, ``body``, ``eh_partition`` + order columns) to a table sink.
 
@@ -110,7 +112,8 @@ def replay(
 
     The event set is stored for the passes (bounds, planning, publishing) unless
     ``cache`` is false, and released when the replay ends. With ``partitions`` (N),
-    destinations outside 0..N-1 stop the replay before anything is sent.
+    destinations outside 0..N-1 stop the replay before anything is sent. Events for a table
+    sink can leave their bodies in the table ``bodies``: they then have ``event_id`` and ``body_bytes``.
     """
     if publisher is None:
         sink_path = sink_path or staging_path(spark, "replay-sink")
@@ -128,7 +131,7 @@ def replay(
             end=end,
             t0_ms=t0_ms,
             extra_keys=extra_keys,
-            carry=[c for c in order if c != "ts"] + ["body"],
+            carry=[c for c in order if c != "ts"] + ["body" if bodies is None else "event_id"],
             per_event=True,
             partitions=partitions,
         )
@@ -138,7 +141,7 @@ def replay(
             empty = spark.createDataFrame([], _outcome_schema(extra_keys, events))
             return ReplayResult(empty, plan, sink_path, False)
         if publisher is None:
-            out = publish_to_table(spark, plan, sink_path, slice_barrier=slice_barrier)
+            out = publish_to_table(spark, plan, sink_path, slice_barrier=slice_barrier, bodies=bodies)
         else:
             out = publish_with(spark, plan, publisher, wait_ms=wait_ms, properties=properties, ledger=ledger, pause=pause)
         plan.release()
@@ -324,28 +327,36 @@ def multi_hub_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed events replayed once to every target hub, each with its own N and limit."""
     hubs = hub_settings(spark, tables_dir)
     records = capture_records(spark, tables_dir)
-    base = keyed_capture_events(records, 1).drop("eh_partition")
-    # The event set is read and stored once; every hub's copy is derived from it.
-    with stored_events(base) as stored:
-        res = replay(
-            spark,
-            fan_out_to_hubs(stored, hubs),
-            order=CAPTURE_ORDER,
-            max_batch_bytes="max_batch_bytes",
-            extra_keys=["hub_id"],
-            cache=False,
-        )
+    stored = _numbered_events(keyed_capture_events(records, 1).drop("eh_partition", "Properties"))
+    # The event set is read and stored once; every hub's copy is derived from it, without the bodies.
+    res = replay(
+        spark,
+        fan_out_to_hubs(stored.drop("body"), hubs),
+        order=CAPTURE_ORDER,
+        max_batch_bytes="max_batch_bytes",
+        extra_keys=["hub_id"],
+        cache=False,
+        bodies=stored,
+    )
     return res.outcomes.select("hub_id", *[c for c in OUTCOME_COLUMNS if c != "slice_start"])
 
 
+def _numbered_events(events: DataFrame) -> DataFrame:
+    """The events as a stored table, with a number, the size of the body and the hash of the key."""
+    numbered = events.withColumns({
+        "event_id": F.monotonically_increasing_id(), "body_bytes": F.octet_length("body"), "key_hash": java_string_hash("key"),
+    })
+    path = staging_path(events.sparkSession, "numbered-events")
+    numbered.write.parquet(path)
+    return events.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 def fan_out_to_hubs(events: DataFrame, hubs: list[dict], key: str = "key") -> DataFrame:
     """One copy of every event per target hub, routed with that hub's partition count.
 
     The hub list is a small registry (size-checked when read); each event is paired
-    with it by an array literal, and the key is hashed once for all hubs.
+    with it by an array literal, and the key is hashed once for all hubs, or before (``key_hash``).
     """
-    from rewind.functions.routing import java_string_hash
-
     hub_array = F.array(
         *[
             F.struct(
@@ -356,7 +367,7 @@ def fan_out_to_hubs(events: DataFrame, hubs: list[dict], key: str = "key") -> Da
             for h in hubs
         ]
     )
-    hashed = events.withColumn("_h", java_string_hash(key))
+    hashed = events.withColumn("_h", F.col("key_hash") if "key_hash" in events.columns else java_string_hash(key))
     return (
         hashed.withColumn("_hub", F.explode(hub_array))
         .withColumn("hub_id", F.col("_hub.hub_id"))

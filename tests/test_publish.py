@@ -174,3 +174,17 @@ def test_a_sink_that_got_no_message_is_an_empty_table(spark, scratch_dir):
         sink = os.path.join(scratch_dir, name)
         res = replay(spark, unsent, sink_path=sink, order=("ts", "seq"))
         assert res.failed == (name == "failed") and read_sink(spark, sink).count() == 0
+
+
+def test_bodies_attached_at_the_end_give_the_same_messages(spark, scratch_dir):
+    events = _events(spark)
+    bodies = events.select(F.col("seq").cast("long").alias("event_id"), "body")
+    light = events.select("ts", "seq", "eh_partition", F.col("seq").cast("long").alias("event_id"), F.octet_length("body").alias("body_bytes"))
+    whole, later = (os.path.join(scratch_dir, name) for name in ("whole", "later"))
+    options = {"max_batch_bytes": 64, "order": ("ts", "seq")}
+    a = replay(spark, events, sink_path=whole, **options)
+    b = replay(spark, light, sink_path=later, bodies=bodies, **options)
+    assert "body" not in b.plan.events.columns
+    assert sorted(map(tuple, read_sink(spark, later).collect())) == sorted(map(tuple, read_sink(spark, whole).collect()))
+    columns = ["slice_idx", "eh_partition", "n_events", "size_bytes", "n_batches", "error_class"]
+    assert sorted(map(str, a.outcomes.select(*columns).collect())) == sorted(map(str, b.outcomes.select(*columns).collect()))
