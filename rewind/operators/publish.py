@@ -91,6 +91,12 @@ def sendable_messages(plan: ReplayPlan) -> DataFrame:
     )
 
 
+def _with_bodies(plan: ReplayPlan, bodies: DataFrame | None) -> DataFrame:
+    """The plan's sendable messages, with their bodies from ``bodies`` if the plan has none."""
+    messages = sendable_messages(plan)
+    return messages if bodies is None else attach_bodies(messages, bodies, plan.group_keys)
+
+
 @dataclass(frozen=True)
 class Staged:
     """Messages written once, partitioned by slice, and the schema of one slice."""
@@ -120,9 +126,7 @@ def publish_to_table(
     job that wrote each group; failed groups write nothing and keep their error. A plan of
     events without bodies gets them from ``bodies`` (``event_id``, ``body``), for what is sent.
     """
-    messages = sendable_messages(plan)
-    if bodies is not None:
-        messages = attach_bodies(messages, bodies, plan.group_keys)
+    messages = _with_bodies(plan, bodies)
     extra = [k for k in plan.group_keys if k not in ("slice_idx", "eh_partition")]
     times = []
     if slice_barrier:
@@ -306,12 +310,14 @@ def publish_with(
     properties: dict | None = None,
     ledger: SendLedger | None = None,
     pause: Callable[[float], None] = time.sleep,
+    bodies: DataFrame | None = None,
 ) -> DataFrame:
     """Send the plan through ``publisher``, slice by slice; returns one outcome row per group.
 
     Every message carries ``properties`` plus ``original_ts`` (which wins a clash). With a
     ``ledger``, batches that it notes as accepted are not sent again; a group's outcome counts
-    them with the others, but not in ``n_sends``. ``pause`` takes the seconds to wait.
+    them with the others, but not in ``n_sends``. ``pause`` takes the seconds to wait. ``bodies``
+    is as in :func:`publish_to_table`.
 
     Groups the plan already marks as failed are reported without sending.
     """
@@ -319,7 +325,7 @@ def publish_with(
         raise ValueError("a publisher sends to one hub; plan each hub on its own")
     ship_package(spark)
     n = publisher.partition_count()
-    staged = _stage(spark, sendable_messages(plan))
+    staged = _stage(spark, _with_bodies(plan, bodies))
     sent_path = staging_path(spark, "replay-sent")
     sender = _Sender(publisher, wait_ms, int(busy_wait_s * 1000), dict(properties or {}), pause, ledger)
     spark.createDataFrame([], _OUTCOME_SCHEMA).write.parquet(sent_path)

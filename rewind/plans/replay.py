@@ -30,7 +30,7 @@ from rewind.operators.events import (
 from rewind.operators.ledger import SendLedger
 from rewind.operators.publish import Publisher, open_sink, publish_to_table, publish_with, read_sink, sendable_messages
 from rewind.operators.replay_plan import DEFAULT_MAX_BATCH_BYTES, ReplayPlan, plan_replay
-from rewind.operators.slicing import DAY_MS, HOUR_MS
+from rewind.operators.slicing import DAY_MS, HOUR_MS, assign_slices
 from rewind.plans.archive import require_sendable, validation_reason
 from rewind.plans.keyed import CAPTURE_ORDER, DEFAULT_PARTITIONS
 from rewind.plans.tables import capture_records, hub_settings, read_table
@@ -111,9 +111,10 @@ def replay(
     ``ledger``, a run that stopped midway is finished by a new one without sending a batch twice.
 
     The event set is stored for the passes (bounds, planning, publishing) unless
-    ``cache`` is false, and released when the replay ends. With ``partitions`` (N),
-    destinations outside 0..N-1 stop the replay before anything is sent. Events for a table
-    sink can leave their bodies in the table ``bodies``: they then have ``event_id`` and ``body_bytes``.
+    ``cache`` is false. With ``partitions`` (N), destinations outside 0..N-1 stop the replay
+    before anything is sent. Events can leave their bodies in the table ``bodies``: they then
+    have ``event_id`` and ``body_bytes``. A stored event set does so by itself, unless ``order``
+    names one of these: planning sorts and copies narrow rows only, and bodies are read for what is sent.
     """
     if publisher is None:
         sink_path = sink_path or staging_path(spark, "replay-sink")
@@ -121,6 +122,11 @@ def replay(
         raise ValueError("give either a sink path or a publisher")
     else:
         partitions = publisher.partition_count()
+    own_bodies = cache and bodies is None and not {"body", "body_bytes", "event_id"} & {*order, *extra_keys}
+    if own_bodies:
+        limit = [max_batch_bytes] if isinstance(max_batch_bytes, str) else []
+        bodies = _numbered_events(events.select(*dict.fromkeys([*extra_keys, "ts", *order, "eh_partition", *limit, "body"])))
+        events, cache = bodies.drop("body"), False
     with stored_events(events, cache) as ev:
         plan = plan_replay(
             ev,
@@ -137,13 +143,16 @@ def replay(
         )
         if publisher is None:
             open_sink(spark, sink_path)
+        if own_bodies and plan.events is not None:  # leave out the bodies of groups that cannot be sent
+            sendable = plan.groups.where(F.col("error_class").isNull()).select(*plan.group_keys)
+            bodies = assign_slices(bodies, plan.t0_ms, plan.step_ms).join(F.broadcast(sendable), plan.group_keys, "left_semi")
         if plan.events is None:
             empty = spark.createDataFrame([], _outcome_schema(extra_keys, events))
             return ReplayResult(empty, plan, sink_path, False)
         if publisher is None:
             out = publish_to_table(spark, plan, sink_path, slice_barrier=slice_barrier, bodies=bodies)
         else:
-            out = publish_with(spark, plan, publisher, wait_ms=wait_ms, properties=properties, ledger=ledger, pause=pause)
+            out = publish_with(spark, plan, publisher, wait_ms=wait_ms, properties=properties, ledger=ledger, pause=pause, bodies=bodies)
         plan.release()
     failed = out.where(F.col("error_class").isNotNull()).limit(1).count() > 0
     return ReplayResult(out, plan, sink_path, failed)
@@ -327,7 +336,8 @@ def multi_hub_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed events replayed once to every target hub, each with its own N and limit."""
     hubs = hub_settings(spark, tables_dir)
     records = capture_records(spark, tables_dir)
-    stored = _numbered_events(keyed_capture_events(records, 1).drop("eh_partition", "Properties"))
+    events = keyed_capture_events(records, 1).drop("eh_partition", "Properties")
+    stored = _numbered_events(events.withColumn("key_hash", java_string_hash("key")))
     # The event set is read and stored once; every hub's copy is derived from it, without the bodies.
     res = replay(
         spark,
@@ -342,10 +352,8 @@ def multi_hub_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _numbered_events(events: DataFrame) -> DataFrame:
-    """The events as a stored table, with a number, the size of the body and the hash of the key."""
-    numbered = events.withColumns({
-        "event_id": F.monotonically_increasing_id(), "body_bytes": F.octet_length("body"), "key_hash": java_string_hash("key"),
-    })
+    """The events as a stored table, each with a number and the size of its body."""
+    numbered = events.withColumns({"event_id": F.monotonically_increasing_id(), "body_bytes": F.octet_length("body")})
     path = staging_path(events.sparkSession, "numbered-events")
     numbered.write.parquet(path)
     return events.sparkSession.read.schema(numbered.schema).parquet(path)

@@ -188,3 +188,16 @@ def test_bodies_attached_at_the_end_give_the_same_messages(spark, scratch_dir):
     assert sorted(map(tuple, read_sink(spark, later).collect())) == sorted(map(tuple, read_sink(spark, whole).collect()))
     columns = ["slice_idx", "eh_partition", "n_events", "size_bytes", "n_batches", "error_class"]
     assert sorted(map(str, a.outcomes.select(*columns).collect())) == sorted(map(str, b.outcomes.select(*columns).collect()))
+
+
+def test_a_stored_event_set_is_planned_without_bodies(spark, scratch_dir):
+    options = {"max_batch_bytes": 64, "order": ("ts", "seq")}
+    sinks = {cache: os.path.join(scratch_dir, f"sink-{cache}") for cache in (True, False)}
+    planned = [replay(spark, _events(spark), sink_path=sinks[cache], cache=cache, **options).plan for cache in sinks]
+    assert ["body" in plan.events.columns for plan in planned] == [False, True]
+    stored, carried = (sorted(map(tuple, read_sink(spark, sink).collect())) for sink in sinks.values())
+    assert stored == carried and stored
+    sent = [replay(spark, _events(spark), publisher=RecordingPublisher(scratch_dir, 3), wait_ms=0, cache=cache, **options) for cache in sinks]
+    assert "body" not in sent[0].plan.events.columns
+    stored, carried = (sorted(map(str, res.outcomes.drop("elapsed_ns", "started_at", "finished_at").collect())) for res in sent)
+    assert stored == carried
