@@ -110,7 +110,7 @@ def _listed(index, item_type: pa.DataType) -> Callable:
         for batch in batches:
             rows = [
                 (i, block.ids[k], len(block.sets[k]), n, n / len(block.sets[k]))
-                for i, seq in zip(batch.column(0).to_pylist(), shingle_sequences(batch.column(1).to_pylist(), block.size), strict=True)
+                for i, seq in zip(batch.column(0).to_pylist(), shingle_sequences((t.as_py() for t in batch.column(1)), block.size), strict=True)
                 for k, n in block.matches(seq)
             ]
             if rows:
@@ -126,7 +126,7 @@ def _listed(index, item_type: pa.DataType) -> Callable:
 def _clean(index, at: int) -> Callable:
     def search(batches):
         for batch in batches:
-            clean = [not index.value.matches(seq) for seq in shingle_sequences(batch.column(at).to_pylist(), index.value.size)]
+            clean = [not index.value.matches(seq) for seq in shingle_sequences((t.as_py() for t in batch.column(at)), index.value.size)]
             yield batch.filter(pa.array(clean, pa.bool_()))
 
     return search

@@ -74,7 +74,7 @@ def set_id(hashes: np.ndarray) -> int:
 
 def _signed(batches):
     for batch in batches:
-        sets = list(shingle_sets(batch.column(1).to_pylist()))
+        sets = list(shingle_sets(t.as_py() for t in batch.column(1)))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
@@ -104,7 +104,7 @@ def _shingled(batches):
     for batch in batches:
         for at in range(0, len(batch), 256):
             part = batch.slice(at, 256)
-            sets = pa.array([s.view(np.int64) for s in shingle_sets(part.column(3).to_pylist())], pa.list_(pa.int64()))
+            sets = pa.array([s.view(np.int64) for s in shingle_sets(t.as_py() for t in part.column(3))], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*part.columns[:3], sets], ["set_id", "root", "n", "shingles"])
 
 
@@ -268,6 +268,6 @@ def _named_by_set(batches):
 def _own_text(batches):
     """Keep the rows whose text has the set that the row names (ids can repeat)."""
     for batch in batches:
-        sets = shingle_sets(batch.column(1).to_pylist())
+        sets = shingle_sets(t.as_py() for t in batch.column(1))
         same = [len(s) > 0 and set_id(s) == wanted for s, wanted in zip(sets, batch.column(0).to_pylist(), strict=True)]
         yield batch.filter(pa.array(same, pa.bool_()))

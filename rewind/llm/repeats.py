@@ -28,7 +28,7 @@ GRAM = 112
 _BYTES = byte_values()
 _BASE = np.uint64(0xD1342543DE82EF95)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_BLOCK = 1 << 19
+_BLOCK = 1 << 18
 _UP, _DOWN = powers(_BASE, 2 * _BLOCK), powers(_INVERSE, 2 * _BLOCK)
 
 
@@ -85,7 +85,8 @@ def _sampled(length: int) -> Callable:
     def sample(batches):
         for batch in batches:
             docs, at = batch.column(0).to_numpy(), 0
-            for block in blocks(map(encoded, batch.column(1).to_pylist()), _BLOCK):
+            texts = batch.column(1).cast(pa.binary())  # a block's texts are taken out when it is its turn
+            for block in blocks((t.as_py() or b"" for t in texts), _BLOCK):
                 whole, grams, owner, first, last, chosen = stretches(block, length)
                 offsets = np.concatenate(([0], np.cumsum([len(t) for t in block])))[owner]
                 content = mix(whole.hash(first, last + length) + (chosen - first).astype(np.uint64) * np.uint64(512) + (last - first).astype(np.uint64))

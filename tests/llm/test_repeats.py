@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
+from rewind.llm import repeats as module
 from rewind.llm.repeats import repeats, without_repeats
 from tests.llm.texts import edited, words
 
@@ -56,3 +60,14 @@ def test_many_equal_rows_and_columns_that_cannot_be_hashed(spark):
 
 def test_empty_table(spark):
     assert repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_a_large_batch_of_texts_is_sampled_in_little_memory():
+    texts = pa.array([" ".join(words(k, 60, 999)) * 20 for k in range(2000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), texts], ["doc", "text"])
+    tracemalloc.start()
+    for _ in module._sampled(200)([batch]):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 << 20
