@@ -12,6 +12,7 @@ number and replaces them as a whole, so running one again after a failure repeat
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +48,14 @@ def forward(stream: DataFrame, sink_dir: str, quarantine_dir: str, progress_dir:
     records = records.withColumn("reason", reason.when(F.octet_length("body") > limit, "body over the batch limit"))
 
     def send(batch: DataFrame, number: int) -> None:
+        # quarantine, the sample of the sort keys and the sort each take all records: read the arrived files once
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            send_stored(batch, number)
+        finally:
+            batch.unpersist()
+
+    def send_stored(batch: DataFrame, number: int) -> None:
         rejected = batch.where("reason is not null").select(*CAPTURE_ID, "filed_at", "EnqueuedTimeUtc", "body", "reason")
         rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/micro_batch={number}")
         waiting = _open_batches(batch.sparkSession, progress_dir, number - 1)
@@ -75,16 +84,17 @@ def _open_batches(spark: SparkSession, progress_dir: str, number: int) -> DataFr
 
 
 def _deliver(messages: DataFrame, sink_dir: str, number: int) -> None:
+    """Write messages whose tasks already hold consecutive runs of each destination, as next-fit batching leaves them."""
     columns = ["eh_partition", "batch_idx", "ts", "body", *CAPTURE_ID]
-    messages = messages.select(*columns, "filed_at").repartitionByRange("eh_partition", "batch_idx")
-    ordered = messages.sortWithinPartitions("eh_partition", "batch_idx", "filed_at", "ts", *CAPTURE_ID)
+    ordered = messages.select(*columns, "filed_at").sortWithinPartitions("eh_partition", "batch_idx", "filed_at", "ts", *CAPTURE_ID)
     ordered.select(*columns).write.mode("overwrite").partitionBy("eh_partition").parquet(f"{sink_dir}/micro_batch={number}")
 
 
 def finish(spark: SparkSession, sink_dir: str, progress_dir: str) -> None:
     """Send every destination's last batch, after the stream has ended; a repeated call changes nothing."""
     commits = spark.read.format("binaryFile").load(f"{progress_dir}/files/commits").select(F.max(F.regexp_extract("path", r"/(\d+)$", 1).cast("int")))
-    _deliver(_open_batches(spark, progress_dir, commits.first()[0]), sink_dir, END)
+    last = _open_batches(spark, progress_dir, commits.first()[0])
+    _deliver(last.repartitionByRange("eh_partition", "batch_idx"), sink_dir, END)
 
 
 def sent_batches(spark: SparkSession, sink_dir: str) -> DataFrame:

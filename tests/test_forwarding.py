@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from rewind.streaming import forwarding
 from rewind.streaming.capture_stream import capture_stream
@@ -44,3 +47,28 @@ def test_batches_stay_open_across_micro_batches_and_restarts(spark, scratch_dir)
     got = {(r.eh_partition, r.batch_idx): (r.n_messages, r.size_bytes) for r in forwarding.sent_batches(spark, sink).collect()}
     assert got == expected and before_end == len(expected) - len(good)
     assert spark.read.parquet(bad).count() == len(records) - sum(map(len, good.values()))
+
+
+def test_arrived_records_are_read_once_and_sent_in_order(spark, scratch_dir):
+    # Made-up records: repeated ones, and some without a time or a body.
+    rows = [(k % 190, f"3/4/2026 2:{k % 60:02}:09 PM" if k % 31 else None, {"x-opt-partition-key": f"dev-{k % 5}"}, bytes(k % 30) if k % 37 else None, "ns", "hub", 0, 2026, 3, 4, 14, 0) for k in range(200)]
+    sink, bad, progress, source = (f"{scratch_dir}/{name}" for name in ("sink", "bad", "progress", "source"))
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(source)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    stream = capture_stream(spark, source, spark.createDataFrame([], SCHEMA).schema, files_per_batch=3)
+    forwarding.forward(stream.withColumn("EnqueuedTimeUtc", counted.asNondeterministic()("EnqueuedTimeUtc")), sink, bad, progress, n=3, limit=LIMIT)
+    assert reads.value == len(rows)
+
+    for destination in Path(sink).glob("micro_batch=*/eh_partition=*"):
+        order = []
+        for file in sorted(destination.glob("*.parquet")):
+            order += [(r.batch_idx, r.ts, r.SequenceNumber) for r in spark.read.parquet(str(file)).collect()]
+        assert order == sorted(order)
+    forwarding.finish(spark, sink, progress)
+    assert spark.read.parquet(sink).count() + spark.read.parquet(bad).count() == len(rows)
